@@ -75,12 +75,17 @@ def typed_property(props: Column, name: str, type_name: str) -> Column:
     return value if type_name == "string" else value.try_cast(type_name)
 
 
-def json_kind(v: Column) -> Column:
-    """Kind of a variant JSON value: integer, fraction, string, boolean, object, array (null for null)."""
+def json_kind(v: Column, raw: Column) -> Column:
+    """Kind of a JSON value: integer, fraction, string, boolean, object, array (null for null).
+
+    ``v`` is the value as a variant, which tells numbers from strings but normalises 3.0 to 3;
+    ``raw`` is the same value as text from a string-typed parse, where a fraction keeps its '.'.
+    """
     t = F.schema_of_variant(v)
+    number = t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
     return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("string"))
-            .when(t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"), F.lit("integer"))
-            .when(t.rlike(r"^(DECIMAL|DOUBLE|FLOAT)"), F.lit("fraction"))
+            .when(number & raw.rlike(r"^-?[0-9]+$"), F.lit("integer"))
+            .when(number, F.lit("fraction"))
             .when(t == "STRING", F.lit("string"))
             .when(t == "BOOLEAN", F.lit("boolean"))
             .when(t.startswith("OBJECT"), F.lit("object"))

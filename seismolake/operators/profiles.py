@@ -100,15 +100,17 @@ def property_type_drift(responses: DataFrame) -> DataFrame:
     base = (responses.filter((F.col("status") == 200) & is_json_content(F.col("content_type")))
             .select("request_id", "body", parse_feed_body(F.col("body")).alias("p"))
             .filter(is_json_object(F.col("p"), F.col("body")))
-            .select("request_id", F.try_parse_json("body").alias("v")))
-    feats = base.select("request_id", F.explode(
-        F.try_variant_get("v", "$.features", "array<variant>")).alias("f"))
-    props = feats.select("request_id", F.explode(
-        F.try_variant_get("f", "$.properties", "map<string,variant>")).alias("property", "value"))
-    kinds = (props.select("request_id", "property", json_kind(F.col("value")).alias("kind"))
+            .select("request_id", F.col("p.features").alias("feats"),
+                    F.try_variant_get(F.try_parse_json("body"), "$.features",
+                                      "array<variant>").alias("vfeats")))
+    z = base.select("request_id", F.explode(F.arrays_zip("feats", "vfeats")).alias("z"))
+    props = z.select("request_id", F.col("z.feats.properties").alias("raw"),
+                     F.explode(F.try_variant_get("z.vfeats", "$.properties", "map<string,variant>"))
+                     .alias("property", "value"))
+    kinds = (props.select("request_id", "property",
+                          json_kind(F.col("value"), F.col("raw")[F.col("property")]).alias("kind"))
              .filter(F.col("kind").isNotNull())
              .distinct()
              .groupBy("property", "kind").agg(F.count(F.lit(1)).alias("responses")))
     w = Window.partitionBy("property")
     return kinds.withColumn("drifting", F.count(F.lit(1)).over(w) > 1)
-

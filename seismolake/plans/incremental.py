@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from ..functions.schemas import ddl
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +27,7 @@ from .lake import Lake
 from .runs import append_runs, read_runs
 from .state import mark_value, offer_mark
 
-EVENTS_SCHEMA = StructType.fromDDL(
+EVENTS_SCHEMA = ddl(
     "id string, geometry string, time bigint, updated bigint, mag double, mag_type string, "
     "place string, type string, status string, net string, k double, extracted_at string, "
     "partition_year string, partition_month string, partition_day string, partition_hour string")
@@ -120,7 +121,7 @@ def read_events(spark: SparkSession, lake: Lake, table: str = "events") -> DataF
 
 # --- backfill --------------------------------------------------------------------------------
 
-BACKFILL_SCHEMA = StructType.fromDDL(
+BACKFILL_SCHEMA = ddl(
     "id string, time bigint, mag double, net string, status string, partition_year string, "
     "partition_month string, partition_day string, partition_hour string")
 

@@ -8,6 +8,7 @@ per-epoch overwrites, so a micro-batch replayed after a crash changes nothing.
 
 from __future__ import annotations
 
+from ..functions.schemas import ddl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,13 +22,13 @@ from ..sinks.tables import read_table
 from ..sinks.upsert import upsert_latest
 from ..sources.feed import EVENT_COLUMNS, load_batches, validate_responses
 
-QUAKE_EVENTS_SCHEMA = StructType.fromDDL(
+QUAKE_EVENTS_SCHEMA = ddl(
     "feature_id string, geometry struct<type:string,coordinates:array<double>>, "
     "properties struct<time:bigint,updated:bigint,mag:double,mag_type:string,place:string,"
     "type:string,status:string,net:string,code:string,sources:string,felt:int,sig:int,"
     "tsunami:int,alert:string>, extra string, fetched_at timestamp")
 
-FEED_RESPONSES_SCHEMA = StructType.fromDDL(
+FEED_RESPONSES_SCHEMA = ddl(
     "request_id bigint, entity string, requested_at timestamp, window_start string, "
     "window_end string, min_magnitude double, order_by string, row_limit int, status int, "
     "content_type string, body string, error string, elapsed_ms int")
@@ -49,7 +50,7 @@ def _run(writer, checkpoint: str) -> None:
 
 # --- events table from the feed answers -------------------------------------------------
 
-STREAM_EVENTS_SCHEMA = StructType(EVENTS_SCHEMA.fields[:12] + StructType.fromDDL(
+STREAM_EVENTS_SCHEMA = StructType(EVENTS_SCHEMA.fields[:12] + ddl(
     "src_requested_at timestamp, src_request_id bigint, src_rank int").fields
     + EVENTS_SCHEMA.fields[12:])
 STREAM_ORDER = ["src_requested_at", "src_request_id", "src_rank"]
@@ -87,7 +88,7 @@ def event_stream_load(spark: SparkSession, source: str, lake: Lake, entity: str
 
 # --- newest revision per event from the deliveries --------------------------------------
 
-REVISION_SCHEMA = StructType.fromDDL(
+REVISION_SCHEMA = ddl(
     "feature_id string, o_updated bigint, o_fetched timestamp, time bigint, updated bigint, "
     "mag double, status string, net string, bucket string")
 REVISION_ORDER = ["o_updated", "o_fetched"]
