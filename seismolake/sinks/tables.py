@@ -10,6 +10,7 @@ are single Spark jobs whose commit replaces files, and partition replacement is
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,11 +95,31 @@ def _balanced(df: DataFrame, partition_cols) -> DataFrame:
     return df.hint("rebalance", *partition_cols) if partition_cols else df
 
 
+@contextmanager
+def _write_parallelism(spark: SparkSession):
+    """Keep every shuffle partition of a rebalanced write as its own writer task.
+
+    Without this, AQE merges small shuffle partitions into one task, which then creates
+    every partition's file in turn; skewed partitions are still split by the rebalance.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "1")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _write(df: DataFrame, path: str, mode: str, partition_cols, dynamic: bool) -> None:
     w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_cols:
         w = w.partitionBy(*partition_cols)
-    w.parquet(path)
+    with _write_parallelism(df.sparkSession):
+        w.parquet(path)
 
 
 def overwrite_table(spark: SparkSession, batch: DataFrame, path: str, partition_cols=()) -> None:
@@ -172,7 +193,7 @@ def delete_insert(spark: SparkSession, path: str, predicate: Column, batch: Data
     affected = hit.unionByName(batch.select(*parts)).distinct()
     keep = stored.join(broadcast_if_small(affected), parts, "left_semi").filter(~doomed)
     rebuilt = conform(keep, schema).unionByName(conform(batch, schema))
-    _write(rebuilt, staging, "overwrite", parts, dynamic=False)
+    _write(rebuilt, staging, "overwrite", (), dynamic=False)
     staged = spark.read.schema(schema).parquet(staging)
     emptied = hit.join(staged.select(*parts).distinct(), parts, "left_anti").collect()
     if schema != info.schema:
