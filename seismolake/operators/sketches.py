@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timekeys import MS_PER_HOUR, floor_to
 from .events import lag_ms, prop
+from .joins import broadcast_if_small
 from .revisions import latest_revisions
 
 # Relative standard deviation of the distinct-count sketch.
@@ -18,18 +19,29 @@ DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error is at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
+# Groups whose estimated distinct count is below this are counted exactly.
+EXACT_BELOW = 1_000
 
 
-def approx_distinct_features_hourly(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    t = prop("time")
-    return (events.filter(t.isNotNull())
-            .groupBy(floor_to(t, MS_PER_HOUR).alias("hour_start"))
-            .agg(F.approx_count_distinct("feature_id", rsd).alias("approx_features")))
-
+def approx_distinct_features_hourly(events: DataFrame, rsd: float = DISTINCT_RSD,
+                                    exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct feature_ids per UTC event hour, within a relative error bound for every hour.
 
-def _quantiles(col, names: list[str]):
-    q = F.percentile_approx(col, QUANTILES, QUANTILE_ACCURACY)
-    return q, [q[i] for i in range(len(names))]
+    A HyperLogLog++ sketch per hour gives the estimate. Register collisions make small counts
+    unreliable in relative terms (5 may read as 4), so hours estimated below ``exact_below``
+    are recounted exactly from their (hour, feature_id) pairs; a semi-join with the list of
+    such hours (one row per hour, broadcast) drops every other row before that shuffle.
+    """
+    t = prop("time")
+    keyed = events.filter(t.isNotNull()).select(
+        floor_to(t, MS_PER_HOUR).alias("hour_start"), "feature_id")
+    est = keyed.groupBy("hour_start").agg(
+        F.approx_count_distinct("feature_id", rsd).alias("approx_features"))
+    small = est.filter(F.col("approx_features") < exact_below).select("hour_start")
+    exact = (keyed.join(broadcast_if_small(small), "hour_start", "left_semi").distinct()
+             .groupBy("hour_start").agg(F.count(F.lit(1)).alias("exact")))
+    return est.join(exact, "hour_start", "left").select(
+        "hour_start", F.coalesce("exact", "approx_features").alias("approx_features"))
 
 
 def ingest_lag_quantiles(events: DataFrame) -> DataFrame:
