@@ -75,8 +75,9 @@ def incremental_load(spark: SparkSession, responses: DataFrame, lake: Lake,
     pending = responses.filter(F.col("entity") == entity)
     done = _committed(spark, lake, entity)
     if done is not None:
-        pending = pending.filter(F.struct("requested_at", "request_id") >
-                                 F.struct(F.lit(done["order_at"]), F.lit(done["request_id"])))
+        at, rid = F.lit(done["order_at"]), F.lit(done["request_id"]).cast("bigint")
+        pending = pending.filter((F.col("requested_at") > at) |
+                                 ((F.col("requested_at") == at) & (F.col("request_id") > rid)))
     if max_runs is not None:
         seq = Window.orderBy("requested_at", "request_id")
         first = (pending.select("request_id", "requested_at")
