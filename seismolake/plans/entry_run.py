@@ -1,4 +1,4 @@
-"""One whole ingest run: both lookup lists, then the event feed, then the run verdict."""
+"""One whole ingest run: both lookup lists, then the event feed, then the overall outcome."""
 
 from __future__ import annotations
 
@@ -19,20 +19,18 @@ def ingest_entry_run(spark: SparkSession, lookups: DataFrame, responses: DataFra
     outcomes = [refresh_list(spark, lookups, lake, "catalogs"),
                 refresh_list(spark, lookups, lake, "contributors")]
     try:
-        stats = incremental_load(spark, responses, lake)
+        incremental_load(spark, responses, lake)
         loaded = read_runs_ok(spark, lake)
         rows = read_events(spark, lake).count()
         outcomes.append({"entity": "events", "outcome": "ok" if loaded else "failed",
                          "rows": rows})
-    except Exception as exc:  # recorded as this entity's failure
-        stats = {"error": str(exc)[:500]}
+    except Exception:  # recorded as this entity's failure; the other loads already ran
         outcomes.append({"entity": "events", "outcome": "failed", "rows": None})
     run_ok = all(o["outcome"] == "ok" for o in outcomes)
     rows = [(o["entity"], o["outcome"], o["rows"], run_ok) for o in outcomes]
     append_runs(spark, lake.runs, spark.createDataFrame(
         [(o["entity"], "run", o["outcome"], o["rows"]) for o in outcomes],
         "entity string, operation string, status string, rows_loaded long"))
-    del stats
     return spark.createDataFrame(rows, ENTRY_SCHEMA), run_ok
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from seismolake import jobs
 
-from . import xml_reference as ref
+from . import xml_plain as ref
 
 
 def _lookups(root):
