@@ -232,7 +232,7 @@ def extract_contributors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_events(spark: SparkSession, root: str) -> DataFrame:
-    rows, _statuses, _rejects = incremental.extract_events(src.feed_responses(spark, root))
+    rows, _statuses, _rejects, _dropped = incremental.extract_events(src.feed_responses(spark, root))
     return rows.select("request_id", "position", "id", "geometry", "time", "mag", "net",
                        "partition_year", "partition_month", "partition_day", "partition_hour",
                        "extracted_at")

@@ -45,6 +45,17 @@ def drop_null_columns(events: DataFrame) -> DataFrame:
     return _unpivot(wide, ["batch_date"], names, "kept")
 
 
+def null_columns_per_batch(rows: DataFrame, batch_col: str, columns: list[str]) -> DataFrame:
+    """(batch, column_name) for every column that is null (or NaN) in every row of its batch.
+
+    One grouped pass: per batch, whether each column has any value, then unpivoted.
+    """
+    wide = rows.groupBy(batch_col).agg(*[F.max((~_is_missing(rows, c)).cast("int")).alias(c)
+                                         for c in columns])
+    return (_unpivot(wide, [batch_col], columns, "has_value")
+            .filter(F.col("has_value") == 0).select(batch_col, "column_name"))
+
+
 def null_columns(batch: DataFrame) -> list[str]:
     """Columns of one batch that are null (or NaN) in every row, found with one aggregate."""
     if not batch.columns:

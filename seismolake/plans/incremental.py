@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from ..functions.timekeys import KEYS, MS_PER_HOUR, MS_PER_SECOND, floor_to, hour_key_columns
 from ..operators.events import first_run_slice, prop
 from ..operators.joins import broadcast_if_small
+from ..operators.profiles import null_columns_per_batch
 from ..sinks.tables import read_table, replace_partitions
 from ..sources.feed import EVENT_COLUMNS, load_batches, validate_responses
 from .lake import Lake
@@ -37,17 +38,35 @@ class LoadInterrupted(RuntimeError):
     """Raised by a test hook to stop a load between its write and its commit."""
 
 
-def extract_events(responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(rows, statuses, rejects) for every response of the feed.
+def extract_events(responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(rows, statuses, rejects, dropped) for every response of the feed.
 
     rows: one per feature of each ok response with request_id, position, the event columns,
     hour keys and extracted_at (the run's window_end); statuses: outcome and reason per
-    response; rejects: features without a time.
+    response; rejects: features without a time; dropped: (request_id, column_name) for each
+    event column that is null in every row of that response's batch. The events table
+    declares every column, so a column dropped from one batch reads as null for its rows,
+    exactly as if it had been written null; the load therefore writes the rows as they are.
     """
     v = validate_responses(responses)
     rows, rejects = load_batches(v)
     statuses = v.select("request_id", "entity", "requested_at", "outcome", "reason", "features")
-    return rows, statuses, rejects
+    data_cols = [c for c in EVENT_COLUMNS if c not in KEYS and c != "extracted_at"]
+    dropped = null_columns_per_batch(rows, "request_id", data_cols)
+    return rows, statuses, rejects, dropped
+
+
+def stage_answers(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
+    """Validate and parse the answers once, write them, and read them back.
+
+    Every later step (feature rows, rejects, run statuses) reads the parsed features from
+    this table instead of parsing the bodies again; the write also cuts the lineage.
+    """
+    v = validate_responses(responses).select(
+        "request_id", "entity", "requested_at", "window_end", "outcome", "reason", "features",
+        F.struct(F.col("parsed.features").alias("features")).alias("parsed"))
+    v.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def last_writer_rows(rows: DataFrame, keys=KEYS) -> DataFrame:
@@ -84,12 +103,12 @@ def incremental_load(spark: SparkSession, responses: DataFrame, lake: Lake,
                  .withColumn("n", F.row_number().over(seq)).filter(F.col("n") <= max_runs))
         pending = pending.join(first.select("request_id"), "request_id", "left_semi")
 
-    rows, statuses, rejects = extract_events(pending)
     stage = lake.staging("events-batch")
+    answers = stage_answers(spark, pending, f"{stage}/answers")
+    rows, rejects = load_batches(answers)
     rows.write.parquet(f"{stage}/rows")
-    statuses.write.parquet(f"{stage}/statuses")
     staged = spark.read.parquet(f"{stage}/rows")
-    staged_status = spark.read.parquet(f"{stage}/statuses")
+    staged_status = answers.select("request_id", "entity", "requested_at", "outcome", "reason")
     if staged_status.isEmpty():
         return {"runs": 0, "rows": 0}
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.timekeys import KEYS, MS_PER_HOUR, epoch_ms, floor_to
 from ..operators.events import prop
-from ..plans.incremental import EVENTS_SCHEMA
+from ..plans.incremental import EVENTS_SCHEMA, stage_answers
 from ..plans.lake import Lake
 from ..plans.state import mark_value, offer_mark
 from ..sinks.tables import read_table
@@ -68,13 +68,17 @@ def event_stream_load(spark: SparkSession, source: str, lake: Lake, entity: str
     path = lake.table(table)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows, rejects = load_batches(validate_responses(batch))
+        stage = lake.staging(f"{table}-{epoch}")
+        answers = stage_answers(spark, batch, f"{stage}/answers")
+        rows, rejects = load_batches(answers)
+        rows.write.parquet(f"{stage}/rows")
+        rows = spark.read.parquet(f"{stage}/rows")
         rejects.write.mode("overwrite").parquet(f"{lake.rejects(table)}/epoch={epoch}")
         versioned = rows.select(*EVENT_COLUMNS, F.col("requested_at").alias("src_requested_at"),
                                 F.col("request_id").alias("src_request_id"),
                                 (-F.col("position")).alias("src_rank"))
         upsert_latest(spark, versioned, path, "id", STREAM_ORDER, KEYS, STREAM_EVENTS_SCHEMA,
-                      lake.staging(f"{table}-{epoch}"))
+                      f"{stage}/merged")
         top = rows.agg(F.max("time"), F.max("request_id")).first()
         held = mark_value(spark, lake.marks, table)
         if top[0] is not None and (held is None or top[0] > held):

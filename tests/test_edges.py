@@ -66,3 +66,12 @@ def test_flatten_promotes_extras_and_keeps_null_geometry(spark):
     assert got["c"].k == 4.5
     texts = [r[0] for r in df.select(geometry_text(F.col("geometry"))).collect()]
     assert texts[1] is None and texts[2] is None
+
+
+def test_all_null_columns_are_reported_per_batch(spark):
+    from seismolake.operators.profiles import null_columns_per_batch
+
+    df = spark.createDataFrame([(1, None, 1.0), (1, None, float("nan")), (2, "x", float("nan"))],
+                               "b int, s string, d double")
+    got = sorted(tuple(r) for r in null_columns_per_batch(df, "b", ["s", "d"]).collect())
+    assert got == [(1, "s"), (2, "d")]
