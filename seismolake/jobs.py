@@ -368,3 +368,7 @@ def stream_response_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
     return loads.stream_response_status_counts(spark, root, _lake(spark, "stream-status"),
                                                glob="feed_responses.parquet")
+
+
+def redundant_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return responses.redundant_deliveries(src.feed_responses(spark, root))
