@@ -215,12 +215,15 @@ def catch_up_runs(spark: SparkSession, events: DataFrame, lake: Lake, cap: int =
     further row sharing the last taken time; the mark becomes that time. Runs are computed
     from running counts per distinct time (staged once), so each run is a lookup over that
     small sorted table, and every run is logged and its mark saved before the next starts.
+    Runs depend on each other (each starts where the last one's ties ended), so they are
+    taken in sequence; each lookup reads only the slice of the sorted counts it can end in.
     """
     stage = lake.staging("time-counts")
     counts = (events.filter(prop("time").isNotNull()).groupBy(prop("time").alias("time"))
               .agg(F.count(F.lit(1)).alias("n")))
     running_count(counts, "time", "n", "c").sortWithinPartitions("time").write.parquet(stage)
     tc = spark.read.parquet(stage)
+    widest = tc.agg(F.max("n")).first()[0] or 0
 
     runs_path = lake.table(name)
     mark = mark_value(spark, lake.marks, name)
@@ -235,7 +238,9 @@ def catch_up_runs(spark: SparkSession, events: DataFrame, lake: Lake, cap: int =
     taken = 0
     while stop_after_runs is None or taken < stop_after_runs:
         target = c0 + cap
-        row = (tc.filter(F.col("c") > c0)
+        # The run ends inside (c0, c0 + cap + widest tie]; the staged table is sorted on c, so
+        # Parquet row-group statistics limit each lookup to that slice.
+        row = (tc.filter((F.col("c") > c0) & (F.col("c") <= target + widest))
                .agg(F.min("time").alias("first"),
                     F.min(F.when(F.col("c") >= target, F.struct("c", "time"))).alias("hit"),
                     F.max(F.struct("c", "time")).alias("tail"))
