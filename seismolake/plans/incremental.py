@@ -16,7 +16,6 @@ from collections.abc import Callable
 from ..functions.schemas import ddl
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ..functions.timekeys import KEYS, MS_PER_HOUR, MS_PER_SECOND, floor_to, hour_key_columns
 from ..operators.events import first_run_slice, prop

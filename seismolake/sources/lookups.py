@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.payloads import (element_count, element_texts, is_json_content,
                                   is_well_formed_xml, starts_with_tag, xml_format)
-from ..functions.timekeys import timestamp_text
 
 # The element each list entity holds.
 LIST_TAGS = {"catalogs": "Catalog", "contributors": "Contributor"}
@@ -79,7 +78,3 @@ def latest_list(responses: DataFrame, entity: str) -> DataFrame:
     latest = elements.agg(F.max(F.struct("requested_at", "request_id")).alias("k"))
     return (elements.join(latest.select(F.col("k.request_id").alias("request_id")), "request_id")
             .select("request_id", "requested_at", "position", "name"))
-
-
-def stamp_text(ts_col: str = "requested_at"):
-    return timestamp_text(F.col(ts_col))

@@ -75,3 +75,12 @@ def test_all_null_columns_are_reported_per_batch(spark):
                                "b int, s string, d double")
     got = sorted(tuple(r) for r in null_columns_per_batch(df, "b", ["s", "d"]).collect())
     assert got == [(1, "s"), (2, "d")]
+
+
+def test_all_null_columns_are_dropped_from_a_batch(spark):
+    from seismolake.operators.profiles import drop_all_null_columns
+
+    df = spark.createDataFrame([(1, None, float("nan")), (2, None, None)], "a int, s string, d double")
+    assert drop_all_null_columns(df).columns == ["a"]
+    empty = spark.createDataFrame([], "a int, s string")
+    assert drop_all_null_columns(empty).columns == ["a", "s"]

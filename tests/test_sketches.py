@@ -72,3 +72,24 @@ def test_top_networks_rank_by_rows(spark, sf_small):
     for r in got:
         assert abs(r.approx_rows - exact[r.net]) <= 0.001 * total
         assert abs(exact[r.net] - ranked[r.rank - 1]) <= 0.002 * total
+
+
+def test_large_hours_use_the_sketch_within_error(spark):
+    from pyspark.sql import functions as F
+
+    from seismolake.operators.sketches import approx_distinct_features_hourly
+
+    # Made-up deliveries: three hours holding 30,000, 12,000 and 5 distinct ids, each twice.
+    ids = (spark.range(0, 42_005).select(
+        F.concat(F.lit("ev"), F.col("id").cast("string")).alias("feature_id"),
+        F.when(F.col("id") < 30_000, 0).when(F.col("id") < 42_000, 1).otherwise(2).alias("hour")))
+    rows = ids.unionByName(ids).select(
+        "feature_id", F.lit(None).alias("geometry"),
+        F.struct((F.col("hour") * 3_600_000 + 1_767_225_600_000).alias("time")).alias("properties"),
+        F.lit(None).alias("extra"), F.current_timestamp().alias("fetched_at"))
+    got = {r.hour_start: r.approx_features for r in approx_distinct_features_hourly(rows).collect()}
+    exact = {1_767_225_600_000: 30_000, 1_767_229_200_000: 12_000, 1_767_232_800_000: 5}
+    assert set(got) == set(exact)
+    assert got[1_767_232_800_000] == 5
+    for h, n in exact.items():
+        assert abs(got[h] - n) <= 0.05 * n
