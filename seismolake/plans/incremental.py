@@ -97,6 +97,7 @@ def incremental_load(spark: SparkSession, responses: DataFrame, lake: Lake,
         pending = pending.filter((F.col("requested_at") > at) |
                                  ((F.col("requested_at") == at) & (F.col("request_id") > rid)))
     if max_runs is not None:
+        # Numbering runs orders only (request_id, requested_at) pairs, one per answer.
         seq = Window.orderBy("requested_at", "request_id")
         first = (pending.select("request_id", "requested_at")
                  .withColumn("n", F.row_number().over(seq)).filter(F.col("n") <= max_runs))

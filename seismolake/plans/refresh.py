@@ -86,6 +86,7 @@ def snapshot_diff(lookups: DataFrame, entity: str) -> DataFrame:
     elements, _ = extract_elements(lookups, entity)
     names = elements.filter(F.col("name").isNotNull()).select("request_id", "name").distinct()
     snaps = elements.select("request_id", "requested_at").distinct()
+    # One row per successful answer of one list: a single ordered partition is small.
     w = Window.orderBy("requested_at", "request_id")
     pairs = (snaps.withColumn("previous_request_id", F.lag("request_id").over(w))
              .filter(F.col("previous_request_id").isNotNull())
