@@ -372,3 +372,7 @@ def stream_response_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def redundant_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return responses.redundant_deliveries(src.feed_responses(spark, root))
+
+
+def review_latency(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.review_latency(src.quake_events(spark, root))

@@ -79,3 +79,23 @@ def approx_top_networks(events: DataFrame, k: int = 5) -> DataFrame:
     top = counts.orderBy(F.desc("approx_rows"), "net").limit(k)
     w = Window.orderBy(F.desc("approx_rows"), "net")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "net", "approx_rows")
+
+
+def review_latency(events: DataFrame) -> DataFrame:
+    """Per network: events that reached 'reviewed', and quantiles of how long that took.
+
+    The delay of an event is from its event time to the landing of its first delivery with
+    status 'reviewed' (the event time of that delivery). It tells how long automatic solutions
+    stay unreviewed, and so how far back re-polls must reach to pick up the reviewed revision.
+    """
+    first = (events.filter((prop("status") == "reviewed") & prop("time").isNotNull())
+             .groupBy("feature_id")
+             .agg(F.min(F.struct(F.col("fetched_at"), prop("time").alias("time"),
+                                 prop("net").alias("net"))).alias("f")))
+    delays = first.select(F.col("f.net").alias("net"),
+                          (F.unix_millis(F.col("f.fetched_at")) - F.col("f.time")).alias("delay_ms"))
+    return (delays.filter(F.col("net").isNotNull()).groupBy("net")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.percentile_approx("delay_ms", QUANTILES, QUANTILE_ACCURACY).alias("q"))
+            .select("net", "events", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+                    F.col("q")[2].alias("p99")))

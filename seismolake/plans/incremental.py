@@ -21,6 +21,7 @@ from ..functions.timekeys import KEYS, MS_PER_HOUR, MS_PER_SECOND, floor_to, hou
 from ..operators.events import first_run_slice, prop
 from ..operators.joins import broadcast_if_small
 from ..operators.profiles import null_columns_per_batch
+from ..sinks.fs import path_exists
 from ..sinks.tables import read_table, replace_partitions
 from ..sources.feed import EVENT_COLUMNS, load_batches, validate_responses
 from .lake import Lake
@@ -214,7 +215,8 @@ def catch_up_runs(spark: SparkSession, events: DataFrame, lake: Lake, cap: int =
     A run takes rows with time above the mark in ascending time: the first ``cap`` plus every
     further row sharing the last taken time; the mark becomes that time. Runs are computed
     from running counts per distinct time (staged once), so each run is a lookup over that
-    small sorted table, and every run is logged and its mark saved before the next starts.
+    small sorted table, and every run is logged (its row is the saved mark) before the next
+    starts.
     Runs depend on each other (each starts where the last one's ties ended), so they are
     taken in sequence; each lookup reads only the slice of the sorted counts it can end in.
     """
@@ -225,16 +227,15 @@ def catch_up_runs(spark: SparkSession, events: DataFrame, lake: Lake, cap: int =
     tc = spark.read.parquet(stage)
     widest = tc.agg(F.max("n")).first()[0] or 0
 
+    # Each run row is also the saved mark: the mark is the last_time of the latest run.
     runs_path = lake.table(name)
-    mark = mark_value(spark, lake.marks, name)
-    done = 0
-    c0 = 0
-    if mark is not None:
-        row = tc.filter(F.col("time") <= mark).agg(F.max("c")).first()
-        c0 = row[0] or 0
-        from ..sinks.fs import path_exists
-        if path_exists(spark, runs_path):
-            done = spark.read.schema(CATCH_UP_SCHEMA).parquet(runs_path).count()
+    done, c0 = 0, 0
+    if path_exists(spark, runs_path):
+        last = spark.read.schema(CATCH_UP_SCHEMA).parquet(runs_path).agg(
+            F.max(F.struct("seq", "last_time")).alias("m")).first()["m"]
+        if last is not None:
+            done = last["seq"]
+            c0 = tc.filter(F.col("time") <= last["last_time"]).agg(F.max("c")).first()[0] or 0
     taken = 0
     while stop_after_runs is None or taken < stop_after_runs:
         target = c0 + cap
@@ -251,10 +252,8 @@ def catch_up_runs(spark: SparkSession, events: DataFrame, lake: Lake, cap: int =
         done += 1
         (spark.createDataFrame([(done, row["first"], end["time"], end["c"] - c0)], CATCH_UP_SCHEMA)
          .coalesce(1).write.mode("append").parquet(runs_path))
-        offer_mark(spark, lake.marks, name, end["time"], done)
         c0 = end["c"]
         taken += 1
-    from ..sinks.fs import path_exists
     if not path_exists(spark, runs_path):
         return spark.createDataFrame([], CATCH_UP_SCHEMA)
     return spark.read.schema(CATCH_UP_SCHEMA).parquet(runs_path)

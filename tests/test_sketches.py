@@ -93,3 +93,21 @@ def test_large_hours_use_the_sketch_within_error(spark):
     assert got[1_767_232_800_000] == 5
     for h, n in exact.items():
         assert abs(got[h] - n) <= 0.05 * n
+
+
+def test_review_latency_quantiles_near_their_rank(spark, sf_small):
+    rows = duck(sf_small).execute("""
+        SELECT arg_min_null(properties.net, fetched_at), epoch_us(min(fetched_at)) // 1000
+                 - arg_min_null(properties.time, fetched_at)
+        FROM quake_events WHERE properties.status = 'reviewed' AND properties.time IS NOT NULL
+        GROUP BY feature_id""").fetchall()
+    by_net: dict = {}
+    for net, delay in rows:
+        if net is not None:
+            by_net.setdefault(net, []).append(delay)
+    got = jobs.review_latency(spark, sf_small).collect()
+    assert {r.net for r in got} == set(by_net)
+    for r in got:
+        assert r.events == len(by_net[r.net])
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _rank_ok(by_net[r.net], q, v), (r.net, q, v)
