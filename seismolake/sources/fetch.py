@@ -78,8 +78,19 @@ def _fetcher(transport):
     return fetch
 
 
+def _ship_by_value() -> None:
+    # Executors need not have this package installed: the fetch function and transports are
+    # serialised with their code rather than as references to an importable module.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def fetch_payloads(requests: DataFrame, transport=None, parallelism: int | None = None) -> DataFrame:
     """Run every request through ``transport`` on the executors; one payload row each."""
+    _ship_by_value()
     transport = transport or HttpTransport()
     spread = requests.repartition(parallelism) if parallelism else requests
     return spread.mapInArrow(_fetcher(transport), PAYLOAD_SCHEMA)
