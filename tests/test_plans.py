@@ -41,3 +41,21 @@ def test_fetch_is_the_one_python_step(spark, sf_small):
 def test_aggregations_combine_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.network_share(spark, sf_small))
     assert "partial_count" in plan
+
+
+def test_partition_filters_prune_a_stored_table(spark):
+    from pyspark.sql import functions as F
+
+    from seismolake.session import fresh_dir
+    from seismolake.sinks.tables import read_table, replace_partitions
+
+    # Made-up rows in two hours.
+    rows = spark.createDataFrame([("a", 1, "2026", "03", "30", "01"), ("b", 2, "2026", "03", "30", "02")],
+                                 "id string, time long, partition_year string, partition_month string, "
+                                 "partition_day string, partition_hour string")
+    path = fresh_dir(spark, "pruning")
+    replace_partitions(spark, rows, path)
+    one_hour = read_table(spark, path).filter(F.col("partition_hour") == "02")
+    plan = _plan(one_hour)
+    assert "PartitionFilters: [" in plan and "partition_hour" in plan.split("PartitionFilters: [")[1]
+    assert [r.id for r in one_hour.collect()] == ["b"]
