@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from ..functions.schemas import ddl
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.schemas import ddl
 from ..functions.timekeys import KEYS, MS_PER_HOUR, MS_PER_SECOND, floor_to, hour_key_columns
 from ..operators.events import first_run_slice, prop
 from ..operators.joins import broadcast_if_small
@@ -208,26 +208,64 @@ def running_count(df: DataFrame, order_col: str, count_col: str, out_col: str) -
             .drop("_pid", "_off"))
 
 
+def _walk_slice(c0: int, cap: int, widest: int, upper: int, last_c: int, first_seq: int,
+                max_runs: int | None):
+    """Greedy capped runs over one sorted slice of running counts, inside one task.
+
+    A run ending at running count e starts the next at e; it takes ``cap`` rows and then
+    the rest of the last time's ties. A run is only emitted when its end is certain to lie in
+    the slice (``upper``), or when the slice holds the end of the data (``last_c``).
+    """
+    import numpy as np
+    import pandas as pd
+
+    def walk(batches):
+        parts = list(batches)
+        pdf = pd.concat(parts) if parts else pd.DataFrame({"time": [], "c": []})
+        c = pdf["c"].to_numpy(dtype="int64")
+        t = pdf["time"].to_numpy(dtype="int64")
+        order = np.argsort(c, kind="stable")
+        c, t = c[order], t[order]
+        out, start, seq = [], c0, first_seq
+        while len(c) and (max_runs is None or len(out) < max_runs):
+            lo = np.searchsorted(c, start, side="right")
+            if lo >= len(c):
+                break
+            target = start + cap
+            if target + widest > upper and c[-1] < last_c:
+                break
+            hi = np.searchsorted(c, target, side="left")
+            hi = min(hi, len(c) - 1)
+            seq += 1
+            out.append((seq, int(t[lo]), int(t[hi]), int(c[hi] - start)))
+            start = int(c[hi])
+        yield pd.DataFrame(out, columns=["seq", "first_time", "last_time", "rows"]).astype(
+            {"seq": "int32", "first_time": "int64", "last_time": "int64", "rows": "int64"})
+    return walk
+
+
 def catch_up_runs(spark: SparkSession, events: DataFrame, lake: Lake, cap: int = 20_000,
-                  name: str = "catch_up", stop_after_runs: int | None = None) -> DataFrame:
+                  name: str = "catch_up", stop_after_runs: int | None = None,
+                  runs_per_step: int = 500) -> DataFrame:
     """Repeated capped runs over rows with a time, each resuming after the previous mark.
 
     A run takes rows with time above the mark in ascending time: the first ``cap`` plus every
-    further row sharing the last taken time; the mark becomes that time. Runs are computed
-    from running counts per distinct time (staged once), so each run is a lookup over that
-    small sorted table, and every run is logged (its row is the saved mark) before the next
-    starts.
-    Runs depend on each other (each starts where the last one's ties ended), so they are
-    taken in sequence; each lookup reads only the slice of the sorted counts it can end in.
+    further row sharing the last taken time; the mark becomes that time. Runs depend on each
+    other (each starts where the last one's ties ended), so they form one sequential walk over
+    running counts per distinct time, staged once and sorted. The walk advances
+    ``runs_per_step`` runs per step: a step hands the slice of counts those runs can span
+    (bounded by runs x (cap + widest tie)) to a single task, which walks it with numpy, and
+    the step's run rows are appended to the run table, whose latest row is the saved mark.
+    A stop between steps resumes from that mark.
     """
     stage = lake.staging("time-counts")
     counts = (events.filter(prop("time").isNotNull()).groupBy(prop("time").alias("time"))
               .agg(F.count(F.lit(1)).alias("n")))
     running_count(counts, "time", "n", "c").sortWithinPartitions("time").write.parquet(stage)
     tc = spark.read.parquet(stage)
-    widest = tc.agg(F.max("n")).first()[0] or 0
+    stats = tc.agg(F.max("n").alias("w"), F.max("c").alias("last")).first()
+    widest, last_c = stats["w"] or 0, stats["last"] or 0
 
-    # Each run row is also the saved mark: the mark is the last_time of the latest run.
     runs_path = lake.table(name)
     done, c0 = 0, 0
     if path_exists(spark, runs_path):
@@ -237,23 +275,21 @@ def catch_up_runs(spark: SparkSession, events: DataFrame, lake: Lake, cap: int =
             done = last["seq"]
             c0 = tc.filter(F.col("time") <= last["last_time"]).agg(F.max("c")).first()[0] or 0
     taken = 0
-    while stop_after_runs is None or taken < stop_after_runs:
-        target = c0 + cap
-        # The run ends inside (c0, c0 + cap + widest tie]; the staged table is sorted on c, so
-        # Parquet row-group statistics limit each lookup to that slice.
-        row = (tc.filter((F.col("c") > c0) & (F.col("c") <= target + widest))
-               .agg(F.min("time").alias("first"),
-                    F.min(F.when(F.col("c") >= target, F.struct("c", "time"))).alias("hit"),
-                    F.max(F.struct("c", "time")).alias("tail"))
-               .first())
-        if row["first"] is None:
+    while c0 < last_c and (stop_after_runs is None or taken < stop_after_runs):
+        step = runs_per_step if stop_after_runs is None else min(runs_per_step, stop_after_runs - taken)
+        upper = c0 + step * (cap + widest)
+        slice_ = (tc.filter((F.col("c") > c0) & (F.col("c") <= upper)).select("time", "c")
+                  .repartition(1))
+        runs = slice_.mapInPandas(_walk_slice(c0, cap, widest, upper, last_c, done, step),
+                                  CATCH_UP_SCHEMA)
+        stage_runs = lake.staging("catch-up-step")
+        runs.write.parquet(stage_runs)
+        got = spark.read.parquet(stage_runs).agg(
+            F.count(F.lit(1)).alias("k"), F.sum("rows").alias("r"), F.max("seq").alias("s")).first()
+        if not got["k"]:
             break
-        end = row["hit"] if row["hit"] is not None else row["tail"]
-        done += 1
-        (spark.createDataFrame([(done, row["first"], end["time"], end["c"] - c0)], CATCH_UP_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(runs_path))
-        c0 = end["c"]
-        taken += 1
+        spark.read.parquet(stage_runs).coalesce(1).write.mode("append").parquet(runs_path)
+        done, c0, taken = got["s"], c0 + got["r"], taken + got["k"]
     if not path_exists(spark, runs_path):
         return spark.createDataFrame([], CATCH_UP_SCHEMA)
     return spark.read.schema(CATCH_UP_SCHEMA).parquet(runs_path)

@@ -34,7 +34,7 @@ def test_no_python_in_the_plan(spark, sf_small, name):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_fetch_is_the_one_python_step(spark, sf_small):
+def test_fetch_is_a_python_step(spark, sf_small):
     assert "MapInArrow" in _plan(jobs.fetch_payloads(spark, sf_small))
 
 
