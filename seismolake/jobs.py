@@ -376,3 +376,12 @@ def redundant_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def review_latency(spark: SparkSession, root: str) -> DataFrame:
     return sketches.review_latency(src.quake_events(spark, root))
+
+
+def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
+    """The deliveries the hourly stream counts set aside as landing too late for their hour."""
+    from .streaming import loads
+
+    _counts, late = loads.stream_hourly_counts(spark, root, _lake(spark, "stream-late"),
+                                               glob="quake_events.parquet")
+    return late
