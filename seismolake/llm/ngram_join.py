@@ -6,8 +6,8 @@ partitions, so two similar sets agree in whole partitions, and the hash of a par
 content is a signature they share. The smallest sets can differ by one shingle only; their
 signatures are all subsets that leave one out.
 
-Only sets that share a signature are compared, first each with the one it shares most
-signatures with, then across the groups that this leaves apart. Copies count as one set.
+Only sets that shared signatures connect are compared, and no two that are linked already
+over others. Copies count as one set.
 """
 
 from __future__ import annotations
@@ -18,15 +18,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components, stored
 from .sieve import Sieve, build_sieve
-from .textarrays import lower_ascii, mix, text_chunks, utf8, word_hashes, words
+from .textarrays import gather, lower_ascii, mix, text_chunks, utf8, word_hashes, words
 
-#: Rounds in which each set is compared with one partner only.
-SINGLE_ROUNDS = 3
+#: Shingles of the sets that one task compares with one another.
+BLOCK_SHINGLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -155,16 +155,70 @@ def _sets(docs: DataFrame, width: int, sieve: Sieve) -> DataFrame:
     return docs.select("text").mapInArrow(scan, "set_id long, shingles array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar enough."""
-    one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    two = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    common: Column = F.size(F.array_intersect("of_a", "of_b"))
+def _link_cluster(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, threshold: Threshold) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all similar sets given; with two sides, pairs from one
+    side to the other only. Sets that are connected already are not compared again."""
+    sizes = np.array([len(x) for x in sets])
+    order = np.argsort(sizes, kind="stable")
+    ids, side, sizes = ids[order], side[order], sizes[order]
+    flat, names = pd.factorize(np.concatenate([sets[i] for i in order]))
+    starts = np.cumsum(sizes) - sizes
+    root, across = np.arange(len(ids)), side.min() != side.max()
+    marked = np.zeros(len(names), bool)
+    links = []
+    for x in range(len(ids)):
+        # Later sets are as large or larger, up to where they are too large to be similar.
+        stop = np.searchsorted(sizes, sizes[x] * 100 // threshold.percent, "right")
+        others = np.arange(x + 1, stop)
+        others = others[(root[others] != root[x]) & (~across | (side[others] != side[x]))]
+        if not len(others):
+            continue
+        own = flat[starts[x] : starts[x] + sizes[x]]
+        marked[own] = True
+        hits = marked[gather(flat, starts[others], sizes[others])]
+        common = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        marked[own] = False
+        found = others[100 * common >= threshold.percent * (sizes[x] + sizes[others] - common)]
+        if len(found):
+            joined, at = np.unique(root[found], return_index=True)
+            links += [(int(ids[x]), int(ids[y])) for y in found[at]]
+            root[np.isin(root, joined)] = root[x]
+    return links
+
+
+def _compare(threshold: Threshold):
+    def compare(sets: pd.DataFrame) -> pd.DataFrame:
+        links: list[tuple[int, int]] = []
+        for _, cluster in sets.groupby("cluster"):
+            links += _link_cluster(cluster["set_id"].to_numpy(), cluster["shingles"].to_list(), cluster["side"].to_numpy(), threshold)
+        return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+
+    return compare
+
+
+def _similar(buckets: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Links (a, b) that connect all similar sets among those that share signatures.
+
+    Sets connected by shared signatures form a cluster. Small clusters are compared many to a
+    task; a large one is cut into slices, and each pair of slices is a task of its own.
+    """
+    leads = buckets.groupBy("key").agg(F.min("set_id").alias("lead"))
+    clusters = connected_components(buckets.join(leads, "key").select(F.col("set_id").alias("a"), F.col("lead").alias("b")))
+    members = sets.join(clusters, sets["set_id"] == clusters["node"]).select("set_id", "shingles", F.col("component_id").alias("cluster"))
+    members = stored(members, "clustered-sets")
+    size = F.sum(F.size("shingles"))
+    bins = (members.agg(size).first()[0] or 0) // BLOCK_SHINGLES + 1
+    large = members.groupBy("cluster").agg(size.alias("size")).where(F.col("size") > BLOCK_SHINGLES)
+    large = large.select("cluster", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("slices"))
+    single = F.col("slices").isNull()
+    slices = F.coalesce("slices", F.lit(1))
     return (
-        pairs.join(one, "a").join(two, "b")
-        .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-        .where(100 * F.col("common") >= threshold.percent * (F.col("sizes") - F.col("common")))
-        .select("a", "b")
+        members.join(large, "cluster", "left")
+        .withColumn("side", F.pmod(F.xxhash64("set_id"), slices).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .withColumn("task", F.when(single, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")))
+        .groupBy("task", single, F.least("side", "other"), F.greatest("side", "other"))
+        .applyInPandas(_compare(threshold), "a long, b long")
     )
 
 
@@ -178,7 +232,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rows each keep their row; other columns are ignored.
     """
 
-    spark, threshold = docs.sparkSession, Threshold(percent)
+    threshold = Threshold(percent)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -194,29 +248,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sets = _sets(docs, width, build_sieve(buckets.select(F.col("set_id").alias("key")).distinct()))
     sets = stored(sets.dropDuplicates(["set_id"]), "compared-sets")
 
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component_id long")
-    for step in range(SINGLE_ROUNDS + 1):
-        grouped = buckets.join(groups, buckets["set_id"] == groups["node"], "left").select("key", "set_id", F.coalesce("component_id", "set_id").alias("group"))
-        split = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-        apart = stored(grouped.join(split, "key", "left_semi"), "groups-apart")
-        if apart.isEmpty():
-            break
-        if step < SINGLE_ROUNDS:
-            leads = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(step), "set_id"), "set_id", "group")).alias("lead"))
-            pairs = (
-                apart.join(leads, "key").where(F.col("group") != F.col("lead.group"))
-                .groupBy(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")).count()
-                .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-            )
-        else:
-            # Whatever is still apart and shares a signature, compared in full.
-            other = apart.select("key", F.col("set_id").alias("b"), F.col("group").alias("other"))
-            pairs = apart.withColumnRenamed("set_id", "a").join(other, "key").where("a < b and group <> other").select("a", "b").distinct()
-        found = stored(_similar(pairs, sets, threshold), "similar-pairs")
-        if not found.isEmpty():
-            links = links.unionAll(found)
-            groups = stored(connected_components(links), "groups")
+    groups = connected_components(_similar(buckets, sets, threshold))
 
     texts = texts.join(groups, texts["set_id"] == groups["node"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("group"))
     smallest = texts.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))

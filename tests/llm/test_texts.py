@@ -122,7 +122,8 @@ def test_repeats_go_and_the_rest_stays(docs, texts, width):
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 60)])
-def test_similar_groups(docs, texts, width, percent):
+def test_similar_groups(docs, texts, width, percent, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 500)  # so that clusters are cut
     sets = {}
     for i, text in texts.items():
         w = WORD.findall(lower(text))
