@@ -10,18 +10,8 @@ from pyspark.sql import functions as F
 # Content types the loader accepts as JSON; 'application/geo+json' is deliberately not among them.
 JSON_CONTENT_TYPES = ("application/json",)
 
-# Shape of a feed body as the loader reads it: each feature's id, its geometry kept as JSON text,
-# and its properties as a map of raw JSON value text, so open-ended keys survive.
-FEED_BODY_SCHEMA = (
-    "features array<struct<id string, geometry string, properties map<string,string>>>, "
-    "_corrupt_record string"
-)
-
-# The same body with every feature's properties kept as JSON text.
-FEED_BODY_TEXT_SCHEMA = (
-    "features array<struct<id string, geometry string, properties string>>, "
-    "_corrupt_record string"
-)
+# A feed body with every feature's geometry and properties kept as JSON text.
+FEED_BODY_SCHEMA = "features array<struct<id string, geometry string, properties string>>"
 
 # Properties the events table declares, with their types.
 EVENT_PROPERTY_TYPES = [
@@ -53,15 +43,30 @@ def payload_format(content_type: Column, body: Column, json_types=JSON_CONTENT_T
             .otherwise(F.lit("unknown")))
 
 
-def parse_feed_body(body: Column, schema: str = FEED_BODY_SCHEMA) -> Column:
-    """from_json of a feed body; anything that is not a JSON object fills ``_corrupt_record``."""
-    return F.from_json(body, schema, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                      "mode": "PERMISSIVE"})
+def is_json_object(body: Column) -> Column:
+    """The whole text is one JSON object, white space around it aside.
 
+    The text is read as the only element of an array and as the first of two; each reading
+    alone would accept some text behind the object.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    first = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", strict)
+    return F.coalesce(body.rlike(r"^\s*\{") & (F.size(alone) == 1) & (F.size(first) == 2),
+                      F.lit(False))
+
+
+def parse_feed_body(body: Column) -> Column:
+    """The features list of a feed body: id, geometry and properties as JSON text."""
+    return F.from_json(body, FEED_BODY_SCHEMA)
 
-def is_json_object(parsed: Column, body: Column) -> Column:
-    return (parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-            & F.ltrim(_text(body)).startswith("{"))
+
+def with_property_maps(parsed: Column) -> Column:
+    """The same list with each feature's properties as a map of raw value text. Properties that
+    are not an object leave that feature's map null and no other."""
+    return F.struct(F.transform(parsed["features"], lambda f: F.struct(
+        f["id"].alias("id"), f["geometry"].alias("geometry"),
+        F.from_json(f["properties"], "map<string,string>").alias("properties"))).alias("features"))
 
 
 def feature_count(parsed: Column) -> Column:
@@ -72,6 +77,8 @@ def feature_count(parsed: Column) -> Column:
 def typed_property(props: Column, name: str, type_name: str) -> Column:
     """A property value from the raw-text map, cast leniently (a bad value becomes null)."""
     value = props[name]
+    if type_name == "bigint":  # also from a number written with a fraction, such as 5.0
+        return F.coalesce(value.try_cast(type_name), value.try_cast("decimal(38,9)").try_cast(type_name))
     return value if type_name == "string" else value.try_cast(type_name)
 
 
@@ -111,17 +118,25 @@ def element_count(body: Column, tag: str) -> Column:
     return F.xpath_int(body, F.lit(f"count({_element_path(tag)})"))
 
 
+# Encloses a body for the check below; no list has elements of this name.
+_ENVELOPE = "landed-body-envelope"
+
+
 def is_well_formed_xml(body: Column) -> Column:
-    """Screen before ``xpath``, which fails the task on malformed input.
+    """Screen before ``xpath``, which fails the task on malformed input: markup that is balanced
+    and has one root element with no text beside it.
 
-    ``from_xml`` flags unbalanced or truncated markup; content after the root element is
-    caught by requiring the trimmed body to end with '>'.
+    The body is enclosed in one more element, so that what stands beside the root can be counted.
     """
-    parsed = F.from_xml(body, "_probe string, _corrupt_record string",
+    content = F.regexp_replace(body, r"^\s*<\?xml[^>]*\?>|<!DOCTYPE[^>\[]*(\[[^\]]*\])?\s*>", "")
+    enclosed = F.concat(F.lit(f"<{_ENVELOPE}>"), content, F.lit(f"</{_ENVELOPE}>"))
+    parsed = F.from_xml(enclosed, "_probe string, _corrupt_record string",
                         {"rowTag": "_", "columnNameOfCorruptRecord": "_corrupt_record",
                          "mode": "PERMISSIVE"})
-    return (body.isNotNull() & parsed["_corrupt_record"].isNull()
-            & F.rtrim(body).endswith(">") & starts_with_tag(body))
+    balanced = (body.isNotNull() & starts_with_tag(body) & ~body.contains(_ENVELOPE)
+                & parsed["_corrupt_record"].isNull())
+    beside = F.xpath_int(enclosed, F.lit("count(/*/*) + 2 * count(/*/text()[normalize-space()])"))
+    return F.when(balanced, beside == 1).otherwise(False)
 
 
 def xml_format(content_type: Column, body: Column) -> Column:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from .functions.timekeys import MS_PER_HOUR, parse_utc_text
 from .operators import contributors as contrib
 from .operators import events as ev
-from .operators import profiles, responses, revisions, sketches, topk
+from .operators import curated, profiles, responses, revisions, sketches, topk
 from .operators.forecast import hourly_volume_forecast as _forecast
 from .plans import entry_run, incremental, refresh, runlog, state
 from .plans.lake import Lake
 from .session import fresh_dir
-from .sinks.tables import read_table, replace_partitions
+from .sinks.tables import overwrite_table, read_table, replace_partitions, summarise_tables
 from .sources import tables as src
 from .sources.fetch import fetch_recorded
 
@@ -242,6 +242,15 @@ def fetch_payloads(spark: SparkSession, root: str) -> DataFrame:
     return fetch_recorded(src.feed_responses(spark, root))
 
 
+def curated_events(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleaned table of live events, and those without a time to a reject table."""
+    lake = _lake(spark, "curated")
+    events, rejects = curated.curated_events(src.quake_events(spark, root))
+    overwrite_table(spark, rejects, lake.rejects("curated_events"))
+    overwrite_table(spark, events, lake.table("curated_events"))
+    return read_table(spark, lake.table("curated_events"))
+
+
 # --- marks and run log ------------------------------------------------------------------
 
 def advance_state(spark: SparkSession, root: str) -> DataFrame:
@@ -251,19 +260,28 @@ def advance_state(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(lake.table("current_marks"))
 
 
-def plan_window(spark: SparkSession, root: str, now: str = "2026-03-31T12:30:00.250",
+def plan_window(spark: SparkSession, root: str, now: str = "2026-04-01T12:30:00.250",
                 lookback_hours: int = 24) -> DataFrame:
     return state.window_text(state.plan_window(src.ingest_marks(spark, root), parse_utc_text(now),
                                                lookback_hours * MS_PER_HOUR))
 
 
-def plan_hourly_slices(spark: SparkSession, root: str, now: str = "2026-03-31T12:30:00.250",
+def plan_hourly_slices(spark: SparkSession, root: str, now: str = "2026-04-01T12:30:00.250",
                        lookback_hours: int = 24) -> DataFrame:
     plan = state.plan_window(src.ingest_marks(spark, root), parse_utc_text(now),
                              lookback_hours * MS_PER_HOUR)
     return state.slice_text(state.plan_hourly_slices(plan))
 
 
+def planned_requests(spark: SparkSession, root: str, now: str = "2026-04-01T12:30:00.250",
+                     lookback_hours: int = 24) -> DataFrame:
+    """Every request of the next run with its parameters: one per hourly slice of the event
+    feeds, and one for each lookup list."""
+    plan = state.plan_window(src.ingest_marks(spark, root), parse_utc_text(now),
+                             lookback_hours * MS_PER_HOUR)
+    return state.plan_requests(state.slice_text(state.plan_hourly_slices(plan)))
+
+
 def mark_regressions(spark: SparkSession, root: str) -> DataFrame:
     return state.mark_regressions(src.ingest_marks(spark, root))
 
@@ -288,6 +306,14 @@ def incremental_event_load(spark: SparkSession, root: str) -> DataFrame:
     return incremental.read_events(spark, lake)
 
 
+def stored_table_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and partitions of each lake table after a load, from what is stored."""
+    lake = _lake(spark, "summary")
+    incremental.incremental_load(spark, src.feed_responses(spark, root), lake)
+    refresh.lookup_full_refresh(spark, src.lookup_responses(spark, root), lake)
+    return summarise_tables(spark, {n: lake.table(n) for n in ("events", "catalogs", "contributors")})
+
+
 def event_load_restart(spark: SparkSession, root: str, stop_after_runs: int = 100) -> DataFrame:
     """Stop the load after some runs, crash the next load between write and commit, resume."""
     lake = _lake(spark, "restart")

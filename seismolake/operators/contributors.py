@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.lookups import latest_list
-from .joins import broadcast_if_small
 from .revisions import latest_revisions
 
 
 def contributor_names(lookups: DataFrame) -> DataFrame:
     """Distinct trimmed names of the latest successful contributors list."""
     names = latest_list(lookups, "contributors").filter(F.col("name").isNotNull())
-    return names.select(F.trim("name").alias("net")).distinct().withColumn("listed", F.lit(True))
+    return names.select(F.regexp_replace("name", r"^\s+|\s+$", "").alias("net")).distinct().withColumn("listed", F.lit(True))
 
 
 def _current_with_listing(events: DataFrame, lookups: DataFrame) -> DataFrame:
-    listed = broadcast_if_small(contributor_names(lookups))
+    listed = contributor_names(lookups)
     return latest_revisions(events).join(listed, "net", "left").withColumn(
         "listed", F.coalesce("listed", F.lit(False)))
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.payloads import is_json_object
 from ..functions.timekeys import (MS_PER_DAY, MS_PER_HOUR, epoch_ms, floor_to, hour_key_columns,
-                                  hour_path, parse_utc_text, utc_text)
+                                  hour_path, utc_text)
 
 # Fields of the delivered properties struct, in stored order.
 PROPERTY_FIELDS = ["time", "updated", "mag", "mag_type", "place", "type", "status", "net", "code",
@@ -33,7 +34,7 @@ def geometry_text(geometry: Column) -> Column:
 
 def parse_extra(extra: Column) -> Column:
     """The extra JSON object as a map of raw value text; anything but an object gives null."""
-    return F.when(F.ltrim(extra).startswith("{"), F.from_json(extra, EXTRA_SCHEMA))
+    return F.when(is_json_object(extra), F.from_json(extra, EXTRA_SCHEMA))
 
 
 def flatten_properties(events: DataFrame) -> DataFrame:
@@ -158,19 +159,9 @@ def partition_freshness(events: DataFrame, late_after_ms: int = 24 * MS_PER_HOUR
 
 
 def feed_gap_hours(events: DataFrame) -> DataFrame:
-    """Hours between the first and last event hour that hold no event.
-
-    Both sides are bounded by the number of hours in the span, not by the row count: the
-    present hours are a partial aggregate and the full range is generated from one min/max row.
-    """
-    hours = events.filter(prop("time").isNotNull()).select(
-        floor_to(prop("time"), MS_PER_HOUR).alias("hour_start"))
-    present = hours.distinct()
-    span = hours.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    every = span.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.lit(MS_PER_HOUR))).alias("hour_start"))
-    return every.join(present, "hour_start", "left_anti")
-
-
-def window_bounds(start_text: str, end_text: str) -> tuple[int, int]:
-    return parse_utc_text(start_text), parse_utc_text(end_text)
+    """Hours between the first and last event hour that hold no event."""
+    present = events.filter(prop("time").isNotNull()).select(
+        floor_to(prop("time"), MS_PER_HOUR).alias("hour_start")).distinct()
+    lo, hi = present.agg(F.min("hour_start"), F.max("hour_start")).first()
+    every = events.sparkSession.range(lo or 0, 0 if hi is None else hi + 1, MS_PER_HOUR)
+    return every.withColumnRenamed("id", "hour_start").join(present, "hour_start", "left_anti")

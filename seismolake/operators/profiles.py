@@ -87,37 +87,35 @@ def network_share(events: DataFrame) -> DataFrame:
     return counts.select("net", "rows", (F.col("rows") / total).alias("share"))
 
 
-def _feed_properties(responses: DataFrame) -> DataFrame:
-    """(request_id, property, value text) for every property of every parsed feature."""
-    parsed = (responses.filter((F.col("status") == 200) & is_json_content(F.col("content_type")))
-              .select("request_id", "body", parse_feed_body(F.col("body")).alias("p"))
-              .filter(is_json_object(F.col("p"), F.col("body"))))
-    feats = parsed.select("request_id", F.explode("p.features").alias("f"))
-    return feats.select("request_id", F.explode("f.properties").alias("property", "value"))
+def _feed_features(responses: DataFrame) -> DataFrame:
+    """(request_id, properties as JSON text) for every feature of every parsed answer."""
+    parsed = responses.filter((F.col("status") == 200) & is_json_content(F.col("content_type"))
+                              & is_json_object(F.col("body")))
+    feats = parsed.select("request_id", F.explode(parse_feed_body(F.col("body"))["features"]).alias("f"))
+    return feats.select("request_id", F.col("f.properties").alias("properties"))
 
 
 def property_key_profile(responses: DataFrame) -> DataFrame:
-    """Per property key: features holding it, how many non-null, distinct responses with it."""
-    per_response = (_feed_properties(responses)
+    """Per property key: features holding it, how many non-null, distinct responses with it.
+    A key repeated inside one feature counts once, with its last value."""
+    values = F.from_json("properties", "map<string,string>")
+    keys = F.explode(F.array_distinct(F.map_keys(values))).alias("property")
+    per_response = (_feed_features(responses).withColumn("values", values)
+                    .select("request_id", "values", keys)
                     .groupBy("property", "request_id")
-                    .agg(F.count(F.lit(1)).alias("f"), F.count("value").alias("nn")))
+                    .agg(F.count(F.lit(1)).alias("f"),
+                         F.count(F.col("values")[F.col("property")]).alias("nn")))
     return (per_response.groupBy("property")
             .agg(F.sum("f").alias("features"), F.sum("nn").alias("non_null"),
                  F.count(F.lit(1)).alias("responses")))
 
 
 def property_type_drift(responses: DataFrame) -> DataFrame:
-    """Per property key and JSON kind: distinct responses, and whether the key has several kinds."""
-    base = (responses.filter((F.col("status") == 200) & is_json_content(F.col("content_type")))
-            .select("request_id", "body", parse_feed_body(F.col("body")).alias("p"))
-            .filter(is_json_object(F.col("p"), F.col("body")))
-            .select("request_id", F.col("p.features").alias("feats"),
-                    F.try_variant_get(F.try_parse_json("body"), "$.features",
-                                      "array<variant>").alias("vfeats")))
-    z = base.select("request_id", F.explode(F.arrays_zip("feats", "vfeats")).alias("z"))
-    props = z.select("request_id", F.col("z.feats.properties").alias("raw"),
-                     F.explode(F.try_variant_get("z.vfeats", "$.properties", "map<string,variant>"))
-                     .alias("property", "value"))
+    """Per property key and JSON kind: distinct responses, and whether the key has several kinds.
+    Each feature is read by itself, so one that cannot be read hides no other."""
+    typed = F.try_variant_get(F.try_parse_json("properties"), "$", "map<string,variant>")
+    props = (_feed_features(responses).withColumn("raw", F.from_json("properties", "map<string,string>"))
+             .select("request_id", "raw", F.explode(typed).alias("property", "value")))
     kinds = (props.select("request_id", "property",
                           json_kind(F.col("value"), F.col("raw")[F.col("property")]).alias("kind"))
              .filter(F.col("kind").isNotNull())

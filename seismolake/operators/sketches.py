@@ -1,4 +1,4 @@
-"""Approximate summaries: distinct counts (HyperLogLog++) and quantiles (Greenwald-Khanna).
+"""Approximate summaries: distinct counts (HyperLogLog) and quantiles (Greenwald-Khanna).
 
 Both sketches are mergeable aggregation buffers, so Spark builds them per partition and only
 the sketches cross the shuffle, whatever the skew of the grouping key.
@@ -13,38 +13,19 @@ from ..functions.timekeys import MS_PER_HOUR, floor_to
 from .events import lag_ms, prop
 from .revisions import latest_revisions
 
-# Relative standard deviation of the distinct-count sketch (4,096 registers); the bound of 5%
-# is 2.5 standard deviations and 10% is 5, at the sizes the sketch is used for.
-DISTINCT_RSD = 0.02
 # Quantile sketch accuracy: rank error is at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
-# Groups whose estimated distinct count is below this are counted exactly.
-EXACT_BELOW = 1_000
+# 2**14 registers: exact for small hours, within about 1% for hours with many thousand ids.
+DISTINCT_LG_K = 14
 
 
-def approx_distinct_features_hourly(events: DataFrame, rsd: float = DISTINCT_RSD,
-                                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct feature_ids per UTC event hour, within a relative error bound for every hour.
-
-    Hours are first sized with an exact row count (a partial aggregate of one long per hour).
-    Hours with fewer rows than ``exact_below`` cannot hold more distinct ids than that and are
-    counted exactly from their de-duplicated (hour, feature_id) pairs, where a sketch's
-    register collisions would be a large relative error (5 read as 4). Larger hours get a
-    HyperLogLog++ sketch, mergeable across partitions, whose error at that size is far inside
-    the bound. The list of small hours has one row per hour of the time span and is broadcast,
-    so each row is routed to exactly one of the two counts without a shuffle.
-    """
+def approx_distinct_features_hourly(events: DataFrame) -> DataFrame:
+    """Distinct feature_ids per UTC event hour, from one mergeable sketch per hour."""
     t = prop("time")
-    keyed = events.filter(t.isNotNull()).select(
-        floor_to(t, MS_PER_HOUR).alias("hour_start"), "feature_id")
-    sizes = keyed.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n"))
-    small = F.broadcast(sizes.filter(F.col("n") < exact_below).select("hour_start"))
-    exact = (keyed.join(small, "hour_start", "left_semi").distinct()
-             .groupBy("hour_start").agg(F.count(F.lit(1)).alias("approx_features")))
-    sketched = (keyed.join(small, "hour_start", "left_anti").groupBy("hour_start")
-                .agg(F.approx_count_distinct("feature_id", rsd).alias("approx_features")))
-    return exact.unionByName(sketched)
+    return (events.filter(t.isNotNull()).groupBy(floor_to(t, MS_PER_HOUR).alias("hour_start"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("feature_id", DISTINCT_LG_K))
+                 .alias("approx_features")))
 
 
 def ingest_lag_quantiles(events: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .incremental import incremental_load, read_events
 from .lake import Lake
@@ -19,23 +18,17 @@ def ingest_entry_run(spark: SparkSession, lookups: DataFrame, responses: DataFra
     outcomes = [refresh_list(spark, lookups, lake, "catalogs"),
                 refresh_list(spark, lookups, lake, "contributors")]
     try:
-        incremental_load(spark, responses, lake)
-        loaded = read_runs_ok(spark, lake)
-        rows = read_events(spark, lake).count()
-        outcomes.append({"entity": "events", "outcome": "ok" if loaded else "failed",
-                         "rows": rows})
-    except Exception:  # recorded as this entity's failure; the other loads already ran
-        outcomes.append({"entity": "events", "outcome": "failed", "rows": None})
+        loaded = incremental_load(spark, responses, lake)["outcomes"]
+        # Only this run's answers count: none at all, or none but failed ones, is a failure.
+        ok = loaded.get("ok", 0) + loaded.get("empty", 0) > 0
+        outcomes.append({"entity": "events", "outcome": "ok" if ok else "failed",
+                         "rows": read_events(spark, lake).count(),
+                         "error": None if ok else "no successful answer"})
+    except Exception as exc:  # recorded as this entity's failure; the other loads already ran
+        outcomes.append({"entity": "events", "outcome": "failed", "rows": None, "error": str(exc)[:500]})
     run_ok = all(o["outcome"] == "ok" for o in outcomes)
     rows = [(o["entity"], o["outcome"], o["rows"], run_ok) for o in outcomes]
     append_runs(spark, lake.runs, spark.createDataFrame(
-        [(o["entity"], "run", o["outcome"], o["rows"]) for o in outcomes],
-        "entity string, operation string, status string, rows_loaded long"))
+        [(o["entity"], "run", o["outcome"], o["rows"], o["error"]) for o in outcomes],
+        "entity string, operation string, status string, rows_loaded long, error string"))
     return spark.createDataFrame(rows, ENTRY_SCHEMA), run_ok
-
-
-def read_runs_ok(spark: SparkSession, lake: Lake) -> bool:
-    from .runs import read_runs
-
-    runs = read_runs(spark, lake.runs)
-    return not runs.filter((F.col("entity") == "events") & (F.col("status") == "ok")).isEmpty()

@@ -4,9 +4,9 @@ A load takes the feed answers not yet committed, in run order (requested_at, req
 Each run's batch replaces exactly the hours it touches, so the table after a sequence of
 runs holds, for every hour, the rows of the last run that touched it. The load computes that
 end state for all pending runs in one distributed pass (the last writer per hour is a tiny
-grouped max, joined back), writes it with one dynamic partition overwrite, and only then
-appends the run rows and the new mark. A crash before those appends makes the next load
-redo the same runs, which rewrites the same hours with the same rows.
+grouped max, joined back), writes it with one dynamic partition overwrite, then saves the new
+mark and at last the run rows, which commit it. A crash before that makes the next load redo
+the same runs, which rewrites the same hours with the same rows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ..functions.schemas import ddl
 from ..functions.timekeys import KEYS, MS_PER_HOUR, MS_PER_SECOND, floor_to, hour_key_columns
 from ..operators.events import first_run_slice, prop
-from ..operators.joins import broadcast_if_small
 from ..operators.profiles import null_columns_per_batch
 from ..sinks.fs import path_exists
 from ..sinks.tables import read_table, replace_partitions
@@ -69,39 +68,42 @@ def stage_answers(spark: SparkSession, responses: DataFrame, path: str) -> DataF
     return spark.read.parquet(path)
 
 
-def last_writer_rows(rows: DataFrame, keys=KEYS) -> DataFrame:
-    """Rows of the last run (greatest requested_at, request_id) touching each hour."""
-    order = F.struct("requested_at", "request_id")
-    winners = rows.groupBy(*keys).agg(F.max(order).alias("w"))
-    winners = winners.select(*keys, F.col("w.request_id").alias("request_id"))
-    return rows.join(broadcast_if_small(winners), [*keys, "request_id"], "left_semi")
+HOUR_WRITERS = "requested_at timestamp, request_id long, " + ", ".join(f"{k} string" for k in KEYS)
 
 
-def _committed(spark: SparkSession, lake: Lake, entity: str):
-    runs = read_runs(spark, lake.runs).filter(F.col("entity") == entity)
-    row = runs.agg(F.max(F.struct("order_at", "request_id")).alias("k")).first()
-    return None if row is None or row["k"] is None else row["k"]
+def _hour_writers(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+    """Which run last wrote each stored hour, as logged by earlier loads."""
+    path = lake.writers(table)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], HOUR_WRITERS)
+    return spark.read.schema(HOUR_WRITERS).parquet(path)
+
+
+def last_writers(rows: DataFrame, stored: DataFrame, keys=KEYS) -> DataFrame:
+    """Per touched hour the last run (greatest requested_at, request_id) of ``rows``, without
+    the hours that a later run has written already: an answer that lands late never replaces
+    newer rows."""
+    order = F.max(F.struct("requested_at", "request_id"))
+    new = rows.groupBy(*keys).agg(order.alias("w"))
+    old = stored.groupBy(*keys).agg(order.alias("held"))
+    return (new.join(old, list(keys), "left").filter(F.col("held").isNull() | (F.col("w") >= F.col("held")))
+            .select("w.requested_at", "w.request_id", *keys))
 
 
 def incremental_load(spark: SparkSession, responses: DataFrame, lake: Lake,
                      entity: str = "events", table: str = "events", max_runs: int | None = None,
-                     after_write: Callable[[], None] | None = None) -> dict:
+                     after_write: Callable[[], None] | None = None,
+                     before_commit: Callable[[], None] | None = None) -> dict:
     """Apply every pending run of ``entity`` (or the first ``max_runs``) to the events table.
 
-    Returns counts of runs and loaded rows. Empty and failed runs are logged and change
+    Returns counts of runs, loaded rows and run outcomes. Empty and failed runs are logged and change
     neither the table nor the mark; features without a time go to the rejects table.
     """
     pending = responses.filter(F.col("entity") == entity)
-    done = _committed(spark, lake, entity)
-    if done is not None:
-        at, rid = F.lit(done["order_at"]), F.lit(done["request_id"]).cast("bigint")
-        pending = pending.filter((F.col("requested_at") > at) |
-                                 ((F.col("requested_at") == at) & (F.col("request_id") > rid)))
+    done = read_runs(spark, lake.runs).filter((F.col("entity") == entity) & F.col("request_id").isNotNull())
+    pending = pending.join(done.select("request_id"), "request_id", "left_anti")
     if max_runs is not None:
-        # Numbering runs orders only (request_id, requested_at) pairs, one per answer.
-        seq = Window.orderBy("requested_at", "request_id")
-        first = (pending.select("request_id", "requested_at")
-                 .withColumn("n", F.row_number().over(seq)).filter(F.col("n") <= max_runs))
+        first = pending.select("request_id", "requested_at").orderBy("requested_at", "request_id").limit(max_runs)
         pending = pending.join(first.select("request_id"), "request_id", "left_semi")
 
     stage = lake.staging("events-batch")
@@ -111,11 +113,16 @@ def incremental_load(spark: SparkSession, responses: DataFrame, lake: Lake,
     staged = spark.read.parquet(f"{stage}/rows")
     staged_status = answers.select("request_id", "entity", "requested_at", "outcome", "reason")
     if staged_status.isEmpty():
-        return {"runs": 0, "rows": 0}
-
-    rejects.write.mode("append").parquet(lake.rejects(table))
-    final = last_writer_rows(staged).select(*EVENT_COLUMNS)
+        return {"runs": 0, "rows": 0, "outcomes": {}}
+
+    # One folder per run: a repeated run replaces its own rejects.
+    (rejects.withColumn("run", F.col("request_id")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(lake.rejects(table)))
+    last_writers(staged, _hour_writers(spark, lake, table)).write.parquet(f"{stage}/writers")
+    writers = spark.read.schema(HOUR_WRITERS).parquet(f"{stage}/writers")
+    final = staged.join(writers, [*KEYS, "request_id"], "left_semi").select(*EVENT_COLUMNS)
     replace_partitions(spark, final, lake.table(table))
+    writers.coalesce(1).write.mode("append").parquet(lake.writers(table))
     if after_write is not None:
         after_write()
 
@@ -129,11 +136,15 @@ def incremental_load(spark: SparkSession, responses: DataFrame, lake: Lake,
                         "request_id"))
     top = staged.agg(F.max("time").alias("m"), F.max("request_id").alias("r"),
                      F.count(F.lit(1)).alias("n")).first()
-    append_runs(spark, lake.runs, run_rows)
+    # The mark only rises, so saving it first is safe to repeat; the run rows commit the load.
     held = mark_value(spark, lake.marks, entity)
     if top["m"] is not None and (held is None or top["m"] > held):
         offer_mark(spark, lake.marks, entity, top["m"], top["r"])
-    return {"runs": staged_status.count(), "rows": top["n"]}
+    if before_commit is not None:
+        before_commit()
+    append_runs(spark, lake.runs, run_rows)
+    outcomes = {r["outcome"]: r["count"] for r in staged_status.groupBy("outcome").count().collect()}
+    return {"runs": sum(outcomes.values()), "rows": top["n"], "outcomes": outcomes}
 
 
 def read_events(spark: SparkSession, lake: Lake, table: str = "events") -> DataFrame:

@@ -24,6 +24,10 @@ class Lake:
     def rejects(self, name: str) -> str:
         return f"{self.root}/_rejects/{name}"
 
+    def writers(self, name: str) -> str:
+        """Log of which run last wrote each hour of a table."""
+        return f"{self.root}/_state/writers-{name}"
+
     def staging(self, name: str) -> str:
         """A new staging folder; written once, then read by the steps of one load."""
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"

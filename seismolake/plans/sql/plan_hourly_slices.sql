@@ -2,9 +2,9 @@
 WITH cur AS (SELECT entity, max(last_value) FILTER (WHERE last_value > 0) AS last_value
              FROM ingest_marks GROUP BY entity),
 w AS (SELECT entity,
-             CASE WHEN last_value IS NULL THEN 1774873800000
+             CASE WHEN last_value IS NULL THEN 1774960200000
                   ELSE last_value - last_value % 3600000 END AS lo,
-             1774960200000 AS hi
+             1775046600000 AS hi
       FROM cur),
 b AS (SELECT entity,
              list_concat([lo],

@@ -116,6 +116,27 @@ def slice_text(slices: DataFrame) -> DataFrame:
                          utc_text("hi").alias("slice_end"), "last_slice")
 
 
+# Smallest magnitude asked for, by feed; the others use the default.
+MIN_MAGNITUDE, MIN_MAGNITUDES = 2.5, {"events_significant": 4.5}
+ROW_LIMIT = 20_000
+
+
+def plan_requests(slices: DataFrame) -> DataFrame:
+    """One feed request per slice, and one request for each lookup list."""
+    least = F.lit(MIN_MAGNITUDE)
+    for entity, magnitude in MIN_MAGNITUDES.items():
+        least = F.when(F.col("entity") == entity, F.lit(magnitude)).otherwise(least)
+    feed = slices.select(
+        "entity", "seq", F.lit("query").alias("endpoint"), F.lit("geojson").alias("format"),
+        F.col("slice_start").alias("starttime"), F.col("slice_end").alias("endtime"),
+        least.alias("minmagnitude"), F.lit("time").alias("orderby"), F.lit(ROW_LIMIT).alias("limit"))
+    lists = slices.sparkSession.createDataFrame(
+        [(e, 0, e, None, None, None, None, None, None) for e in ("catalogs", "contributors")],
+        "entity string, seq int, endpoint string, format string, starttime string, endtime string, "
+        "minmagnitude double, orderby string, limit int")
+    return feed.unionByName(lists)
+
+
 def mark_regressions(marks: DataFrame) -> DataFrame:
     """Offers that were null, zero or below the mark already held, which must not lower it."""
     m = _dedup(marks)

@@ -10,6 +10,7 @@ are single Spark jobs whose commit replaces files, and partition replacement is
 from __future__ import annotations
 
 import json
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ..functions.timekeys import KEYS
-from ..operators.joins import broadcast_if_small
 from .fs import path_exists
 
 META = "_table"
@@ -29,20 +29,31 @@ class TableInfo:
     path: str
     schema: StructType
     partition_cols: tuple[str, ...]
+    rows: str  # folder of the current rows
+    version: int
 
 
-def _write_meta(spark: SparkSession, path: str, schema: StructType, partition_cols) -> None:
-    record = json.dumps({"schema": schema.jsonValue(), "partition_cols": list(partition_cols)})
+def _write_meta(spark: SparkSession, path: str, schema: StructType, partition_cols,
+                rows: str | None = None) -> None:
+    """Add a record that supersedes the earlier ones; a failed write leaves those in force."""
+    before = describe_table(spark, path)
+    record = json.dumps({"version": before.version + 1 if before else 0,
+                         "schema": schema.jsonValue(), "partition_cols": list(partition_cols),
+                         "rows": rows or (before.rows if before else path)})
     (spark.createDataFrame([(record,)], "value string").coalesce(1)
-     .write.mode("overwrite").text(f"{path}/{META}"))
+     .write.mode("append").text(f"{path}/{META}"))
 
 
 def describe_table(spark: SparkSession, path: str) -> TableInfo | None:
     """The declared schema and partitioning of the table at ``path``; None when there is none."""
     if not path_exists(spark, f"{path}/{META}"):
         return None
-    record = json.loads(spark.read.text(f"{path}/{META}").first()["value"])
-    return TableInfo(path, StructType.fromJson(record["schema"]), tuple(record["partition_cols"]))
+    records = [json.loads(r["value"]) for r in spark.read.text(f"{path}/{META}").collect()]
+    if not records:
+        return None
+    record = max(records, key=lambda r: r["version"])
+    return TableInfo(path, StructType.fromJson(record["schema"]), tuple(record["partition_cols"]),
+                     record["rows"], record["version"])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -71,7 +82,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         if schema is None:
             return spark.createDataFrame([], StructType([]))
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(info.schema).parquet(path)
+    df = spark.read.schema(info.schema).parquet(info.rows)
     return df.select(*(schema.fieldNames() if schema else info.schema.fieldNames()))
 
 
@@ -123,11 +134,16 @@ def _write(df: DataFrame, path: str, mode: str, partition_cols, dynamic: bool) -
 
 
 def overwrite_table(spark: SparkSession, batch: DataFrame, path: str, partition_cols=()) -> None:
-    """Replace all rows and the schema in one write."""
+    """Replace all rows and the schema at once.
+
+    The rows go to a new folder below the table; one record then names it with the new schema.
+    Until that record is written, readers see the old table, whatever fails.
+    """
     schema = _ordered(batch.schema, partition_cols)
-    _write(_balanced(batch.select(*schema.fieldNames()), partition_cols), path, "overwrite",
+    rows = f"{path}/_rows-{uuid.uuid4().hex[:12]}"
+    _write(_balanced(batch.select(*schema.fieldNames()), partition_cols), rows, "errorifexists",
            partition_cols, dynamic=False)
-    _write_meta(spark, path, schema, partition_cols)
+    _write_meta(spark, path, schema, partition_cols, rows)
 
 
 def append_table(spark: SparkSession, batch: DataFrame, path: str, partition_cols=KEYS) -> None:
@@ -143,7 +159,7 @@ def append_table(spark: SparkSession, batch: DataFrame, path: str, partition_col
     schema = merged_schema(info.schema, batch.schema, info.partition_cols)
     if schema != info.schema:
         _write_meta(spark, path, schema, info.partition_cols)
-    _write(_balanced(conform(batch, schema), info.partition_cols), path, "append",
+    _write(_balanced(conform(batch, schema), info.partition_cols), info.rows, "append",
            info.partition_cols, dynamic=False)
 
 
@@ -161,13 +177,32 @@ def replace_partitions(spark: SparkSession, batch: DataFrame, path: str,
     schema = merged_schema(info.schema, batch.schema, info.partition_cols)
     if schema != info.schema:
         _write_meta(spark, path, schema, info.partition_cols)
-    _write(_balanced(conform(batch, schema), info.partition_cols), path, "overwrite",
+    _write(_balanced(conform(batch, schema), info.partition_cols), info.rows, "overwrite",
            info.partition_cols, dynamic=True)
 
 
+def summarise_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Per stored table (name: path) its rows, partition columns and partitions that hold rows.
+    A table that was never written has no row."""
+    out = spark.createDataFrame(
+        [], "table_name string, rows bigint, partition_columns array<string>, partitions bigint")
+    for name, path in tables.items():
+        info = describe_table(spark, path)
+        if info is None:
+            continue
+        columns = list(info.partition_cols)
+        held = read_table(spark, path).groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+        partitions = F.count(F.lit(1)) if columns else F.lit(None)
+        out = out.unionByName(held.agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.lit(columns).cast("array<string>").alias("partition_columns"),
+            partitions.cast("bigint").alias("partitions")))
+    return out
+
+
 def match_partitions(stored: DataFrame, batch: DataFrame, keys=KEYS) -> DataFrame:
     """Every stored row with ``replaced``: whether a batch load would replace its partition."""
-    touched = broadcast_if_small(batch.select(*keys).distinct().withColumn("replaced", F.lit(True)))
+    touched = batch.select(*keys).distinct().withColumn("replaced", F.lit(True))
     return stored.join(touched, list(keys), "left").withColumn(
         "replaced", F.coalesce("replaced", F.lit(False)))
 
@@ -191,15 +226,15 @@ def delete_insert(spark: SparkSession, path: str, predicate: Column, batch: Data
     doomed = F.coalesce(predicate, F.lit(False))
     hit = stored.filter(doomed).select(*parts).distinct()
     affected = hit.unionByName(batch.select(*parts)).distinct()
-    keep = stored.join(broadcast_if_small(affected), parts, "left_semi").filter(~doomed)
+    keep = stored.join(affected, parts, "left_semi").filter(~doomed)
     rebuilt = conform(keep, schema).unionByName(conform(batch, schema))
     _write(rebuilt, staging, "overwrite", (), dynamic=False)
     staged = spark.read.schema(schema).parquet(staging)
     emptied = hit.join(staged.select(*parts).distinct(), parts, "left_anti").collect()
     if schema != info.schema:
         _write_meta(spark, path, schema, parts)
-    _write(_balanced(staged, parts), path, "overwrite", parts, dynamic=True)
-    empty_partitions(spark, path, emptied, schema, parts)
+    _write(_balanced(staged, parts), info.rows, "overwrite", parts, dynamic=True)
+    empty_partitions(spark, info.rows, emptied, schema, parts)
 
 
 def empty_partitions(spark: SparkSession, path: str, partitions, schema: StructType,

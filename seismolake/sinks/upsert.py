@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..operators.joins import broadcast_if_small
 from .tables import conform, create_table, describe_table, empty_partitions, read_table, \
     replace_partitions
 
@@ -31,7 +30,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, or
     incoming = best_per_key(conform(batch, schema), key, order)
     stored = read_table(spark, path)
     moved = stored.join(incoming.select(key), key, "left_semi").select(*partition_cols)
-    affected = broadcast_if_small(moved.unionByName(incoming.select(*partition_cols)).distinct())
+    affected = moved.unionByName(incoming.select(*partition_cols)).distinct()
     candidates = stored.join(affected, partition_cols, "left_semi")
     merged = best_per_key(candidates.unionByName(incoming), key, order)
     merged.select(*schema.fieldNames()).write.parquet(staging)
@@ -39,4 +38,4 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, or
     emptied = (moved.distinct().join(staged.select(*partition_cols).distinct(), partition_cols,
                                      "left_anti").collect())
     replace_partitions(spark, staged, path, partition_cols)
-    empty_partitions(spark, path, emptied, schema, partition_cols)
+    empty_partitions(spark, describe_table(spark, path).rows, emptied, schema, partition_cols)

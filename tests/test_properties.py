@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from seismolake.plans.incremental import last_writer_rows
+from seismolake.functions.timekeys import KEYS
+from seismolake.plans.incremental import HOUR_WRITERS, last_writers
 from seismolake.plans.state import advance_state
 
 HOURS = ["00", "01", "02", "03"]
@@ -35,7 +36,8 @@ def test_collapsed_runs_equal_sequential_replacement(spark, runs):
     df = spark.createDataFrame(data, "request_id long, requested_at timestamp, id string, "
                                      "partition_year string, partition_month string, "
                                      "partition_day string, partition_hour string")
-    got = sorted((r.id, r.partition_hour) for r in last_writer_rows(df).collect())
+    got = sorted((r.id, r.partition_hour) for r in df.join(last_writers(df, spark.createDataFrame([], HOUR_WRITERS)),
+                          [*KEYS, "request_id"], "left_semi").collect())
     assert got == _apply_one_by_one(runs)
 
 
