@@ -97,7 +97,8 @@ def fit(label: np.ndarray, weight: np.ndarray, doc: np.ndarray, gram: np.ndarray
     common = np.bincount(gram, minlength=1 << BUCKET_BITS) >= least
     kept = common[gram]
     doc, gram, share = doc[kept], gram[kept], share[kept] * np.float32(SHARPNESS)
-    known, gram = np.unique(gram, return_inverse=True)
+    known = np.flatnonzero(common)
+    gram = (np.cumsum(common, dtype=np.int32) - 1)[gram]
     rng = np.random.default_rng(0)
     prior = weight[label == 1].sum()
     parts = [np.zeros((len(known), DIMENSIONS)), rng.normal(0, 1, DIMENSIONS), np.log([prior / (1 - prior)])]
@@ -117,7 +118,7 @@ def fit(label: np.ndarray, weight: np.ndarray, doc: np.ndarray, gram: np.ndarray
     return ToxicityModel(weights, float(parts[2][0]))
 
 
-def train(labelled: DataFrame, per_class: int = 2000) -> ToxicityModel:
+def train(labelled: DataFrame, per_class: int = 1200) -> ToxicityModel:
     """Fit on rows (doc_id, text, label 0 or 1; other labels are ignored).
 
     At most ``per_class`` rows of each label, chosen by a hash of doc_id, are used; each
@@ -132,12 +133,17 @@ def train(labelled: DataFrame, per_class: int = 2000) -> ToxicityModel:
         labelled.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).select("label", "text")
         for label in (0, 1)
     ]
-    bags = chosen[0].unionAll(chosen[1]).mapInArrow(_bags, "label int, buckets array<int>, shares array<float>").toArrow()
+    bags = chosen[0].unionAll(chosen[1]).mapInArrow(_bags, "label int, buckets array<int>, shares array<float>")
+    return fit(*_entries(bags.toArrow(), shares))
+
+
+def _entries(bags: pa.Table, shares: dict[int, int]) -> tuple[np.ndarray, ...]:
+    """The arguments of fit(): labels, weights, and the entries of all bags."""
     label = bags.column("label").to_numpy()
     buckets, share = (bags.column(c).combine_chunks() for c in ("buckets", "shares"))
     doc = np.repeat(np.arange(len(label), dtype=np.int32), buckets.value_lengths().to_numpy(False))
     weight = np.where(label == 1, shares[1] / (label == 1).sum(), shares[0] / (label == 0).sum()) / sum(shares.values())
-    return fit(label, weight, doc, buckets.flatten().to_numpy(False), share.flatten().to_numpy(False))
+    return label, weight, doc, buckets.flatten().to_numpy(False), share.flatten().to_numpy(False)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
