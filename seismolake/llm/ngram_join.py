@@ -1,8 +1,8 @@
 """Jaccard similarity join of word-shingle sets by partition signatures.
 
 Two sets that are similar enough differ in at most k shingles, where k follows from their
-sizes. Sets are put into bands of like size; a band splits the domain of shingles into k + 3
-partitions, so two similar sets agree in whole partitions, and the hash of a partition's
+sizes. Sets are put into bands of like size; a band splits the domain of shingles into a few
+more than k partitions, so two similar sets agree in whole partitions, and the hash of a partition's
 content is a signature they share. The smallest sets can differ by one shingle only; their
 signatures are all subsets that leave one out.
 
@@ -85,10 +85,10 @@ class ShingleSets:
         band = np.searchsorted(starts, self.sizes, "right")
         # The largest sets of a band may be similar to the smallest of the next.
         above = 100 * self.sizes >= threshold.percent * starts[np.minimum(band, len(starts) - 1)]
-        cells = threshold.differ(2 * (starts * threshold.growth).astype(np.int64)) + 3
+        differ = threshold.differ(2 * (starts * threshold.growth).astype(np.int64))
         found = [self._leave_one_out(chosen & (band == 0) & (threshold.differ(2 * self.sizes + 1) > 0))]
-        found += [self._partitions(np.flatnonzero(chosen & (band > 0)), band, cells)]
-        found += [self._partitions(np.flatnonzero(chosen & above), band + 1, cells)]
+        found += [self._partitions(np.flatnonzero(chosen & (band > 0)), band, differ)]
+        found += [self._partitions(np.flatnonzero(chosen & above), band + 1, differ)]
         return np.concatenate([s for s, _ in found]), np.concatenate([t for _, t in found])
 
     def _elements(self, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,9 +103,10 @@ class ShingleSets:
         whole = np.flatnonzero(of)
         return np.r_[mix(total[text] - values), mix(total[whole])], np.r_[text, whole]
 
-    def _partitions(self, of: np.ndarray, band: np.ndarray, partitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _partitions(self, of: np.ndarray, band: np.ndarray, differ: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cells = np.zeros(len(self.sizes), np.int64)
-        cells[of] = partitions[band[of] - 1]
+        spare = 3 + differ // 10
+        cells[of] = (differ + spare)[band[of] - 1]
         begin = np.cumsum(cells) - cells
         shingles, text = self._elements(cells > 0)
         spread = mix(shingles + np.uint64(3))
@@ -114,8 +115,8 @@ class ShingleSets:
         np.add.at(total, cell, mix(spread))
         filled = np.bincount(cell, minlength=len(total)) > 0
         owner = np.repeat(np.arange(len(cells)), cells)
-        # At least three partitions agree, so empty ones matter only where three are empty.
-        many_empty = np.bincount(owner, ~filled, len(cells)) >= 3
+        # All but ``differ`` partitions agree, so empty ones matter only where as many are empty.
+        many_empty = np.bincount(owner, ~filled, len(cells)) >= spare[np.maximum(band, 1) - 1]
         name = (band[owner].astype(np.uint64) << np.uint64(32)) + (np.arange(len(owner)) - begin[owner]).astype(np.uint64)
         keep = filled | many_empty[owner]
         return mix(total + mix(name + np.uint64(4)))[keep], owner[keep]
