@@ -28,6 +28,9 @@ from .textarrays import gather, lower_ascii, mix, text_chunks, utf8, word_hashes
 #: Shingles of the sets that one task compares with one another.
 BLOCK_SHINGLES = 1_000_000
 
+#: Parts of the shingle domain that a set's outline counts its shingles in.
+OUTLINE = 256
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -156,14 +159,23 @@ def _sets(docs: DataFrame, width: int, sieve: Sieve) -> DataFrame:
     return docs.select("text").mapInArrow(scan, "set_id long, shingles array<long>")
 
 
+def _outlines(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, how many of its shingles lie in each part of the domain, 127 at most."""
+    part = (shingles.view(np.uint64) >> np.uint64(32)).astype(np.int64) % OUTLINE
+    counts = np.bincount(np.repeat(np.arange(len(sizes)) * OUTLINE, sizes) + part, minlength=len(sizes) * OUTLINE)
+    return np.minimum(counts, 127).astype(np.int8).reshape(-1, OUTLINE)
+
+
 def _link_cluster(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, threshold: Threshold) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all similar sets given; with two sides, pairs from one
     side to the other only. Sets that are connected already are not compared again."""
     sizes = np.array([len(x) for x in sets])
     order = np.argsort(sizes, kind="stable")
     ids, side, sizes = ids[order], side[order], sizes[order]
-    flat, names = pd.factorize(np.concatenate([sets[i] for i in order]))
+    shingles = np.concatenate([sets[i] for i in order])
+    flat, names = pd.factorize(shingles)
     starts = np.cumsum(sizes) - sizes
+    outlines = _outlines(shingles, sizes)
     root, across = np.arange(len(ids)), side.min() != side.max()
     marked = np.zeros(len(names), bool)
     links = []
@@ -172,6 +184,9 @@ def _link_cluster(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, thr
         stop = np.searchsorted(sizes, sizes[x] * 100 // threshold.percent, "right")
         others = np.arange(x + 1, stop)
         others = others[(root[others] != root[x]) & (~across | (side[others] != side[x]))]
+        # Outlines differ by no more than their sets do, and are quicker to compare.
+        apart = np.abs(outlines[others] - outlines[x]).sum(axis=1, dtype=np.int32)
+        others = others[apart <= threshold.differ(sizes[x] + sizes[others])]
         if not len(others):
             continue
         own = flat[starts[x] : starts[x] + sizes[x]]
