@@ -1,13 +1,18 @@
-"""Language-model scores by context-tree weighting over bytes.
+"""Language-model scores by context-tree weighting over bytes and words.
 
 Each byte is eight binary choices. A choice is predicted from the bytes before it by
 Krichevsky-Trofimov estimates for every context depth: none, one to three bytes, and these
 with the length of the word so far. The estimates are mixed with the weights of the context
 tree: a node's weight is the share of its own estimate in the weighted probability of
 everything seen below it. Context bytes count by their low five bits (which tell letters
-apart) and lengths by four classes, so there are at most 2**17 contexts whatever the corpus.
+apart) and lengths by four classes, so there are at most 2**17 such contexts.
 
-The words of a text are joined by single blanks and closed by an end mark before scoring.
+The deepest contexts are whole words, and grow with the corpus. A word's chance without
+context mixes its own frequency with the chance of its bytes; after a word, the words seen
+there and that chance count one half each. Pairs of words are counted where they meet: both
+words of a pair name the task that has all of its places.
+
+Each word of a text is closed by a blank and the text by an end mark before scoring.
 """
 
 from __future__ import annotations
@@ -17,12 +22,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from .textarrays import SPACE, lower_ascii, text_chunks, utf8, word_hashes, words
+from .components import stored
+from .textarrays import SPACE, lower_ascii, mix, text_chunks, utf8, word_hashes, words
 
 #: Bytes of context, symbols that each is reduced to, and classes of the word's length.
 DEPTH, SYMBOLS, LENGTHS = 3, 32, 4
@@ -34,25 +41,32 @@ END = 10
 #: The most frequent words travel to every task; all others meet their counts in a join.
 COMMON_WORDS = 1 << 17
 
+#: Pairs of the very most frequent words are counted first and travel to every task, so no
+#: other pair has more than one in HOT_WORDS of all places.
+HOT_WORDS = 1 << 10
+
+#: Bytes of text whose pairs of words one task counts.
+BUCKET_BYTES = 16_000_000
+
 #: Key of the end token among word hashes.
 _END_KEY = 0
 
 _COUNTS = "kind string, key long, n long"
 
 
-def _stream(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as scored bytes, and where each begins (one more entry). Three end marks
-    stand before each text; the first of them closes the text before."""
-    keep = ~SPACE[data]
-    last = np.zeros(len(ends), bool)
-    last[first[1:][first[1:] > first[:-1]] - 1] = True
-    between = ends[~last]
-    keep[between] = True
-    marked = data.copy()
-    marked[between] = 32
-    bounds = np.r_[0, np.cumsum(keep)][offsets]
-    stream = np.insert(marked[keep], np.repeat(bounds, DEPTH), END)
-    return stream, bounds + DEPTH * np.arange(1, len(bounds) + 1)
+def _stream(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as scored bytes, where each text begins (one more entry), and where each of its
+    words and its end mark do. Three end marks stand before each text; the first of them
+    closes the text before."""
+    closed = np.r_[0, np.cumsum(ends - starts + 1)]
+    bounds = closed[first] + DEPTH * np.arange(1, len(first) + 1)
+    text = np.repeat(np.arange(1, len(first)), np.diff(first))
+    begins = closed[:-1] + DEPTH * text
+    stream = np.zeros(bounds[-1], np.uint8)
+    stream[np.subtract.outer(bounds, np.arange(1, DEPTH + 1)).ravel()] = END
+    stream[begins + ends - starts] = 32
+    stream[stream == 0] = data[~SPACE[data]]
+    return stream, bounds, np.insert(begins, first[1:], bounds[1:] - DEPTH)
 
 
 #: Class of the letters of a word before a place; up to three they are in the context itself.
@@ -87,7 +101,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
             codes, keys = pd.factorize(word_hashes(data, starts, ends).view(np.int64))
             held.append(pd.Series(np.bincount(codes, minlength=len(keys)), keys))
             texts += len(chunk)
-            stream, bounds = _stream(data, offsets, starts, ends, first)
+            stream, bounds, _ = _stream(data, starts, ends, first)
             places = np.ones(len(stream), bool)
             places[np.add.outer(bounds, -np.arange(1, DEPTH)).ravel()] = False
             context, byte = _contexts(stream)
@@ -181,8 +195,130 @@ def weigh_contexts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, row
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores of all whole texts under a model learnt from the ``training`` texts.
+class CommonWords:
+    """The most frequent words: sorted keys, and the rank and count of each."""
+
+    def __init__(self, vocabulary: DataFrame, tokens: int):
+        found = vocabulary.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas()
+        self.by_rank = found["n"].to_numpy(np.float64)
+        self.ranks = np.argsort(found["key"].to_numpy())
+        self.keys = found["key"].to_numpy()[self.ranks]
+        total = self.by_rank.sum()
+        # Words seen once tell how often a word comes that is not known.
+        self.novel = (tokens - total + (self.by_rank == 1).sum() + 1) / (tokens + 2) if tokens else 1.0
+        self.share = (1 - self.novel) / max(total, 1)
+
+    def rank(self, hashes: np.ndarray) -> np.ndarray:
+        """Ranks from 0, or -1 for other words."""
+        if not len(self.keys):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, self.ranks[at], -1)
+
+
+def _tokens(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hashes of the words of all texts, each text closed by the end token; one stands before all."""
+    return np.r_[_END_KEY, np.insert(word_hashes(data, starts, ends).view(np.int64), first[1:], _END_KEY)]
+
+
+def _hot_pairs(training: DataFrame, shared: Broadcast) -> np.ndarray:
+    """How often each of the HOT_WORDS most frequent words follows each other one."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(HOT_WORDS**2, np.int64)
+        for chunk in text_chunks(batches):
+            data, offsets = utf8(chunk.column("text"))
+            data = lower_ascii(data)
+            rank = shared.value.rank(_tokens(data, *words(data, offsets)))
+            hot = (rank >= 0) & (rank < HOT_WORDS)
+            both = hot[:-1] & hot[1:]
+            pairs += np.bincount(rank[:-1][both] * HOT_WORDS + rank[1:][both], minlength=len(pairs))
+        seen = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
+
+    found = training.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros(HOT_WORDS**2)
+    pairs[found["pair"]] = found["n"]
+    return pairs
+
+
+def _log10_sum(counted: np.ndarray, log_chance: np.ndarray) -> np.ndarray:
+    """log10(counted + 10**log_chance), also where the chance is too small for a number."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(counted), log_chance * np.log(10)) / np.log(10)
+
+
+def _after_word(pair: np.ndarray, word: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Log10 chance of a word after another: from how often the pair and the first word were
+    seen, and the second word's log10 chance without context."""
+    return _log10_sum(pair, np.log10(word + 0.5) + alone) - np.log10(2 * word + 0.5)
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a column of packed arrays, and the row of each."""
+    packed = column.to_pylist()
+    return np.frombuffer(b"".join(packed), kind), np.repeat(np.arange(len(packed)), [len(p) // np.dtype(kind).itemsize for p in packed])
+
+
+#: Places of word pairs, or results for a chunk of texts: ``owner`` has twice the text's number
+#: in the chunk, plus one for training texts, and ``info`` the columns of the chunk's texts.
+_PLACES = "chunk long, bucket long, common boolean, keys binary, owner binary, chance binary, info binary"
+_SUMS = "chunk long, owner binary, chance binary, info binary"
+_TEXTS = "row long, doc_id long, n_tokens long, common long, weight double, score double, n_bytes long, rare array<long>"
+
+#: Bits of a pair's key that tell the second word, after a common and after another word.
+_SECOND = {True: 47, False: 24}
+
+
+def _score_pairs(shared: Broadcast):
+    """For all places of a bucket's pairs: the sums of their log chances per text."""
+
+    def score(places: pa.Table) -> pa.Table:
+        info = places.filter(pc.is_valid(places["info"])).select(["chunk", "owner", "chance", "info"])
+        out = [info]
+        for common, bits in _SECOND.items():
+            rows = places.filter(pc.equal(places["common"], common))
+            if not len(rows):
+                continue
+            keys, row = _joined(rows["keys"], np.uint64)
+            owner, alone = _joined(rows["owner"], np.int32)[0], _joined(rows["chance"], np.float32)[0]
+            learnt = (owner & 1).astype(np.float64)
+            pair = pd.factorize(keys)[0]
+            seen = np.bincount(pair, learnt)[pair]
+            if common:
+                word = shared.value.by_rank[(keys >> np.uint64(bits)).astype(np.int64)]
+            else:
+                one = pd.factorize(keys >> np.uint64(bits))[0]
+                word = np.bincount(one, learnt)[one]
+            # Places of a row are in the order of its texts.
+            begins = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(owner) != 0)])
+            sums = np.add.reduceat(_after_word(seen, word, alone), begins)
+            cuts = np.searchsorted(row[begins], np.arange(1, len(rows)))
+            columns = [[part.tobytes() for part in np.split(x, cuts)] for x in (owner[begins], sums.astype(np.float32))]
+            out.append(pa.table([rows["chunk"], *(pa.array(c, pa.binary()) for c in columns), pa.nulls(len(rows), pa.binary())], info.schema.names))
+        return pa.concat_tables(out)
+
+    return score
+
+
+def _add_up(sums: pa.Table) -> pa.Table:
+    """The texts of one chunk with their whole scores."""
+    texts = pa.ipc.open_stream(sums.filter(pc.is_valid(sums["info"]))["info"][0].as_buffer()).read_all()
+    parts = sums.filter(pc.is_null(sums["info"]))
+    owner, more = _joined(parts["owner"], np.int32)[0] >> 1, _joined(parts["chance"], np.float32)[0]
+    score = texts["score"].to_numpy() + np.bincount(owner, more, len(texts))
+    return texts.set_column(texts.schema.get_field_index("score"), "score", pa.array(score))
+
+
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+    """Scores of all whole texts under a model learnt from those rows where ``learn`` is true.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (log10 probability with add-one token frequencies), score
@@ -191,6 +327,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     and null ids each keep their row; other columns are ignored.
     """
     spark = docs.sparkSession
+    docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    training = docs.where("learn")
     path = fresh_dir(spark, "corpus-counts")
     corpus_counts(training).write.partitionBy("kind").parquet(path)
     counts = spark.read.schema(_COUNTS).parquet(path)
@@ -201,48 +339,63 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     by_context = np.zeros(CONTEXTS * 256, np.float32)
     by_context[seen["key"]] = seen["n"]
     model = spark.sparkContext.broadcast(weigh_contexts(by_context.reshape(-1, 256)))
-    del by_context
-    common = vocabulary.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
-    frequent = spark.sparkContext.broadcast((common["key"].to_numpy(), common["n"].to_numpy()))
+    del by_context, seen
+    frequent = spark.sparkContext.broadcast(CommonWords(vocabulary, tokens))
+    hot_pairs = spark.sparkContext.broadcast(_hot_pairs(training, frequent))
+    buckets = 64 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, times = frequent.value
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frequent.value
         chances, context_row = model.value
         row = TaskContext.get().partitionId() << 40
         for chunk in text_chunks(batches):
             data, offsets = utf8(chunk.column("text"))
             data = lower_ascii(data)
             starts, ends, first = words(data, offsets)
-            stream, bounds = _stream(data, offsets, starts, ends, first)
+            stream, bounds, begins = _stream(data, starts, ends, first)
             context, byte = _contexts(stream)
             logs = np.r_[0.0, np.cumsum(chances[context_row[context], byte], dtype=np.float64)]
-            # A text's own places end with its end mark, the first of the three behind it.
-            total = logs[bounds[1:] - DEPTH + 1 - 3] - logs[bounds[:-1] - 3]
+            stops = begins + 1 + np.insert(ends - starts, first[1:], 0)
+            hashes = _tokens(data, starts, ends, first)
+            rank = known.rank(hashes)
+            times = np.where(rank >= 0, known.by_rank[rank] if len(known.by_rank) else 0.0, 0.0)
+            alone = _log10_sum(known.share * times[1:], np.log10(known.novel) + logs[stops - DEPTH] - logs[begins - DEPTH])
 
-            hashes = np.insert(word_hashes(data, starts, ends).view(np.int64), first[1:], _END_KEY)
             first = first + np.arange(len(first))
-            at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
-            hit = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            known = np.r_[0, np.cumsum(hit)]
-            weight = np.zeros(len(hashes))
-            weight[hit] = np.log10(times[at[hit]] + 1.0)
-            weight = np.r_[0.0, np.cumsum(weight)]
+            text = np.repeat(np.arange(len(chunk)), np.diff(first))
+            before, after = rank[:-1], rank[1:]
+            hot = (before >= 0) & (before < HOT_WORDS) & (after >= 0) & (after < HOT_WORDS)
+            pair = hot_pairs.value[before[hot] * HOT_WORDS + after[hot]]
+            score = np.bincount(text[hot], _after_word(pair, times[:-1][hot], alone[hot]), len(chunk))
+            hit = after >= 0
             rest = np.r_[0, np.cumsum(~hit)][first]
-            rare = pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(hashes[~hit]))
-            yield pa.RecordBatch.from_arrays(
+            info = pa.RecordBatch.from_arrays(
                 [
-                    pa.array(row + np.arange(len(chunk))), chunk.column("doc_id"), pa.array(np.diff(first)), pa.array(np.diff(known[first])),
-                    pa.array(np.diff(weight[first])), pa.array(total), pa.array(bounds[1:] - bounds[:-1] - DEPTH + 1), rare,
+                    pa.array(row + np.arange(len(chunk))), chunk.column("doc_id").cast(pa.int64()), pa.array(np.diff(first)),
+                    pa.array(np.bincount(text[hit], minlength=len(chunk))), pa.array(np.bincount(text, np.log10(times[1:] + 1), len(chunk))),
+                    pa.array(score), pa.array(bounds[1:] - bounds[:-1] - DEPTH + 1),
+                    pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(hashes[1:][~hit])),
                 ],
                 ["row", "doc_id", "n_tokens", "common", "weight", "score", "n_bytes", "rare"],
             )
+            rows: list[tuple] = [(row, row % buckets, None, None, None, None, _packed(info))]
+            owner = (2 * text + chunk.column("learn").to_numpy(False)[text]).astype(np.int32)
+            spread = mix(hashes.view(np.uint64))
+            for common, bits in _SECOND.items():
+                at = np.flatnonzero(~hot & ((before >= 0) == common))
+                one = before[at].astype(np.uint64) if common else spread[at] >> np.uint64(bits)
+                keys = (one << np.uint64(bits)) + (spread[at + 1] >> np.uint64(64 - bits))
+                bucket = (mix(keys if common else one) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                present, cuts = np.unique(bucket[order], return_index=True)
+                columns = [np.split(x[order], cuts[1:]) for x in (keys, owner[at], alone[at].astype(np.float32))]
+                rows += [(row, int(b), common, *(x.tobytes() for x in parts), None) for b, *parts in zip(present, *columns)]
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), *[pa.binary()] * 4]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], [c.split()[0] for c in _PLACES.split(", ")])
             row += len(chunk)
 
-    path = fresh_dir(spark, "text-scores")
-    docs.select("doc_id", "text").mapInArrow(
-        score, "row long, doc_id long, n_tokens long, common long, weight double, score double, n_bytes long, rare array<long>"
-    ).write.parquet(path)
-    texts = spark.read.parquet(path)
+    sums = docs.mapInArrow(places, _PLACES).groupBy("bucket").applyInArrow(_score_pairs(frequent), _SUMS)
+    texts = stored(sums.groupBy("chunk").applyInArrow(_add_up, _TEXTS), "text-scores")
     rare = (
         texts.select("row", F.explode("rare").alias("key"))
         .join(vocabulary, "key")

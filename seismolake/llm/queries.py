@@ -74,7 +74,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document; a seventh of them is held out of training."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    scores = context_tree.score_texts(docs, docs.where(_part(7) != 2))
+    scores = context_tree.score_texts(docs, _part(7) != 2)
     return scores.withColumn("held_out", _part(7) == 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )

@@ -41,12 +41,11 @@ def test_toxicity_without_both_labels(spark):
 
 def test_token_frequencies_and_scores(spark):
     docs = spark.createDataFrame(documents(), DOCS)
-    training = docs.where("doc_id % 3 > 0")
     counts: Counter = Counter()
     for i, text, _ in documents():
         if i % 3:
             counts.update([*WORD.findall(lower(text)), None])
-    rows = {r.doc_id: r for r in context_tree.score_texts(docs, training).collect()}
+    rows = {r.doc_id: r for r in context_tree.score_texts(docs, F.expr("doc_id % 3 > 0")).collect()}
     assert len(rows) == docs.count()
     for i, text, _ in documents():
         tokens = [*WORD.findall(lower(text)), None]
@@ -58,6 +57,32 @@ def test_token_frequencies_and_scores(spark):
     assert rows[7].bits_per_byte < 4  # letters a to h and blanks, far below eight bits
 
 
+def test_words_in_their_order_score_better(spark):
+    # Every made-up word is followed by one of two others, so order tells more than frequency.
+    rng = random.Random(3)
+    lexicon = sorted({w for w in words(rng, 400)})
+    after = {w: rng.sample(lexicon, 2) for w in lexicon}
+
+    def text(n):
+        found = [rng.choice(lexicon)]
+        while len(found) < n:
+            found.append(rng.choice(after[found[-1]]))
+        return found
+
+    rows = [(i, " ".join(text(80)), i > 40) for i in range(400)]
+    mixed = text(80)
+    rng.shuffle(mixed)
+    rows += [(400, " ".join(mixed), False), (401, "x" * 100_000, None), (None, None, False), (None, None, False)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, known boolean")
+    scores = context_tree.score_texts(table, F.col("known")).collect()
+    assert len(scores) == len(rows) and all(math.isfinite(r.score) and r.score < 0 for r in scores)
+    held_out = [r for r in scores if r.doc_id is not None and r.doc_id <= 40]
+    assert all(r.score > r.base_score for r in held_out)
+    assert max(r.score for r in scores if r.doc_id == 400) < min(r.score for r in held_out)
+    assert context_tree.score_texts(table.where("false"), F.lit(True)).isEmpty()
+    assert all(r.score < 0 for r in context_tree.score_texts(table, F.lit(False)).collect())
+
+
 def test_chances_add_up():
     rng = np.random.default_rng(2)
     counts = np.zeros((context_tree.CONTEXTS, 256), np.float32)
