@@ -1,11 +1,10 @@
 """Language-model scores by context-tree weighting over bytes and words.
 
 Each byte is eight binary choices. A choice is predicted from the bytes before it by
-Krichevsky-Trofimov estimates for every context depth: none, one to three bytes, and these
-with the length of the word so far. The estimates are mixed with the weights of the context
-tree: a node's weight is the share of its own estimate in the weighted probability of
-everything seen below it. Context bytes count by their low five bits (which tell letters
-apart) and lengths by four classes, so there are at most 2**17 such contexts.
+Krichevsky-Trofimov estimates for every context depth from none to three bytes. The
+estimates are mixed with the weights of the context tree: a node's weight is the share of its
+own estimate in the weighted probability of everything seen below it. Context bytes count by
+their low five bits, which tell letters apart, so there are at most 2**15 such contexts.
 
 The deepest contexts are whole words, and grow with the corpus. A word's chance without
 context mixes its own frequency with the chance of its bytes; after a word, the words seen
@@ -31,11 +30,9 @@ from ..session import fresh_dir
 from .components import stored
 from .textarrays import SPACE, lower_ascii, mix, text_chunks, utf8, word_hashes, words
 
-#: Bytes of context, symbols that each is reduced to, and classes of the word's length.
-DEPTH, SYMBOLS, LENGTHS = 3, 32, 4
-#: How many symbols each step of the tree tells apart, from the deepest to the nearest.
-BRANCHES = (LENGTHS, *[SYMBOLS] * DEPTH)
-CONTEXTS = LENGTHS * SYMBOLS**DEPTH
+#: Bytes of context, and symbols that each is reduced to.
+DEPTH, SYMBOLS = 3, 32
+CONTEXTS = SYMBOLS**DEPTH
 END = 10
 
 #: The most frequent words travel to every task; all others meet their counts in a join.
@@ -46,7 +43,11 @@ COMMON_WORDS = 1 << 17
 HOT_WORDS = 1 << 10
 
 #: Bytes of text whose pairs of words one task counts.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 32_000_000
+
+#: Log10 chances of words are shuffled in this unit, so that half-precision numbers hold those
+#: of the longest words a text can have, and others to a thousandth.
+CHANCE_UNIT = 1 << 14
 
 #: Key of the end token among word hashes.
 _END_KEY = 0
@@ -69,17 +70,10 @@ def _stream(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.nd
     return stream, bounds, np.insert(begins, first[1:], bounds[1:] - DEPTH)
 
 
-#: Class of the letters of a word before a place; up to three they are in the context itself.
-_LENGTH_CLASS = np.array([0, 0, 0, 0, 1, 2, 2, 3], np.int32)
-
-
 def _contexts(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Context and byte of each place from the fourth on."""
     low = (stream & (SYMBOLS - 1)).astype(np.int32)
-    place = np.arange(len(stream), dtype=np.int32)
-    begin = np.maximum.accumulate(np.where((stream == 32) | (stream == END), place + 1, 0))
-    length = _LENGTH_CLASS[np.minimum(place[3:] - begin[2:-1], 7)]
-    return ((length * SYMBOLS + low[:-3]) * SYMBOLS + low[1:-2]) * SYMBOLS + low[2:-1], stream[3:]
+    return (low[:-3] * SYMBOLS + low[1:-2]) * SYMBOLS + low[2:-1], stream[3:]
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
@@ -151,8 +145,8 @@ def weigh_contexts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log10 probabilities of the next byte (columns), and for each context the row that has
     them; from the counts of bytes (columns) in contexts (rows)."""
     levels = [counts]
-    for branches in BRANCHES:
-        levels.append(levels[-1].reshape(branches, -1, 256).sum(0, dtype=np.float64))
+    for _ in range(DEPTH):
+        levels.append(levels[-1].reshape(SYMBOLS, -1, 256).sum(0, dtype=np.float64))
 
     # From the deepest contexts up: the weighted probability of what was seen below each node.
     below = np.zeros((len(levels[1]), 256))
@@ -161,13 +155,13 @@ def weigh_contexts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         some = full[i : i + 4096]
         np.add.at(below, some % len(below), _own_probability(*_bit_counts(counts[some])))
     stops, estimates = [], []
-    for seen, branches in zip(levels[1:], [*BRANCHES[1:], 0], strict=True):
+    for seen in levels[1:]:
         zeros, ones = _bit_counts(seen)
         here = _own_probability(zeros, ones)
         stops.append((1 / (1 + np.exp(np.clip(below - here, -700, 700)))).astype(np.float32))
         estimates.append(((ones + 0.5) / (zeros + ones + 1)).astype(np.float32))
-        if branches:
-            below = (np.logaddexp(here, below) - np.log(2)).reshape(branches, -1, 256).sum(0)
+        if len(seen) > 1:
+            below = (np.logaddexp(here, below) - np.log(2)).reshape(SYMBOLS, -1, 256).sum(0)
 
     # Down again for each seen context, and for one unseen context in place of its unseen
     # siblings, which all have the same estimates.
@@ -288,7 +282,7 @@ def _score_pairs(shared: Broadcast):
             if not len(rows):
                 continue
             keys, row = _joined(rows["keys"], np.uint64)
-            owner, alone = _joined(rows["owner"], np.int32)[0], _joined(rows["chance"], np.float32)[0]
+            owner, alone = _joined(rows["owner"], np.uint16)[0], _joined(rows["chance"], np.float16)[0].astype(np.float64) * CHANCE_UNIT
             learnt = (owner & 1).astype(np.float64)
             pair = pd.factorize(keys)[0]
             seen = np.bincount(pair, learnt)[pair]
@@ -298,7 +292,7 @@ def _score_pairs(shared: Broadcast):
                 one = pd.factorize(keys >> np.uint64(bits))[0]
                 word = np.bincount(one, learnt)[one]
             # Places of a row are in the order of its texts.
-            begins = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(owner) != 0)])
+            begins = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (owner[1:] != owner[:-1])])
             sums = np.add.reduceat(_after_word(seen, word, alone), begins)
             cuts = np.searchsorted(row[begins], np.arange(1, len(rows)))
             columns = [[part.tobytes() for part in np.split(x, cuts)] for x in (owner[begins], sums.astype(np.float32))]
@@ -312,7 +306,7 @@ def _add_up(sums: pa.Table) -> pa.Table:
     """The texts of one chunk with their whole scores."""
     texts = pa.ipc.open_stream(sums.filter(pc.is_valid(sums["info"]))["info"][0].as_buffer()).read_all()
     parts = sums.filter(pc.is_null(sums["info"]))
-    owner, more = _joined(parts["owner"], np.int32)[0] >> 1, _joined(parts["chance"], np.float32)[0]
+    owner, more = _joined(parts["owner"], np.uint16)[0] >> 1, _joined(parts["chance"], np.float32)[0]
     score = texts["score"].to_numpy() + np.bincount(owner, more, len(texts))
     return texts.set_column(texts.schema.get_field_index("score"), "score", pa.array(score))
 
@@ -342,7 +336,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     del by_context, seen
     frequent = spark.sparkContext.broadcast(CommonWords(vocabulary, tokens))
     hot_pairs = spark.sparkContext.broadcast(_hot_pairs(training, frequent))
-    buckets = 64 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    buckets = 16 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
@@ -379,7 +373,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 ["row", "doc_id", "n_tokens", "common", "weight", "score", "n_bytes", "rare"],
             )
             rows: list[tuple] = [(row, row % buckets, None, None, None, None, _packed(info))]
-            owner = (2 * text + chunk.column("learn").to_numpy(False)[text]).astype(np.int32)
+            owner = (2 * text + chunk.column("learn").to_numpy(False)[text]).astype(np.uint16)
             spread = mix(hashes.view(np.uint64))
             for common, bits in _SECOND.items():
                 at = np.flatnonzero(~hot & ((before >= 0) == common))
@@ -388,7 +382,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 bucket = (mix(keys if common else one) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 present, cuts = np.unique(bucket[order], return_index=True)
-                columns = [np.split(x[order], cuts[1:]) for x in (keys, owner[at], alone[at].astype(np.float32))]
+                columns = [np.split(x[order], cuts[1:]) for x in (keys, owner[at], (alone[at] / CHANCE_UNIT).astype(np.float16))]
                 rows += [(row, int(b), common, *(x.tobytes() for x in parts), None) for b, *parts in zip(present, *columns)]
             kinds = [pa.int64(), pa.int64(), pa.bool_(), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], [c.split()[0] for c in _PLACES.split(", ")])

@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once; arrays of eight bytes per text byte follow from it.
 CHUNK_BYTES = 2_000_000
 
+#: Most texts handled at once, so that two bytes can number them.
+CHUNK_TEXTS = 1 << 15
+
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -25,13 +28,15 @@ _powers = {_STEP: np.ones(1, np.uint64), _BACK: np.ones(1, np.uint64)}
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about CHUNK_BYTES of text; a longer text is a slice alone."""
+    """Cut batches into slices of about CHUNK_BYTES of text and CHUNK_TEXTS texts at most; a
+    longer text is a slice alone."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(False), dtype=np.int64)
         start = 0
         while start < len(ends):
             base = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, base + CHUNK_BYTES, "right")))
+            stop = min(stop, start + CHUNK_TEXTS)
             yield batch.slice(start, stop - start)
             start = stop
 
