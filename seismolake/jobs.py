@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .functions.timekeys import MS_PER_HOUR, parse_utc_text
 from .operators import contributors as contrib
 from .operators import events as ev
-from .operators import curated, profiles, responses, revisions, sketches, topk
+from .operators import coverage, curated, profiles, responses, revisions, sketches, topk
 from .operators.forecast import hourly_volume_forecast as _forecast
 from .plans import entry_run, incremental, refresh, runlog, state
 from .plans.lake import Lake
@@ -211,6 +211,10 @@ def capped_responses(spark: SparkSession, root: str) -> DataFrame:
     return responses.capped_responses(src.feed_responses(spark, root))
 
 
+def uncovered_windows(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.uncovered_windows(src.feed_responses(spark, root))
+
+
 def lookup_response_validation(spark: SparkSession, root: str) -> DataFrame:
     return responses.lookup_response_validation(src.lookup_responses(spark, root))
 
@@ -251,6 +255,13 @@ def curated_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, lake.table("curated_events"))
 
 
+def event_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history of all event versions, to query the catalog as of any past moment."""
+    path = _lake(spark, "history").table("event_version_history")
+    overwrite_table(spark, revisions.event_version_history(src.quake_events(spark, root)), path)
+    return read_table(spark, path)
+
+
 # --- marks and run log ------------------------------------------------------------------
 
 def advance_state(spark: SparkSession, root: str) -> DataFrame:
@@ -381,6 +392,14 @@ def stream_latest_revision(spark: SparkSession, root: str) -> DataFrame:
                                         glob="quake_events.parquet")
 
 
+def stream_significant_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for significant events, raised on the stream of deliveries."""
+    from .streaming import loads
+
+    return loads.stream_significant_alerts(spark, root, _lake(spark, "stream-alerts"),
+                                           glob="quake_events.parquet")
+
+
 def stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     from .streaming import loads
 

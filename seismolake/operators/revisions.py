@@ -54,6 +54,23 @@ def revision_changes(events: DataFrame) -> DataFrame:
                     F.col("last.status").alias("last_status")))
 
 
+def event_version_history(events: DataFrame) -> DataFrame:
+    """Every version of every event with its period of validity [valid_from, valid_to).
+
+    A version is a distinct ``updated``, with the values of its last delivery; the newest one
+    has no end. Repeated deliveries are combined before the shuffle and change nothing.
+    """
+    values = [prop(c).alias(c) for c in ("time", "mag", "status", "net", "place")]
+    found = (events.filter(prop("updated").isNotNull())
+             .groupBy("feature_id", prop("updated").alias("valid_from"))
+             .agg(F.max(F.struct("fetched_at", *values)).alias("last"), F.min("fetched_at").alias("first_seen_at")))
+    in_order = Window.partitionBy("feature_id").orderBy("valid_from")
+    return found.select(
+        "feature_id", F.row_number().over(in_order).alias("version"), "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"), "first_seen_at",
+        *[F.col("last")[c].alias(c) for c in ("time", "mag", "status", "net", "place")])
+
+
 def status_transitions(events: DataFrame) -> DataFrame:
     """Counts of (from_status, to_status) between consecutive versions of each event."""
     w = Window.partitionBy("feature_id").orderBy("updated")

@@ -125,6 +125,37 @@ def stream_latest_revision(spark: SparkSession, source: str, lake: Lake, buckets
         "feature_id", "time", "updated", "mag", "status", "net")
 
 
+# --- alerts -------------------------------------------------------------------------------
+
+def stream_significant_alerts(spark: SparkSession, source: str, lake: Lake, least: float = 4.5,
+                              files_per_trigger: int = 1, table: str = "significant_alerts",
+                              glob: str | None = None) -> DataFrame:
+    """One alert per event, at its first delivery of magnitude ``least`` or more that is not
+    deleted; of deliveries landed together the greatest magnitude, then time, counts.
+
+    The stream's state holds one alert per event. Each micro-batch writes the alerts it touched
+    to a folder of its own, which a replay after a stop overwrites, so none is lost or doubled.
+    """
+    time, mag = prop("time"), prop("mag")
+    significant = (mag >= least) & ~F.isnan(mag) & ~prop("status").eqNullSafe("deleted")
+    # Negated values put the greatest first, and a missing time last.
+    alert = F.struct("fetched_at", (-mag).alias("order_mag"),
+                     F.coalesce(-time, F.lit(2 ** 63 - 1)).alias("order_time"), time.alias("time"), mag.alias("mag"))
+    first = F.min("alert").alias("alert")
+    alerts = (_stream(spark, source, QUAKE_EVENTS_SCHEMA, files_per_trigger, glob)
+              .filter(significant).select("feature_id", alert.alias("alert"))
+              .groupBy("feature_id").agg(first))
+    path = lake.table(table)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
+    _run(alerts.writeStream.outputMode("update").foreachBatch(write), lake.table(f"_checkpoints/{table}"))
+    written = spark.read.schema(alerts.schema).parquet(path).groupBy("feature_id").agg(first)
+    return written.select("feature_id", F.col("alert.fetched_at").alias("alerted_at"), "alert.time", "alert.mag",
+                          (epoch_ms("alert.fetched_at") - F.col("alert.time")).alias("delay_ms"))
+
+
 # --- running counts -------------------------------------------------------------------------
 
 def _overwrite_each_epoch(path: str):

@@ -41,6 +41,19 @@ def test_latest_revision_over_many_batches_equals_batch_answer(spark, lake, sf_t
     _same(got, want)
 
 
+def test_alerts_over_many_batches_and_a_restart(spark, lake, sf_tiny):
+    src = lake.table("landing")
+    events = quake_events(spark, sf_tiny)
+    _land_in_order(events, "fetched_at", src, 4)
+    got = loads.stream_significant_alerts(spark, src, lake)
+    want = jobs.stream_significant_alerts(spark, sf_tiny)
+    assert not want.isEmpty()
+    _same(got, want)
+    # Everything lands once more: nothing is alerted twice, and first alerts stay.
+    events.write.mode("append").parquet(src)
+    _same(loads.stream_significant_alerts(spark, src, lake), want)
+
+
 def test_event_stream_restart_and_replay_change_nothing(spark, lake, sf_tiny):
     src = lake.table("landing")
     answers = feed_responses(spark, sf_tiny)
