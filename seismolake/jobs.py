@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.timekeys import MS_PER_HOUR, parse_utc_text
+from .functions.timekeys import MS_PER_HOUR, parse_utc_text, timestamp_text
 from .operators import contributors as contrib
 from .operators import events as ev
 from .operators import coverage, curated, profiles, responses, revisions, sketches, topk
 from .operators.forecast import hourly_volume_forecast as _forecast
-from .plans import entry_run, incremental, refresh, runlog, state
+from .plans import entry_run, extracts, incremental, refresh, runlog, state
 from .plans.lake import Lake
 from .session import fresh_dir
 from .sinks.tables import overwrite_table, read_table, replace_partitions, summarise_tables
@@ -197,14 +197,11 @@ def detect_payload_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_features(spark: SparkSession, root: str) -> DataFrame:
-    from .sources.feed import explode_features as explode
-
-    features, _malformed = explode(src.feed_responses(spark, root))
-    return features
+    return extracts.store_features(spark, src.feed_responses(spark, root), _lake(spark, "features"))
 
 
 def response_validation(spark: SparkSession, root: str) -> DataFrame:
-    return responses.response_validation(src.feed_responses(spark, root))
+    return extracts.store_validation(spark, src.feed_responses(spark, root), _lake(spark, "validation"))
 
 
 def capped_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -220,23 +217,18 @@ def lookup_response_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_catalogs(spark: SparkSession, root: str) -> DataFrame:
-    from .sources.lookups import extract_elements
-
-    rows, _rejected = extract_elements(src.lookup_responses(spark, root), "catalogs")
+    rows = extracts.store_list(spark, src.lookup_responses(spark, root), "catalogs", _lake(spark, "catalogs"))
     return rows.select("request_id", "position", F.col("name").alias("catalog_name"))
 
 
 def extract_contributors(spark: SparkSession, root: str) -> DataFrame:
-    from .functions.timekeys import timestamp_text
-    from .sources.lookups import extract_elements
-
-    rows, _rejected = extract_elements(src.lookup_responses(spark, root), "contributors")
+    rows = extracts.store_list(spark, src.lookup_responses(spark, root), "contributors", _lake(spark, "contributors"))
     return rows.select("request_id", "position", F.col("name").alias("contributor_name"),
                        timestamp_text("requested_at").alias("extracted_at"))
 
 
 def extract_events(spark: SparkSession, root: str) -> DataFrame:
-    rows, _statuses, _rejects, _dropped = incremental.extract_events(src.feed_responses(spark, root))
+    rows = extracts.store_events(spark, src.feed_responses(spark, root), _lake(spark, "extract"))
     return rows.select("request_id", "position", "id", "geometry", "time", "mag", "net",
                        "partition_year", "partition_month", "partition_day", "partition_hour",
                        "extracted_at")

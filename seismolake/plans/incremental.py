@@ -25,7 +25,7 @@ from ..sinks.tables import read_table, replace_partitions
 from ..sources.feed import EVENT_COLUMNS, load_batches, validate_responses
 from .lake import Lake
 from .runs import append_runs, read_runs
-from .state import mark_value, offer_mark
+from .state import mark_value, offer_mark, offer_marks
 
 EVENTS_SCHEMA = ddl(
     "id string, geometry string, time bigint, updated bigint, mag double, mag_type string, "
@@ -47,7 +47,11 @@ def extract_events(responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     declares every column, so a column dropped from one batch reads as null for its rows,
     exactly as if it had been written null; the load therefore writes the rows as they are.
     """
-    v = validate_responses(responses)
+    return extract_batches(validate_responses(responses))
+
+
+def extract_batches(v: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """``extract_events`` for answers that are validated and parsed already."""
     rows, rejects = load_batches(v)
     statuses = v.select("request_id", "entity", "requested_at", "outcome", "reason", "features")
     data_cols = [c for c in EVENT_COLUMNS if c not in KEYS and c != "extracted_at"]
@@ -174,10 +178,12 @@ def event_history_backfill(spark: SparkSession, events: DataFrame, lake: Lake,
 
     Slice h holds rows with h <= time < h + 1h. Consecutive slices are written together
     (``slices_per_write`` hours per dynamic overwrite, each hour still replaced on its own);
-    after each write the mark advances to the end of its last slice.
+    after each write the mark advances slice by slice to the end of the last one.
     """
     stage = lake.staging("history")
-    latest_deliveries(events).select("*", *hour_key_columns("time")).write.parquet(stage)
+    # In order of time, so that each write reads only the files its slices lie in.
+    (latest_deliveries(events).select("*", *hour_key_columns("time"))
+     .repartitionByRange("time").sortWithinPartitions("time").write.parquet(stage))
     staged = spark.read.parquet(stage)
     span = staged.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).first()
     if span["lo"] is None:
@@ -191,7 +197,8 @@ def event_history_backfill(spark: SparkSession, events: DataFrame, lake: Lake,
         stop = min(start + slices_per_write * MS_PER_HOUR, end)
         chunk = staged.filter((F.col("time") >= start) & (F.col("time") < stop))
         replace_partitions(spark, chunk.select(*BACKFILL_SCHEMA.fieldNames()), lake.table(table))
-        offer_mark(spark, lake.marks, table, stop, writes)
+        offer_marks(spark, lake.marks, table,
+                    [(end_of_slice, writes) for end_of_slice in range(start - start % MS_PER_HOUR + MS_PER_HOUR, stop + 1, MS_PER_HOUR)])
         start, writes = stop, writes + 1
         if stop_after_writes is not None and writes >= stop_after_writes:
             break

@@ -49,8 +49,14 @@ def current_marks(marks: DataFrame) -> DataFrame:
 def offer_mark(spark: SparkSession, state_path: str, entity: str, value: int | None,
                run_id: int, column: str = "time") -> None:
     """Append one offered mark; readers fold with ``current_marks``."""
+    offer_marks(spark, state_path, entity, [(value, run_id)], column)
+
+
+def offer_marks(spark: SparkSession, state_path: str, entity: str,
+                marks: list[tuple[int | None, int]], column: str = "time") -> None:
+    """Append offered marks, given as (value, run_id), in one write."""
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    (spark.createDataFrame([(entity, column, value, run_id, now)], MARK_SCHEMA)
+    (spark.createDataFrame([(entity, column, value, run_id, now) for value, run_id in marks], MARK_SCHEMA)
      .coalesce(1).write.mode("append").parquet(state_path))
 
 
