@@ -68,7 +68,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.ToxicityModel:
     """The toxicity model of the labelled documents that are not held out."""
     labels = _table(spark, root, "labels").where(_part(4) != 2).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(labels, texts=docs)
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -118,8 +118,13 @@ def fit(label: np.ndarray, weight: np.ndarray, doc: np.ndarray, gram: np.ndarray
     return ToxicityModel(weights, float(parts[2][0]))
 
 
-def train(labelled: DataFrame, per_class: int = 1200) -> ToxicityModel:
-    """Fit on rows (doc_id, text, label 0 or 1; other labels are ignored).
+def _constant(labels: Iterable[int]) -> ToxicityModel:
+    return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 50.0 if 1 in labels else -50.0)
+
+
+def train(labelled: DataFrame, per_class: int = 1200, texts: DataFrame | None = None) -> ToxicityModel:
+    """Fit on rows (doc_id, text, label 0 or 1; other labels are ignored). Where the texts are in
+    a table of their own, ``texts`` (doc_id, text), only those of the chosen rows are moved.
 
     At most ``per_class`` rows of each label, chosen by a hash of doc_id, are used; each
     label keeps the weight that its share of all labelled rows gives it. Without rows of both
@@ -128,13 +133,18 @@ def train(labelled: DataFrame, per_class: int = 1200) -> ToxicityModel:
     labelled = labelled.where(F.col("label").isin(0, 1))
     shares = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(shares) < 2:
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 50.0 if shares.get(1) else -50.0)
+        return _constant(shares)
     chosen = [
-        labelled.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).select("label", "text")
+        labelled.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         for label in (0, 1)
     ]
-    bags = chosen[0].unionAll(chosen[1]).mapInArrow(_bags, "label int, buckets array<int>, shares array<float>")
-    return fit(*_entries(bags.toArrow(), shares))
+    rows = chosen[0].unionAll(chosen[1])
+    if texts is not None:
+        # At most 2 * per_class ids and labels are broadcast.
+        rows = texts.select("doc_id", "text").join(F.broadcast(rows.select("doc_id", "label")), "doc_id")
+    bags = rows.select("label", "text").mapInArrow(_bags, "label int, buckets array<int>, shares array<float>").toArrow()
+    found = bags.column("label").unique().to_pylist()
+    return fit(*_entries(bags, shares)) if len(found) == 2 else _constant(found)
 
 
 def _entries(bags: pa.Table, shares: dict[int, int]) -> tuple[np.ndarray, ...]:

@@ -108,3 +108,10 @@ def test_licenses(spark):
     rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(rows).collect()}
     assert found == dict(enumerate(cases.values()))
+
+
+def test_toxicity_with_texts_of_their_own(spark):
+    rows = spark.createDataFrame([(i, "zorgwit " * 9 if i % 2 else "fine words", i % 2) for i in range(40)], "doc_id long, text string, label int")
+    labels, texts = rows.select("doc_id", "label"), rows.select("doc_id", "text")
+    assert np.allclose(toxicity.train(labels, texts=texts).weights, toxicity.train(rows).weights, atol=1e-3)
+    assert not toxicity.train(labels, texts=texts.where("false")).weights.any()
