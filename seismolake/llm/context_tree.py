@@ -8,8 +8,9 @@ their low five bits, which tell letters apart, so there are at most 2**15 such c
 
 The deepest contexts are whole words, and grow with the corpus. A word's chance without
 context mixes its own frequency with the chance of its bytes; after a word, the words seen
-there and that chance count one half each. Pairs of words are counted where they meet: both
-words of a pair name the task that has all of its places.
+there and that chance count one half each. The most frequent words and their counts travel to
+every task. Each place of another word goes to the task that has all places of that word,
+which counts it and its pairs; the counts return to the text, where its score is added up.
 
 Each word of a text is closed by a blank and the text by an end mark before scoring.
 """
@@ -27,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from .components import stored
 from .textarrays import SPACE, lower_ascii, mix, text_chunks, utf8, word_hashes, words
 
 #: Bytes of context, and symbols that each is reduced to.
@@ -35,8 +35,10 @@ DEPTH, SYMBOLS = 3, 32
 CONTEXTS = SYMBOLS**DEPTH
 END = 10
 
-#: The most frequent words travel to every task; all others meet their counts in a join.
-COMMON_WORDS = 1 << 17
+#: The most frequent words travel to every task, named by ranks of so many bits; the places of
+#: all others are shuffled to meet their counts.
+RANK_BITS = 17
+COMMON_WORDS = 1 << RANK_BITS
 
 #: Pairs of the very most frequent words are counted first and travel to every task, so no
 #: other pair has more than one in HOT_WORDS of all places.
@@ -190,17 +192,17 @@ def weigh_contexts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class CommonWords:
-    """The most frequent words: sorted keys, and the rank and count of each."""
+    """The most frequent words: sorted keys, and the rank and count of each. The end token is
+    always among them. ``by_rank`` ends with a 0, which rank -1 finds."""
 
-    def __init__(self, vocabulary: DataFrame, tokens: int):
-        found = vocabulary.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas()
-        self.by_rank = found["n"].to_numpy(np.float64)
+    def __init__(self, vocabulary: DataFrame, tokens: int, once: int):
+        found = vocabulary.orderBy(F.col("key") != _END_KEY, F.desc("n"), "key").limit(COMMON_WORDS).toPandas()
+        self.by_rank = np.r_[found["n"].to_numpy(np.float64), 0.0]
         self.ranks = np.argsort(found["key"].to_numpy())
         self.keys = found["key"].to_numpy()[self.ranks]
-        total = self.by_rank.sum()
         # Words seen once tell how often a word comes that is not known.
-        self.novel = (tokens - total + (self.by_rank == 1).sum() + 1) / (tokens + 2) if tokens else 1.0
-        self.share = (1 - self.novel) / max(total, 1)
+        self.novel = (once + 1) / (tokens + 2) if tokens else 1.0
+        self.share = (1 - self.novel) / max(tokens, 1)
 
     def rank(self, hashes: np.ndarray) -> np.ndarray:
         """Ranks from 0, or -1 for other words."""
@@ -258,57 +260,92 @@ def _packed(batch: pa.RecordBatch) -> bytes:
 def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in a column of packed arrays, and the row of each."""
     packed = column.to_pylist()
-    return np.frombuffer(b"".join(packed), kind), np.repeat(np.arange(len(packed)), [len(p) // np.dtype(kind).itemsize for p in packed])
-
-
-#: Places of word pairs, or results for a chunk of texts: ``owner`` has twice the text's number
-#: in the chunk, plus one for training texts, and ``info`` the columns of the chunk's texts.
-_PLACES = "chunk long, bucket long, common boolean, keys binary, owner binary, chance binary, info binary"
-_SUMS = "chunk long, owner binary, chance binary, info binary"
-_TEXTS = "row long, doc_id long, n_tokens long, common long, weight double, score double, n_bytes long, rare array<long>"
-
-#: Bits of a pair's key that tell the second word, after a common and after another word.
-_SECOND = {True: 47, False: 24}
-
-
-def _score_pairs(shared: Broadcast):
-    """For all places of a bucket's pairs: the sums of their log chances per text."""
-
-    def score(places: pa.Table) -> pa.Table:
-        info = places.filter(pc.is_valid(places["info"])).select(["chunk", "owner", "chance", "info"])
-        out = [info]
-        for common, bits in _SECOND.items():
-            rows = places.filter(pc.equal(places["common"], common))
+    return np.frombuffer(b"".join(packed), kind), np.repeat(np.arange(len(packed)), np.array([len(p) for p in packed], np.int64) // np.dtype(kind).itemsize)
+
+
+#: Places of words, or results for a chunk of texts; ``info`` has the columns of the chunk's texts.
+#: For pairs whose second word is common, ``owner`` has twice the text's number in the chunk, plus
+#: one for training texts, and ``data`` the second word's chance; sums per text return. For
+#: other words, ``owner`` has twice the word's number among those of the chunk, plus the same
+#: one, and ``data`` names the word before; how often the word and the pair were seen returns.
+_PLACES = "chunk long, bucket long, kind int, keys binary, owner binary, data binary, info binary"
+_SUMS = "chunk long, kind int, owner binary, data binary, info binary"
+_TEXTS = "doc_id long, n_tokens long, n_known long, weight double, score double, n_bytes long"
+
+#: Kinds of places: two common words, a common word after another one, and any other word.
+_BOTH_COMMON, _SECOND_COMMON, _OTHER = range(3)
+
+
+def _count_places(shared: Broadcast):
+    """For all places of a bucket: the sums of log chances per text, and the counts of words
+    that are not common and of the pairs that they end."""
+
+    def results(rows: pa.Table, row: np.ndarray, begins: np.ndarray, kind: int, owner: np.ndarray, data: np.ndarray) -> pa.Table:
+        """One row for each given one, with its part of the results, whose places begin at ``begins``."""
+        cuts = np.searchsorted(row[begins], np.arange(1, len(rows)))
+        columns = [pa.array([part.tobytes() for part in np.split(x, cuts)], pa.binary()) for x in (owner, data)]
+        kinds = pa.array(np.full(len(rows), kind, np.int32))
+        return pa.table([rows["chunk"], kinds, *columns, pa.nulls(len(rows), pa.binary())], [c.split()[0] for c in _SUMS.split(", ")])
+
+    def count(places: pa.Table) -> pa.Table:
+        out = [places.filter(pc.is_valid(places["info"])).select([c.split()[0] for c in _SUMS.split(", ")])]
+        rows = places.filter(pc.equal(places["kind"], _OTHER))
+        known, times = np.empty(0, np.uint64), np.empty(0)
+        if len(rows):
+            keys, row = _joined(rows["keys"], np.uint64)
+            owner, before = (_joined(rows[c], np.uint32)[0] for c in ("owner", "data"))
+            learnt = (owner & 1).astype(np.float64)
+            word, distinct = pd.factorize(keys)
+            pair = pd.factorize((word.astype(np.uint64) << np.uint64(32)) + before)[0]
+            counts = np.bincount(word, learnt)
+            seen = np.stack([counts[word], np.bincount(pair, learnt)[pair]], axis=1)
+            out.append(results(rows, row, np.arange(len(row)), _OTHER, owner >> 1, seen.astype(np.uint32)))
+            known, first = np.unique(distinct >> np.uint64(RANK_BITS), return_index=True)
+            times = counts[first]
+        for kind in (_BOTH_COMMON, _SECOND_COMMON):
+            rows = places.filter(pc.equal(places["kind"], kind))
             if not len(rows):
                 continue
             keys, row = _joined(rows["keys"], np.uint64)
-            owner, alone = _joined(rows["owner"], np.uint16)[0], _joined(rows["chance"], np.float16)[0].astype(np.float64) * CHANCE_UNIT
-            learnt = (owner & 1).astype(np.float64)
+            owner, alone = _joined(rows["owner"], np.uint16)[0], _joined(rows["data"], np.float16)[0].astype(np.float64) * CHANCE_UNIT
             pair = pd.factorize(keys)[0]
-            seen = np.bincount(pair, learnt)[pair]
-            if common:
-                word = shared.value.by_rank[(keys >> np.uint64(bits)).astype(np.int64)]
-            else:
-                one = pd.factorize(keys >> np.uint64(bits))[0]
-                word = np.bincount(one, learnt)[one]
+            seen = np.bincount(pair, (owner & 1).astype(np.float64))[pair]
+            first = keys >> np.uint64(RANK_BITS)
+            # A word that is not common has all its own places in this bucket too.
+            word = shared.value.by_rank[first.astype(np.int64)] if kind == _BOTH_COMMON else times[np.searchsorted(known, first)]
             # Places of a row are in the order of its texts.
             begins = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (owner[1:] != owner[:-1])])
             sums = np.add.reduceat(_after_word(seen, word, alone), begins)
-            cuts = np.searchsorted(row[begins], np.arange(1, len(rows)))
-            columns = [[part.tobytes() for part in np.split(x, cuts)] for x in (owner[begins], sums.astype(np.float32))]
-            out.append(pa.table([rows["chunk"], *(pa.array(c, pa.binary()) for c in columns), pa.nulls(len(rows), pa.binary())], info.schema.names))
+            out.append(results(rows, row, begins, kind, owner[begins] >> 1, sums.astype(np.float32)))
         return pa.concat_tables(out)
 
-    return score
+    return count
+
+
+def _add_up(shared: Broadcast):
+    """The texts of one chunk with their whole counts and scores."""
 
+    def add(sums: pa.Table) -> pa.Table:
+        texts = pa.ipc.open_stream(sums.filter(pc.is_valid(sums["info"]))["info"][0].as_buffer()).read_all().combine_chunks()
+        parts = sums.filter(pc.less(sums["kind"], _OTHER))
+        score = texts["score"].to_numpy().astype(np.float64) + np.bincount(_joined(parts["owner"], np.uint16)[0], _joined(parts["data"], np.float32)[0], len(texts))
 
-def _add_up(sums: pa.Table) -> pa.Table:
-    """The texts of one chunk with their whole scores."""
-    texts = pa.ipc.open_stream(sums.filter(pc.is_valid(sums["info"]))["info"][0].as_buffer()).read_all()
-    parts = sums.filter(pc.is_null(sums["info"]))
-    owner, more = _joined(parts["owner"], np.uint16)[0] >> 1, _joined(parts["chance"], np.float32)[0]
-    score = texts["score"].to_numpy() + np.bincount(owner, more, len(texts))
-    return texts.set_column(texts.schema.get_field_index("score"), "score", pa.array(score))
+        # Of the words that are not common, in text order: if the word before is none either, it
+        # is the one before in this order.
+        others = texts["others"].combine_chunks()
+        text = np.repeat(np.arange(len(texts)), others.value_lengths().to_numpy(False))
+        spelt, before = (others.flatten().field(c).to_numpy(False) for c in ("spelt", "before"))
+        parts = sums.filter(pc.equal(sums["kind"], _OTHER))
+        seen = np.zeros((len(text) + 1, 2))
+        seen[_joined(parts["owner"], np.uint32)[0].astype(np.int64) + 1] = _joined(parts["data"], np.uint32)[0].reshape(-1, 2)
+        times, pair = seen[1:].T
+        word = np.where(before >= 0, shared.value.by_rank[before], seen[:-1, 0])
+        score += np.bincount(text, _after_word(pair, word, _log10_sum(shared.value.share * times, spelt.astype(np.float64))), len(texts))
+        known = texts["n_known"].to_numpy() + np.bincount(text[times > 0], minlength=len(texts))
+        weight = texts["weight"].to_numpy() + np.bincount(text, np.log10(times + 1), len(texts))
+        return pa.table([texts["doc_id"], texts["n_tokens"], known, weight, score, texts["n_bytes"]], [c.split()[0] for c in _TEXTS.split(", ")])
+
+    return add
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -327,14 +364,14 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     corpus_counts(training).write.partitionBy("kind").parquet(path)
     counts = spark.read.schema(_COUNTS).parquet(path)
     vocabulary = counts.where("kind = 'word'").select("key", "n")
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, distinct, once = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
 
     seen = counts.where("kind = 'byte'").select("key", "n").toPandas()
     by_context = np.zeros(CONTEXTS * 256, np.float32)
     by_context[seen["key"]] = seen["n"]
     model = spark.sparkContext.broadcast(weigh_contexts(by_context.reshape(-1, 256)))
     del by_context, seen
-    frequent = spark.sparkContext.broadcast(CommonWords(vocabulary, tokens))
+    frequent = spark.sparkContext.broadcast(CommonWords(vocabulary, tokens, once))
     hot_pairs = spark.sparkContext.broadcast(_hot_pairs(training, frequent))
     buckets = 16 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
@@ -352,8 +389,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             stops = begins + 1 + np.insert(ends - starts, first[1:], 0)
             hashes = _tokens(data, starts, ends, first)
             rank = known.rank(hashes)
-            times = np.where(rank >= 0, known.by_rank[rank] if len(known.by_rank) else 0.0, 0.0)
-            alone = _log10_sum(known.share * times[1:], np.log10(known.novel) + logs[stops - DEPTH] - logs[begins - DEPTH])
+            times = known.by_rank[rank]
+            spelt = np.log10(known.novel) + logs[stops - DEPTH] - logs[begins - DEPTH]
+            alone = _log10_sum(known.share * times[1:], spelt)
 
             first = first + np.arange(len(first))
             text = np.repeat(np.arange(len(chunk)), np.diff(first))
@@ -362,47 +400,45 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             pair = hot_pairs.value[before[hot] * HOT_WORDS + after[hot]]
             score = np.bincount(text[hot], _after_word(pair, times[:-1][hot], alone[hot]), len(chunk))
             hit = after >= 0
-            rest = np.r_[0, np.cumsum(~hit)][first]
+            other = np.flatnonzero(~hit)
+            others = pa.StructArray.from_arrays([pa.array(spelt[other].astype(np.float32)), pa.array(before[other].astype(np.int32))], ["spelt", "before"])
             info = pa.RecordBatch.from_arrays(
                 [
-                    pa.array(row + np.arange(len(chunk))), chunk.column("doc_id").cast(pa.int64()), pa.array(np.diff(first)),
-                    pa.array(np.bincount(text[hit], minlength=len(chunk))), pa.array(np.bincount(text, np.log10(times[1:] + 1), len(chunk))),
-                    pa.array(score), pa.array(bounds[1:] - bounds[:-1] - DEPTH + 1),
-                    pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(hashes[1:][~hit])),
+                    chunk.column("doc_id").cast(pa.int64()), pa.array(np.diff(first)), pa.array(np.bincount(text[hit], minlength=len(chunk))),
+                    pa.array(np.bincount(text, np.log10(times[1:] + 1), len(chunk))), pa.array(score), pa.array(bounds[1:] - bounds[:-1] - DEPTH + 1),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(other, first), pa.int32()), others),
                 ],
-                ["row", "doc_id", "n_tokens", "common", "weight", "score", "n_bytes", "rare"],
+                ["doc_id", "n_tokens", "n_known", "weight", "score", "n_bytes", "others"],
             )
             rows: list[tuple] = [(row, row % buckets, None, None, None, None, _packed(info))]
-            owner = (2 * text + chunk.column("learn").to_numpy(False)[text]).astype(np.uint16)
+            learnt = chunk.column("learn").to_numpy(False)[text]
             spread = mix(hashes.view(np.uint64))
-            for common, bits in _SECOND.items():
-                at = np.flatnonzero(~hot & ((before >= 0) == common))
-                one = before[at].astype(np.uint64) if common else spread[at] >> np.uint64(bits)
-                keys = (one << np.uint64(bits)) + (spread[at + 1] >> np.uint64(64 - bits))
-                bucket = (mix(keys if common else one) % np.uint64(buckets)).astype(np.int64)
+            bits = np.uint64(RANK_BITS)
+
+            def deal(kind: int, by: np.ndarray, *columns: np.ndarray) -> None:
+                """Add rows of places, with those of equal ``by`` in one bucket."""
+                bucket = (mix(by) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 present, cuts = np.unique(bucket[order], return_index=True)
-                columns = [np.split(x[order], cuts[1:]) for x in (keys, owner[at], (alone[at] / CHANCE_UNIT).astype(np.float16))]
-                rows += [(row, int(b), common, *(x.tobytes() for x in parts), None) for b, *parts in zip(present, *columns)]
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), *[pa.binary()] * 4]
+                parts = [np.split(x[order], cuts[1:]) for x in columns]
+                rows.extend((row, int(b), kind, *(x.tobytes() for x in found), None) for b, *found in zip(present, *parts))
+
+            deal(_OTHER, spread[other + 1] >> bits, spread[other + 1], (2 * np.arange(len(other)) + learnt[other]).astype(np.uint32), (spread[other] >> np.uint64(32)).astype(np.uint32))
+            for kind, at in ((_BOTH_COMMON, np.flatnonzero(hit & ~hot & (before >= 0))), (_SECOND_COMMON, np.flatnonzero(hit & (before < 0)))):
+                one = before[at].astype(np.uint64) if kind == _BOTH_COMMON else spread[at] >> bits
+                keys = (one << bits) + after[at].astype(np.uint64)
+                deal(kind, keys if kind == _BOTH_COMMON else one, keys, (2 * text[at] + learnt[at]).astype(np.uint16), (alone[at] / CHANCE_UNIT).astype(np.float16))
+            kinds = [pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], [c.split()[0] for c in _PLACES.split(", ")])
             row += len(chunk)
 
-    sums = docs.mapInArrow(places, _PLACES).groupBy("bucket").applyInArrow(_score_pairs(frequent), _SUMS)
-    texts = stored(sums.groupBy("chunk").applyInArrow(_add_up, _TEXTS), "text-scores")
-    rare = (
-        texts.select("row", F.explode("rare").alias("key"))
-        .join(vocabulary, "key")
-        .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
-    )
-    zero = F.lit(0)
-    return texts.drop("rare").join(rare, "row", "left").select(
+    sums = docs.mapInArrow(places, _PLACES).groupBy("bucket").applyInArrow(_count_places(frequent), _SUMS)
+    return sums.groupBy("chunk").applyInArrow(_add_up(frequent), _TEXTS).select(
         "doc_id",
         "n_tokens",
-        (F.col("common") + F.coalesce("found", zero)).alias("n_known"),
+        "n_known",
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("weight") + F.coalesce("more", zero) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+        (F.col("weight") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
         "score",
         (-F.col("score") / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"),
     )

@@ -83,6 +83,21 @@ def test_words_in_their_order_score_better(spark):
     assert all(r.score < 0 for r in context_tree.score_texts(table, F.lit(False)).collect())
 
 
+def test_scores_count_all_words(spark, monkeypatch):
+    """How many words travel to every task decides nothing: the others count as much."""
+    docs = spark.createDataFrame(documents(), DOCS)
+
+    def scores():
+        return {r.doc_id: r for r in context_tree.score_texts(docs, F.expr("doc_id % 3 > 0")).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(context_tree, "COMMON_WORDS", 8)
+    for i, row in scores().items():
+        assert (row.n_tokens, row.n_known) == (whole[i].n_tokens, whole[i].n_known)
+        assert math.isclose(row.base_score, whole[i].base_score, rel_tol=1e-9)
+        assert math.isclose(row.score, whole[i].score, rel_tol=2e-3)
+
+
 def test_chances_add_up():
     rng = np.random.default_rng(2)
     counts = np.zeros((context_tree.CONTEXTS, 256), np.float32)
