@@ -27,10 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near-duplicates: sets of
-    five-word shingles with a similarity of 0.8 or more."""
+    five-word shingles with a similarity of 0.8 or more. Ids may repeat or be null, so rows are
+    told apart by numbers of their own, which are stored because another scan may number anew."""
     ship_package(spark)
-    groups = ngram_join.similar_groups(docs, width=5, percent=80)
-    return without_ids(docs, stored(groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates"))
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = ngram_join.similar_groups(rows.select(F.col("row_number").alias("doc_id"), "text"), width=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
+    groups = stored(groups, "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
+    kept = groups.groupBy("component_id").agg(first["row_number"].alias("row_number"))
+    removed = stored(groups.join(kept, "row_number", "left_anti").select("row_number"), "removed-documents")
+    return without_ids(rows, removed).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -46,9 +46,11 @@ def build_sieve(keys: DataFrame) -> Sieve:
 
 
 def without_ids(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in the stored table ``removed`` (doc_id). Only
-    rows that a sieve of the removed ids lets through are shuffled. A null id stays."""
-    key = F.xxhash64("doc_id")
+    """``docs`` without the rows whose id is in the stored table ``removed``, whose single column
+    has the name of the id. Only rows that a sieve of the removed ids lets through are
+    shuffled. A null id stays."""
+    (name,) = removed.columns
+    key = F.xxhash64(name)
     sieve = build_sieve(removed.select(key.alias("key")))
     keyed = docs.withColumn("removal_key", key)
 
@@ -59,4 +61,4 @@ def without_ids(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
         return keyed.mapInArrow(keep, keyed.schema).drop("removal_key")
 
-    return part(False).unionAll(part(True).join(removed, "doc_id", "left_anti"))
+    return part(False).unionAll(part(True).join(removed, name, "left_anti").select(docs.columns))
