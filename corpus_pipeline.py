@@ -14,15 +14,12 @@ from seismolake.llm.components import stored
 from seismolake.llm.shipping import ship_package
 from seismolake.llm.sieve import without_ids
 
-#: Documents that score this or more are rejected as toxic.
-TOXIC = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, doesn't reject."""
     ship_package(spark)
     model = queries.toxicity_model(spark, docs, root)
-    return toxicity.score(docs, model).where(F.col("toxicity") < TOXIC).select(docs.columns)
+    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.TOXIC).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -22,6 +22,9 @@ SIZES = (3, 4, 5)
 BUCKET_BITS = 18
 DIMENSIONS = 8
 
+#: Texts that score this or more count as toxic.
+TOXIC = 0.3
+
 #: Toxic words are a few in a hundred, so an average moves little; this makes it count.
 SHARPNESS = 100.0
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from seismolake.llm import queries, toxicity
 
 from .rows import DOCS, words
 
@@ -21,3 +24,11 @@ def test_one_row_of_each_repeated_document_stays(spark, tmp_path):
     left = [(r.doc_id, r.text) for r in docs.collect()]
     expected = [(7, twice), (None, unnamed), (8, mixed), (7, alone), (None, None), (None, None)]
     assert sorted(left, key=str) == sorted(expected, key=str)
+
+
+def test_documents_that_count_as_toxic_go(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(1, "some words", "en")], DOCS)
+    for chance, left in ((0.25, 1), (0.4, 0)):
+        model = toxicity.ToxicityModel(np.zeros(1 << toxicity.BUCKET_BITS, np.float32), float(np.log(chance / (1 - chance))))
+        monkeypatch.setattr(queries, "toxicity_model", lambda *_, model=model: model)
+        assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == left
