@@ -20,46 +20,100 @@ SENTENCES = {
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted .*",
     "apache-2": r"(this \w+ is )?licensed under the apache licen[sc]e,? version 2( 0)?( the license)?",
     "apache-comply": r"you may not use this file except in compliance with the license",
-    "gpl-2": r"(this \w+ is )?(released|licensed|distributed) under the (terms of the )?gnu general public licen[sc]e,? version 2( 0)?( only| or later)?",
-    "gpl-3": r"(this \w+ is )?(released|licensed|distributed) under the (terms of the )?gnu general public licen[sc]e,? version 3( 0)?( only| or later)?",
-    "gpl-redistribute": r"(this program|.*) is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation .*",
-    "gpl-either-2": r".*either version 2 of the license or at your option any later version",
-    "gpl-either-3": r".*either version 3 of the license or at your option any later version",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met.*",
     "bsd-source": r"(\d )?redistributions of source code must retain the above copyright notice .*",
     "bsd-binary": r"(\d )?redistributions in binary form must reproduce the above copyright notice .*",
     "bsd-endorse": r"(\d )?neither the name of .* nor the names of its contributors may be used to endorse .*",
-    "cc-by": r"(this \w+ is )?licensed under (a |the )?(cc by|creative commons attribution)( \d \d)?( international)?( licen[sc]e)?",
-    "cc-by-sa": r"(this \w+ is )?licensed under (a |the )?(cc by sa|creative commons attribution sharealike)( \d \d)?( international)?( licen[sc]e)?",
-    "cc-by-nc": r"(this \w+ is )?licensed under (a |the )?(cc by nc|creative commons attribution noncommercial)( \d \d)?( international)?( licen[sc]e)?",
+    "mpl-1-1": r"(.* )?(under|subject to) the (terms of the )?mozilla public licen[sc]e (version |v ?)?1 1( .*)?",
+    "mpl-2": r"(.* )?(under|subject to) the (terms of the )?mozilla public licen[sc]e (version |v ?)?2( 0)?( .*)?",
+    "epl-1": r"(.* )?under the (terms of the )?eclipse public licen[sc]e (version |v ?)?1 0( .*)?",
+    "epl-2": r"(.* )?under the (terms of the )?eclipse public licen[sc]e (version |v ?)?2( 0)?( .*)?",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license .*",
+    "boost-name": r"(.* )?(released|licensed|distributed) under the boost software licen[sc]e( version 1 0)?( .*)?",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely .*",
+    "unlicense": r"this is free and unencumbered software released into the public domain",
+    "cc0-waiver": r"to the extent possible under law .* (waived|dedicated) all copyright and related (or|and) neighbou?ring rights to .*",
+    "cc0-name": r"(this \w+ is )?(released|licensed|distributed|available) under (the )?(cc0|creative commons (cc0|zero))( 1 0)?( universal)?( licen[sc]e| public domain dedication)?",
 }
 
-#: License rules: name, and the identifiers that must follow one another. Of rules for one
-#: family the longer one stands first and keeps the shorter from matching.
+#: Versions of the GNU licenses, and how the name of each family begins.
+_GNU = {"gpl": ("", ["2", "3"]), "lgpl": ("(lesser |library )", ["2", "2.1", "3"]), "agpl": ("affero ", ["3"])}
+
+#: Conditions that a Creative Commons license may add.
+_CC = {"-sa": " share ?alike", "-nc": " non ?commercial", "-nd": " no ?deriv(ative)?s?( works)?"}
+
+_FOUNDATION = "as published by the free software foundation"
+_LATER = "( only| or later| or any later version| or at your option any later version)?"
+
+for _short, (_name, _versions) in _GNU.items():
+    _license = f"under the (terms (and conditions )?of the )?gnu {_name}general public licen[sc]e"
+    # The notice may name the version itself, or leave it to the next sentence.
+    SENTENCES[f"{_short}-redistribute"] = f"(.* )?redistribute it and or modify it {_license} {_FOUNDATION}( either)?"
+    for _version in _versions:
+        _number = _version.replace(".", " ") + "( 0)?"
+        SENTENCES[f"{_short}-{_version}"] = (
+            f"((this \\w+ is )?(released|licensed|distributed)|(.* )?redistribute it and or modify it) {_license}"
+            f"( {_FOUNDATION})? (version |v ?){_number}{_LATER}( {_FOUNDATION})?"
+        )
+for _version in ("2", "2.1", "3"):
+    SENTENCES[f"version-{_version}"] = f"version {_version.replace('.', ' ')}( 0)? of the licen[sc]e{_LATER}( .*)?"
+for _more in ("", "-sa", "-nc", "-nd", "-nc-sa", "-nc-nd"):
+    _words = "".join(_CC[f"-{_part}"] for _part in _more.split("-")[1:])
+    SENTENCES[f"cc-by{_more}"] = (
+        rf"(this \w+ is )?(released|licensed|distributed) under (a |the )?(cc by{_more.replace('-', ' ')}|creative commons attribution{_words})( \d \d)?( international)?( licen[sc]e)?"
+    )
+
+#: License rules: name, and the identifiers that must follow one another; those in one string
+#: with no other known sentence between them. A version counts for the license named just before.
 RULES = {
     "MIT": [["mit-name"], ["mit-grant", "mit-notice", "as-is"]],
     "ISC": [["isc-grant", "as-is"]],
     "Apache-2.0": [["apache-2"]],
-    "GPL-2.0": [["gpl-2"], ["gpl-redistribute", "gpl-either-2"], ["gpl-either-2"]],
-    "GPL-3.0": [["gpl-3"], ["gpl-redistribute", "gpl-either-3"], ["gpl-either-3"]],
+    "GPL-2.0": [["gpl-2"], ["gpl-redistribute version-2"]],
+    "GPL-3.0": [["gpl-3"], ["gpl-redistribute version-3"]],
+    "LGPL-2.0": [["lgpl-2"], ["lgpl-redistribute version-2"]],
+    "LGPL-2.1": [["lgpl-2.1"], ["lgpl-redistribute version-2.1"]],
+    "LGPL-3.0": [["lgpl-3"], ["lgpl-redistribute version-3"]],
+    "AGPL-3.0": [["agpl-3"], ["agpl-redistribute version-3"]],
+    "MPL-1.1": [["mpl-1-1"]],
+    "MPL-2.0": [["mpl-2"]],
+    "EPL-1.0": [["epl-1"]],
+    "EPL-2.0": [["epl-2"]],
+    "BSL-1.0": [["boost-name"], ["boost-grant"]],
+    "Zlib": [["zlib-grant"]],
+    "Unlicense": [["unlicense"]],
+    "CC0-1.0": [["cc0-name"], ["cc0-waiver"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
     "CC-BY": [["cc-by"]],
     "CC-BY-SA": [["cc-by-sa"]],
     "CC-BY-NC": [["cc-by-nc"]],
+    "CC-BY-ND": [["cc-by-nd"]],
+    "CC-BY-NC-SA": [["cc-by-nc-sa"]],
+    "CC-BY-NC-ND": [["cc-by-nc-nd"]],
 }
 
 #: A longer rule that rules out a shorter one.
 STRONGER = {"BSD-2-Clause": "BSD-3-Clause"}
 
 #: Every known sentence holds one of these, so other sentences need no look-up.
-_HINT = r"licen[sc]e|permission|permitted|redistribut|software|endorse"
+_HINT = r"licen[sc]e|permission|permitted|redistribut|software|endorse|neighbou?ring\s+rights|cc0|creative\s+commons|cc[ -]by"
+
+#: A line that ends in one of these words goes on in the next, whatever that begins with.
+_GOES_ON = "the|a|of|under|by|version|gnu|general|lesser|library|affero|public|free|mozilla|eclipse|creative|commons|apache|mit"
+
+#: Where sentences end: at a mark and a blank (but not in "v. 2.0"), a blank line, a line end
+#: before a capital or digit, and before the version that a GNU notice names last.
+_ENDS = (
+    r"(?<=[.!?;:])(?<!\b[vV]\.)\s+|\n\s*\n"
+    rf"|(?<!\b(?i:{_GOES_ON})\r?)\n(?=[\p{{Lu}}\d])(?!Foundation\b|License\b|Version\b)"
+    r"|\s(?=(?i:version\W+\d[\d.]*\W+of\W+the\W+licen[sc]e))"
+)
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known license sentences of a text, in order."""
-    # A sentence ends at a blank line, a line end after a full sentence, or a mark and a blank.
-    lines = F.split(text, r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=[\p{Lu}\d])")
+    lines = F.split(text, _ENDS)
     hinted = F.filter(lines, lambda s: s.rlike("(?i)" + _HINT))
     normal = F.transform(hinted, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
 

@@ -125,6 +125,32 @@ def test_licenses(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_license_notices(spark):
+    gnu = (
+        "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public\nLicense as published by\n"
+        "the Free Software Foundation{} either\nversion {} of the License, or\n(at your option) any later version.\n\nThis program is distributed in the hope that it will be useful."
+    )
+    only = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License{} as published by the Free Software Foundation{}."
+    cases = {
+        gnu.format(":", "", ",", "3"): ["GPL-3.0"], gnu.format(";", "", ";", "2"): ["GPL-2.0"],
+        gnu.format(":", "Affero ", ",", "3"): ["AGPL-3.0"], gnu.format(":", "Lesser ", ",", "3"): ["LGPL-3.0"],
+        gnu.format(";", "Lesser ", ";", "2.1"): ["LGPL-2.1"], gnu.format(";", "Library ", ";", "2"): ["LGPL-2.0"],
+        "# " + gnu.format(";", "Lesser ", ";", "2.1").replace("\n", "\n# "): ["LGPL-2.1"],
+        gnu.format(";", "", ";", "2") + "\n" + gnu.format(":", "Lesser ", ",", "3"): ["GPL-2.0", "LGPL-3.0"],
+        only.format(" version 2 only,", ""): ["GPL-2.0"], only.format("", "; version 2 of the License"): ["GPL-2.0"], only.format("", ", version 2"): ["GPL-2.0"],
+        "Either version 3 of the License, or (at your option) any later version.": [],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "To the extent possible under law, the authors have waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "Released under CC0 1.0 Universal.": ["CC0-1.0"], "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA"],
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "A title\nReleased under the MIT License\nAnother line": ["MIT"],
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(rows).collect()}
+    assert found == dict(enumerate(cases.values()))
+
+
 def test_toxicity_with_texts_of_their_own(spark):
     rows = spark.createDataFrame([(i, "zorgwit " * 9 if i % 2 else "fine words", i % 2) for i in range(40)], "doc_id long, text string, label int")
     labels, texts = rows.select("doc_id", "label"), rows.select("doc_id", "text")
