@@ -1,5 +1,5 @@
 """Ready jobs over the corpus tables: each takes (spark, root), where ``root`` holds the tables
-``documents``, ``labels`` and ``embeddings``, and returns its result.
+``documents``, ``labels``, ``benchmark`` and ``embeddings``, and returns its result.
 
 Vocabulary files are looked up in the folder that the environment variable TOKENIZER_DIR names.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from .shipping import ship_package
-from . import bpe_roundtrip, context_tree, licenses, ngram_join, packing, repeats, token_cache, toxicity, vector_links, vector_search
+from . import bpe_roundtrip, context_tree, licenses, ngram_join, packing, repeats, term_scan, token_cache, toxicity, vector_links, vector_search
 
 #: Words end at any of these.
 _WHITE = r"[ \t\n\x0B\f\r]+"
@@ -100,3 +100,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests."""
     return bpe_roundtrip.code_digests(_table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return term_scan.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
