@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # Content types the loader accepts as JSON; 'application/geo+json' is deliberately not among them.
 JSON_CONTENT_TYPES = ("application/json",)
 
-# A feed body with every feature's geometry and properties kept as JSON text.
-FEED_BODY_SCHEMA = "features array<struct<id string, geometry string, properties string>>"
+# A feature with its geometry and properties kept as JSON text.
+FEATURE_SCHEMA = "id string, geometry string, properties string"
 
 # Properties the events table declares, with their types.
 EVENT_PROPERTY_TYPES = [
@@ -57,8 +57,10 @@ def is_json_object(body: Column) -> Column:
 
 
 def parse_feed_body(body: Column) -> Column:
-    """The features list of a feed body: id, geometry and properties as JSON text."""
-    return F.from_json(body, FEED_BODY_SCHEMA)
+    """The features list of a feed body: id, geometry and properties as JSON text. Each entry is
+    read by itself: one that is no feature has nulls and costs no other."""
+    entries = F.from_json(body, "features array<string>")["features"]
+    return F.struct(F.transform(entries, lambda e: F.from_json(e, FEATURE_SCHEMA)).alias("features"))
 
 
 def with_property_maps(parsed: Column) -> Column:
@@ -102,41 +104,33 @@ def json_kind(v: Column, raw: Column) -> Column:
 
 # --- XML lists -------------------------------------------------------------------------------
 
-def _element_path(tag: str) -> str:
-    # Elements named exactly ``tag`` strictly below the root; Spark's XPath matches prefixed
-    # names by local name, so prefixed or default-namespaced elements are excluded by name.
-    return f'/*//*[name()="{tag}"][not(ancestor-or-self::*/@xmlns)]'
+def _element_reader():
+    """A function for tasks; being local, it travels with the job, without this package."""
+    def read(bodies, tags):
+        import pandas as pd
+        from xml.etree import ElementTree
 
+        def texts(body, tag):
+            try:
+                root = ElementTree.fromstring(body or "")
+            except ElementTree.ParseError:
+                return None
+            return [e.text for e in root.iter(tag) if e is not root]
 
-def element_texts(body: Column, tag: str) -> Column:
-    """Per element, in document order, its text before the first child (null when none)."""
-    p = _element_path(tag)
-    return F.xpath(body, F.lit(f"{p}/node()[1][self::text()] | {p}[not(node()[1][self::text()])]"))
-
+        return pd.Series([texts(*pair) for pair in zip(bodies, tags)], dtype=object)
 
-def element_count(body: Column, tag: str) -> Column:
-    return F.xpath_int(body, F.lit(f"count({_element_path(tag)})"))
+    return read
 
 
-# Encloses a body for the check below; no list has elements of this name.
-_ENVELOPE = "landed-body-envelope"
+def element_texts(body: Column, tag: str) -> Column:
+    """Per element named ``tag`` without a namespace, at any depth below the root and in document
+    order, its text before the first child element (null when there is none). Null for a body
+    that isn't well-formed XML; Spark's own ``xpath`` would end the job there."""
+    return F.pandas_udf(_element_reader(), "array<string>")(body, F.lit(tag))
 
 
 def is_well_formed_xml(body: Column) -> Column:
-    """Screen before ``xpath``, which fails the task on malformed input: markup that is balanced
-    and has one root element with no text beside it.
-
-    The body is enclosed in one more element, so that what stands beside the root can be counted.
-    """
-    content = F.regexp_replace(body, r"^\s*<\?xml[^>]*\?>|<!DOCTYPE[^>\[]*(\[[^\]]*\])?\s*>", "")
-    enclosed = F.concat(F.lit(f"<{_ENVELOPE}>"), content, F.lit(f"</{_ENVELOPE}>"))
-    parsed = F.from_xml(enclosed, "_probe string, _corrupt_record string",
-                        {"rowTag": "_", "columnNameOfCorruptRecord": "_corrupt_record",
-                         "mode": "PERMISSIVE"})
-    balanced = (body.isNotNull() & starts_with_tag(body) & ~body.contains(_ENVELOPE)
-                & parsed["_corrupt_record"].isNull())
-    beside = F.xpath_int(enclosed, F.lit("count(/*/*) + 2 * count(/*/text()[normalize-space()])"))
-    return F.when(balanced, beside == 1).otherwise(False)
+    return element_texts(body, "").isNotNull()
 
 
 def xml_format(content_type: Column, body: Column) -> Column:

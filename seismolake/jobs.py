@@ -51,7 +51,9 @@ def filter_min_magnitude(spark: SparkSession, root: str, threshold: float = 2.5)
 
 
 def add_time_partitions(spark: SparkSession, root: str) -> DataFrame:
-    keyed, _rejects = ev.add_time_partitions(src.quake_events(spark, root))
+    """The hour keys of every delivery; those without a time go to a reject table."""
+    keyed, rejects = ev.add_time_partitions(src.quake_events(spark, root))
+    rejects.write.parquet(_lake(spark, "time-keys").rejects("quake_events"))
     return keyed
 
 

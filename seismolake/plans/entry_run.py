@@ -14,13 +14,13 @@ ENTRY_SCHEMA = "entity string, outcome string, rows bigint, run_ok boolean"
 
 def ingest_entry_run(spark: SparkSession, lookups: DataFrame, responses: DataFrame,
                      lake: Lake) -> tuple[DataFrame, bool]:
-    """Refresh catalogs, then contributors, then load events; a failure never stops the rest."""
-    outcomes = [refresh_list(spark, lookups, lake, "catalogs"),
-                refresh_list(spark, lookups, lake, "contributors")]
+    """Refresh catalogs, then contributors, then load events; a failure never stops the rest.
+    A list whose latest answer failed keeps its table."""
+    outcomes = [refresh_list(spark, lookups, lake, entity, latest_only=True) for entity in ("catalogs", "contributors")]
     try:
         loaded = incremental_load(spark, responses, lake)["outcomes"]
-        # Only this run's answers count: none at all, or none but failed ones, is a failure.
-        ok = loaded.get("ok", 0) + loaded.get("empty", 0) > 0
+        # Only answers of this run that brought rows count.
+        ok = loaded.get("ok", 0) > 0
         outcomes.append({"entity": "events", "outcome": "ok" if ok else "failed",
                          "rows": read_events(spark, lake).count(),
                          "error": None if ok else "no successful answer"})

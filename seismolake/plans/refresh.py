@@ -32,20 +32,24 @@ def list_rows(elements: DataFrame, entity: str) -> DataFrame:
 
 
 def refresh_list(spark: SparkSession, lookups: DataFrame, lake: Lake, entity: str,
-                 run_id: int | None = None) -> dict:
-    """Refresh one list table; returns its outcome ('ok' or 'failed') and element count."""
+                 run_id: int | None = None, latest_only: bool = False) -> dict:
+    """Refresh one list table; returns its outcome ('ok' or 'failed') and element count.
+
+    When the latest answer failed, the newest successful one before it is used, or, with
+    ``latest_only``, none.
+    """
     try:
         attempt = _latest_attempt(lookups, entity).first()
         elements, _ = extract_elements(lookups, entity)
         newest = elements.agg(F.max(F.struct("requested_at", "request_id")).alias("k")).first()["k"]
         path = lake.table(entity)
-        if newest is not None:
+        ok = attempt is not None and attempt["outcome"] == "ok"
+        if newest is not None and (ok or not latest_only):
             current = describe_table(spark, path)
             stored = read_table(spark, path).select("request_id").limit(1).collect() if current else []
             if not stored or stored[0]["request_id"] != newest["request_id"]:
                 rows = list_rows(elements.filter(F.col("request_id") == newest["request_id"]), entity)
                 overwrite_table(spark, rows, path)
-        ok = attempt is not None and attempt["outcome"] == "ok"
         out = {"entity": entity, "outcome": "ok" if ok else "failed",
                "rows": attempt["elements"] if ok else None,
                "error": None if ok else (attempt["reason"] if attempt else "no_response")}

@@ -29,7 +29,8 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, or
         create_table(spark, path, schema, partition_cols)
     incoming = best_per_key(conform(batch, schema), key, order)
     stored = read_table(spark, path)
-    moved = stored.join(incoming.select(key), key, "left_semi").select(*partition_cols)
+    ids = incoming.select(F.col(key).alias("_incoming"))
+    moved = stored.join(ids, F.col(key).eqNullSafe(F.col("_incoming")), "left_semi").select(*partition_cols)
     affected = moved.unionByName(incoming.select(*partition_cols)).distinct()
     candidates = stored.join(affected, partition_cols, "left_semi")
     merged = best_per_key(candidates.unionByName(incoming), key, order)

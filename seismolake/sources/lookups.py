@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payloads import (element_count, element_texts, is_json_content,
-                                  is_well_formed_xml, starts_with_tag, xml_format)
+from ..functions.payloads import element_texts, is_json_content, starts_with_tag, xml_format
 
 # The element each list entity holds.
 LIST_TAGS = {"catalogs": "Catalog", "contributors": "Contributor"}
 
 
-def _tag_of(entity_col):
-    expr = F.lit(None).cast("string")
-    for entity, tag in LIST_TAGS.items():
-        expr = F.when(entity_col == entity, F.lit(tag)).otherwise(expr)
-    return expr
+def _with_names(responses: DataFrame) -> DataFrame:
+    """Add ``names``, the texts of each answer's list elements; null for malformed bodies."""
+    names = [F.when(F.col("entity") == entity, F.col(f"_{entity}")) for entity in LIST_TAGS]
+    read = responses.withColumns({f"_{entity}": element_texts(F.col("body"), tag) for entity, tag in LIST_TAGS.items()})
+    # A body of another entity is read too, if only to see whether it's well-formed.
+    other = F.when(F.col(f"_{next(iter(LIST_TAGS))}").isNotNull(), F.array().cast("array<string>"))
+    return read.withColumn("names", F.coalesce(*names, other)).drop(*[f"_{entity}" for entity in LIST_TAGS])
 
 
 def validate_lookups(responses: DataFrame) -> DataFrame:
@@ -26,12 +27,9 @@ def validate_lookups(responses: DataFrame) -> DataFrame:
     leading '<', malformed XML, no list element below the root ('empty'), else ok.
     """
     status, ct, body = F.col("status"), F.col("content_type"), F.col("body")
-    well_formed = is_well_formed_xml(body)
-    xml_ok = (status == 200) & xml_format(ct, body) & well_formed
-    count = F.lit(None).cast("int")
-    for entity, tag in LIST_TAGS.items():
-        count = F.when(xml_ok & (F.col("entity") == entity), element_count(body, tag)).otherwise(count)
-    df = responses.withColumn("elements", count)
+    well_formed = F.col("names").isNotNull()
+    xml_ok = (status == 200) & xml_format(ct, body) & well_formed & F.col("entity").isin(*LIST_TAGS)
+    df = _with_names(responses).withColumn("elements", F.when(xml_ok, F.size("names")))
     o = (F.when(status.isNull(), F.struct(F.lit("failed"), F.lit("no_response")))
          .when(status != 200, F.struct(F.lit("failed"), F.lit("http_error")))
          .when(is_json_content(ct), F.struct(F.lit("failed"), F.lit("json_body")))
@@ -42,7 +40,7 @@ def validate_lookups(responses: DataFrame) -> DataFrame:
                F.struct(F.lit("failed"), F.lit("empty")))
          .otherwise(F.struct(F.lit("ok"), F.lit(None).cast("string"))))
     return (df.withColumn("_o", o).withColumn("outcome", F.col("_o.col1"))
-            .withColumn("reason", F.col("_o.col2")).drop("_o"))
+            .withColumn("reason", F.col("_o.col2")).drop("_o", "names"))
 
 
 def extract_elements(responses: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
@@ -51,14 +49,13 @@ def extract_elements(responses: DataFrame, entity: str) -> tuple[DataFrame, Data
     Returns (elements: request_id, requested_at, position, name; rejected: request_id, reason).
     The name is the element text before its first child, untrimmed, null when absent.
     """
-    tag = LIST_TAGS[entity]
-    mine = responses.filter(F.col("entity") == entity)
+    mine = _with_names(responses.filter(F.col("entity") == entity))
     status, ct, body = F.col("status"), F.col("content_type"), F.col("body")
     qualifies = (status == 200) & xml_format(ct, body)
-    good = qualifies & is_well_formed_xml(body)
+    good = F.coalesce(qualifies & F.col("names").isNotNull(), F.lit(False))
     elements = (mine.filter(good)
                 .select("request_id", "requested_at",
-                        F.posexplode(element_texts(body, tag)).alias("position", "name"))
+                        F.posexplode("names").alias("position", "name"))
                 .withColumn("position", F.col("position").cast("int")))
     rejected = mine.filter(~good).select(
         "request_id", F.when(~F.coalesce(qualifies, F.lit(False)), F.lit("not_xml"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pandas as pd
 import pytest
 
 from seismolake import jobs
+from seismolake.sources.lookups import extract_elements, validate_lookups
 
 from . import xml_plain as ref
 
@@ -80,3 +82,32 @@ def test_contributor_counts_flag_unlisted_networks(spark, sf_small):
     assert counts and all(r.listed == (net in listed) for net, r in counts.items())
     unknown = jobs.unknown_contributor_events(spark, sf_small)
     assert unknown.filter(unknown.net.isin(list(listed))).count() == 0
+
+
+# Made-up answers for the test: forms of XML that parsers are strict or lenient about.
+FORMS = {
+    "\n<?xml version='1.0'?><r><Catalog>a</Catalog></r>": None,
+    "<r><Catalog>a</Catalog></r><!DOCTYPE r>": None,
+    "<?xml version='1.0' bad?><r/>": None,
+    "<r><Catalog>a</Catalog></r><s/>": None,
+    "": None,
+    None: None,
+    "<Catalog><Catalog>a<![CDATA[<b>]]>c<x/>d</Catalog></Catalog>": ["a<b>c"],
+    "<r><Catalog><!-- note -->a</Catalog><Catalog><x/>b</Catalog></r>": ["a", None],
+    "<!DOCTYPE r [<!ENTITY who 'us'>]><r><g><Catalog>&who;</Catalog></g></r>": ["us"],
+    "<r xmlns:p='q'><p:Catalog>a</p:Catalog><Catalog xmlns='q'>b</Catalog><catalog>c</catalog></r>": [],
+    "<?xml version='1.0' encoding='ISO-8859-1'?>\n<r><Catalog> é </Catalog></r>\n": [" é "],
+}
+
+
+def test_no_form_of_xml_ends_the_job(spark):
+    rows = [(i, "catalogs", datetime(2026, 1, 1 + i), 200, "text/xml", body, None) for i, body in enumerate(FORMS)]
+    answers = spark.createDataFrame(rows, "request_id long, entity string, requested_at timestamp, status int, content_type string, body string, error string")
+    elements, rejected = extract_elements(answers, "catalogs")
+    names: dict = {}
+    for r in elements.orderBy("request_id", "position").collect():
+        names.setdefault(r.request_id, []).append(r.name)
+    assert names == {i: found for i, found in enumerate(FORMS.values()) if found}
+    assert {r.request_id for r in rejected.collect()} == {i for i, found in enumerate(FORMS.values()) if found is None}
+    outcomes = {r.request_id: (r.reason, r.elements) for r in validate_lookups(answers).collect()}
+    assert outcomes == {i: ("malformed", None) if found is None else (None if found else "empty", len(found)) for i, found in enumerate(FORMS.values())}

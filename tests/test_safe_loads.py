@@ -16,6 +16,7 @@ from seismolake.plans.lake import Lake
 from seismolake.plans.state import mark_value
 from seismolake.session import fresh_dir
 from seismolake.sinks.tables import overwrite_table, read_table
+from seismolake.sources.feed import explode_features
 
 HOUR = 1_774_828_800_000  # 2026-03-30T00:00:00 UTC
 ANSWER = ("request_id long, entity string, requested_at timestamp, window_start string, window_end string, "
@@ -72,6 +73,30 @@ def test_an_ingest_run_is_judged_by_its_own_answers(spark, lake):
     outcome = lambda rows: {r.entity: r.outcome for r in ingest_entry_run(spark, lists, spark.createDataFrame(rows, ANSWER), lake)[0].collect()}
     assert outcome([good])["events"] == "ok"
     assert outcome([good, bad])["events"] == "failed"
+    assert outcome([good, bad, answer(3, features())])["events"] == "failed"
+
+
+def test_an_ingest_run_keeps_a_list_whose_latest_answer_failed(spark, lake):
+    # Made-up lists for the test.
+    fields = "request_id long, entity string, requested_at timestamp, status int, content_type string, body string, error string"
+    lists = lambda *answers: spark.createDataFrame([(i, "catalogs", datetime(2026, 1, i), status, "text/xml", f"<r><Catalog>{i}</Catalog></r>", None) for i, status in answers], fields)
+    events = spark.createDataFrame([], ANSWER)
+    for answers, outcome in ([(1, 200)], "ok"), ([(1, 200), (2, 200), (3, 500)], "failed"):
+        found = {r.entity: r for r in ingest_entry_run(spark, lists(*answers), events, lake)[0].collect()}
+        assert found["catalogs"].outcome == outcome
+        assert [r.catalog_name for r in read_table(spark, lake.table("catalogs")).collect()] == ["1"]
+
+
+def test_an_odd_entry_costs_no_other_event(spark, lake):
+    body = features(("a", HOUR), ("b", HOUR))
+    odd = body.replace('"features": [', '"features": [5, "text", null, [1], {"id": 7, "properties": [2]}, ')
+    rows = spark.createDataFrame([answer(1, odd), answer(2, '{"features": [5]}')], ANSWER)
+    assert {r.request_id: (r.outcome, r.features) for r in response_validation(rows).collect()} == {1: ("ok", 7), 2: ("ok", 1)}
+    found, malformed = explode_features(rows)
+    assert malformed.isEmpty()
+    assert {(r.request_id, r.position): r.id for r in found.collect()} == {(1, 0): None, (1, 1): None, (1, 2): None, (1, 3): None, (1, 4): "7", (1, 5): "a", (1, 6): "b", (2, 0): None}
+    incremental.incremental_load(spark, rows, lake)
+    assert stored(spark, lake) == ["a", "b"]
 
 
 def test_a_failing_overwrite_keeps_the_old_table(spark, lake):
