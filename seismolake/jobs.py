@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.timekeys import MS_PER_HOUR, parse_utc_text, timestamp_text
+from .functions.timekeys import MS_PER_HOUR, epoch_ms, parse_utc_text, timestamp_text
 from .operators import contributors as contrib
 from .operators import events as ev
 from .operators import coverage, curated, profiles, responses, revisions, sketches, topk
 from .operators.forecast import hourly_volume_forecast as _forecast
-from .plans import entry_run, extracts, incremental, refresh, runlog, state
+from .plans import activity, entry_run, extracts, incremental, purge, refresh, runlog, state
 from .plans.lake import Lake
 from .session import fresh_dir
 from .sinks.tables import overwrite_table, read_table, replace_partitions, summarise_tables
@@ -256,6 +256,24 @@ def event_version_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def activity_report_refresh(spark: SparkSession, root: str, split: str = "2026-02-15T00:00:00") -> DataFrame:
+    """The daily activity report, built from the deliveries before ``split`` and refreshed with
+    the others, which arrive twice."""
+    lake = _lake(spark, "activity")
+    deliveries, early = src.quake_events(spark, root), epoch_ms("fetched_at") < parse_utc_text(split)
+    for batch in (deliveries.where(early), deliveries.where(~early), deliveries.where(~early)):
+        activity.refresh_activity(spark, batch, lake)
+    return activity.read_activity(spark, lake)
+
+
+def purge_deleted_events(spark: SparkSession, root: str, split: str = "2026-02-15T00:00:00") -> DataFrame:
+    """Hour partitions of the events known at ``split``, before and after events that were deleted
+    at the source, then or later, are removed."""
+    deliveries = src.quake_events(spark, root)
+    early = deliveries.where(epoch_ms("fetched_at") < parse_utc_text(split))
+    return purge.purge_report(spark, early, deliveries, _lake(spark, "purge"))
+
+
 # --- marks and run log ------------------------------------------------------------------
 
 def advance_state(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,10 @@ class Lake:
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def listed(self, name: str) -> str:
+        """The name in Spark's catalog of a table whose partitions are listed there."""
+        return f"{self.root.rsplit('/', 1)[-1]}_{name}".replace("-", "_")
+
     @property
     def marks(self) -> str:
         return f"{self.root}/_state/marks"

@@ -1,4 +1,4 @@
-"""Create, read, overwrite, append, replace partitions of, and delete-insert into lake tables.
+"""Create, read, overwrite and append to lake tables, and replace their partitions.
 
 A table is a folder of Parquet files, partitioned by directory, plus a ``_table`` record
 holding its declared schema and partition columns (names starting with '_' are invisible to
@@ -14,7 +14,7 @@ import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -207,36 +207,6 @@ def match_partitions(stored: DataFrame, batch: DataFrame, keys=KEYS) -> DataFram
         "replaced", F.coalesce("replaced", F.lit(False)))
 
 
-def delete_insert(spark: SparkSession, path: str, predicate: Column, batch: DataFrame,
-                  staging: str) -> None:
-    """Delete stored rows where ``predicate`` is true (null keeps the row), then add ``batch``.
-
-    The partitions holding deleted rows or batch rows are rebuilt in a staging folder and
-    swapped in with one dynamic overwrite, so no reader sees deleted rows gone while the batch
-    is missing. A partition left with no rows is overwritten by an empty file. A missing table
-    is created from the batch and the predicate ignored. Batch rows are not checked against it.
-    """
-    info = describe_table(spark, path)
-    if info is None:
-        append_table(spark, batch, path)
-        return
-    parts = list(info.partition_cols)
-    schema = merged_schema(info.schema, batch.schema, parts)
-    stored = read_table(spark, path)
-    doomed = F.coalesce(predicate, F.lit(False))
-    hit = stored.filter(doomed).select(*parts).distinct()
-    affected = hit.unionByName(batch.select(*parts)).distinct()
-    keep = stored.join(affected, parts, "left_semi").filter(~doomed)
-    rebuilt = conform(keep, schema).unionByName(conform(batch, schema))
-    _write(rebuilt, staging, "overwrite", (), dynamic=False)
-    staged = spark.read.schema(schema).parquet(staging)
-    emptied = hit.join(staged.select(*parts).distinct(), parts, "left_anti").collect()
-    if schema != info.schema:
-        _write_meta(spark, path, schema, parts)
-    _write(_balanced(staged, parts), info.rows, "overwrite", parts, dynamic=True)
-    empty_partitions(spark, info.rows, emptied, schema, parts)
-
-
 def empty_partitions(spark: SparkSession, path: str, partitions, schema: StructType,
                      partition_cols) -> None:
     """Overwrite each listed partition (rows of key values) with a file holding no rows.
