@@ -16,7 +16,7 @@ from .operators import contributors as contrib
 from .operators import events as ev
 from .operators import coverage, curated, profiles, responses, revisions, sketches, topk
 from .operators.forecast import hourly_volume_forecast as _forecast
-from .plans import activity, entry_run, extracts, incremental, purge, refresh, runlog, state
+from .plans import activity, entry_run, extracts, incremental, open_properties, purge, refresh, runlog, state
 from .plans.lake import Lake
 from .session import fresh_dir
 from .sinks.tables import overwrite_table, read_table, replace_partitions, summarise_tables
@@ -329,6 +329,13 @@ def incremental_event_load(spark: SparkSession, root: str) -> DataFrame:
     return incremental.read_events(spark, lake)
 
 
+def open_property_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every property value of the feed's events, from a table with a column for each property."""
+    lake = _lake(spark, "open-properties")
+    open_properties.load_open_properties(spark, src.feed_responses(spark, root), lake)
+    return open_properties.property_values(spark, lake)
+
+
 def stored_table_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows and partitions of each lake table after a load, from what is stored."""
     lake = _lake(spark, "summary")

@@ -14,7 +14,7 @@ import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -83,21 +83,30 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
             return spark.createDataFrame([], StructType([]))
         return spark.createDataFrame([], schema)
     df = spark.read.schema(info.schema).parquet(info.rows)
-    return df.select(*(schema.fieldNames() if schema else info.schema.fieldNames()))
+    return df.select(*columns_of(schema or info.schema))
+
+
+def columns_of(schema: StructType) -> list[Column]:
+    """The columns of a schema, whatever characters their names hold."""
+    return [named(n) for n in schema.fieldNames()]
+
+
+def named(column: str) -> Column:
+    return F.col("`" + column.replace("`", "``") + "`")
 
 
 def conform(batch: DataFrame, schema: StructType) -> DataFrame:
     """Cast batch columns to the table's types and order; table columns it lacks become null."""
     have = set(batch.columns)
     return batch.select(*[
-        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+        (named(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields])
 
 
 def merged_schema(table: StructType, batch: StructType, partition_cols) -> StructType:
     """Table columns in their order and types, then new batch columns, partition columns last."""
     names = set(table.fieldNames())
-    extra = [StructField(f.name, f.dataType, True) for f in batch.fields if f.name not in names]
+    extra = [StructField(f.name, f.dataType, True, f.metadata) for f in batch.fields if f.name not in names]
     return _ordered(StructType(table.fields + extra), partition_cols)
 
 
@@ -141,7 +150,7 @@ def overwrite_table(spark: SparkSession, batch: DataFrame, path: str, partition_
     """
     schema = _ordered(batch.schema, partition_cols)
     rows = f"{path}/_rows-{uuid.uuid4().hex[:12]}"
-    _write(_balanced(batch.select(*schema.fieldNames()), partition_cols), rows, "errorifexists",
+    _write(_balanced(batch.select(*columns_of(schema)), partition_cols), rows, "errorifexists",
            partition_cols, dynamic=False)
     _write_meta(spark, path, schema, partition_cols, rows)
 
