@@ -16,7 +16,7 @@ from .operators import contributors as contrib
 from .operators import events as ev
 from .operators import coverage, curated, profiles, responses, revisions, sketches, topk
 from .operators.forecast import hourly_volume_forecast as _forecast
-from .plans import activity, entry_run, extracts, incremental, open_properties, purge, refresh, runlog, state
+from .plans import activity, catch_up, entry_run, extracts, incremental, open_properties, purge, refresh, runlog, state
 from .plans.lake import Lake
 from .session import fresh_dir
 from .sinks.tables import overwrite_table, read_table, replace_partitions, summarise_tables
@@ -368,8 +368,21 @@ def event_history_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catch_up_runs(spark: SparkSession, root: str, cap: int = 20_000) -> DataFrame:
-    lake = _lake(spark, "catch-up")
-    return incremental.catch_up_runs(spark, src.quake_events(spark, root), lake, cap)
+    runs = catch_up.catch_up_runs(spark, src.quake_events(spark, root), _lake(spark, "catch-up"), cap)
+    return runs.select("seq", "first_time", "last_time", "rows")
+
+
+def catch_up_runs_resumed(spark: SparkSession, root: str, cap: int = 20_000, stop_after_runs: int = 3) -> DataFrame:
+    """The same runs when the catch-up stops after some of them and starts again."""
+    lake, deliveries = _lake(spark, "catch-up"), src.quake_events(spark, root)
+    catch_up.catch_up_runs(spark, deliveries, lake, cap, stop_after_runs)
+    return catch_up.catch_up_runs(spark, deliveries, lake, cap)
+
+
+def history_request_plan(spark: SparkSession, root: str, limit: int = 20_000) -> DataFrame:
+    """The fewest requests that fetch all current events again below the feed's row limit."""
+    events, _ = curated.curated_events(src.quake_events(spark, root))
+    return catch_up.plan_history_requests(events, limit, _lake(spark, "history-requests").staging("plan"))
 
 
 def resume_gap_loss(spark: SparkSession, root: str, run1_end: str = "2026-02-15T12:30:00") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seismolake import jobs
 from seismolake.plans import incremental as inc
+from seismolake.plans.catch_up import catch_up_runs
 from seismolake.plans.lake import Lake
 from seismolake.plans.runs import read_runs
 from seismolake.plans.state import mark_value
@@ -121,8 +122,8 @@ def test_backfill_resumes_after_a_stop(spark, lake, sf_tiny):
 def test_catch_up_takes_every_row_once_and_resumes(spark, lake, sf_small):
     events = quake_events(spark, sf_small)
     total = events.filter(F.col("properties.time").isNotNull()).count()
-    inc.catch_up_runs(spark, events, lake, cap=4000, stop_after_runs=1)
-    runs = inc.catch_up_runs(spark, events, lake, cap=4000).orderBy("seq").collect()
+    catch_up_runs(spark, events, lake, cap=4000, stop_after_runs=1)
+    runs = catch_up_runs(spark, events, lake, cap=4000).orderBy("seq").collect()
     assert [r.seq for r in runs] == list(range(1, len(runs) + 1))
     assert sum(r.rows for r in runs) == total
     assert all(r.rows >= 4000 for r in runs[:-1])
