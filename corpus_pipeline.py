@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.llm import ngram_join, packing, queries, repeats, toxicity
-from seismolake.llm.components import stored
 from seismolake.llm.shipping import ship_package
 from seismolake.llm.sieve import without_ids
+from seismolake.operators.components import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

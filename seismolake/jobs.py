@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from .functions.timekeys import MS_PER_HOUR, epoch_ms, parse_utc_text, timestamp_text
 from .operators import contributors as contrib
 from .operators import events as ev
-from .operators import coverage, curated, profiles, responses, revisions, sketches, topk
+from .operators import coverage, curated, duplicates, profiles, responses, revisions, sketches, topk
 from .operators.forecast import hourly_volume_forecast as _forecast
-from .plans import activity, catch_up, entry_run, extracts, incremental, open_properties, purge, refresh, runlog, state
+from .plans import activity, attribution, catch_up, change_feed, entry_run, extracts, incremental, open_properties, purge, refresh, runlog, state
 from .plans.lake import Lake
 from .session import fresh_dir
 from .sinks.tables import overwrite_table, read_table, replace_partitions, summarise_tables
@@ -214,6 +214,10 @@ def uncovered_windows(spark: SparkSession, root: str) -> DataFrame:
     return coverage.uncovered_windows(src.feed_responses(spark, root))
 
 
+def vanished_events(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.vanished_events(src.feed_responses(spark, root))
+
+
 def lookup_response_validation(spark: SparkSession, root: str) -> DataFrame:
     return responses.lookup_response_validation(src.lookup_responses(spark, root))
 
@@ -249,6 +253,12 @@ def curated_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, lake.table("curated_events"))
 
 
+def duplicate_quakes(spark: SparkSession, root: str) -> DataFrame:
+    """Current events that several ids stand for, as when several networks report one quake."""
+    events, _ = curated.curated_events(src.quake_events(spark, root))
+    return duplicates.duplicate_quakes(events)
+
+
 def event_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Write the history of all event versions, to query the catalog as of any past moment."""
     path = _lake(spark, "history").table("event_version_history")
@@ -336,6 +346,16 @@ def open_property_load(spark: SparkSession, root: str) -> DataFrame:
     return open_properties.property_values(spark, lake)
 
 
+def load_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What each run of the incremental load changed in the events table, by event."""
+    return change_feed.load_change_feed(spark, src.feed_responses(spark, root), _lake(spark, "change-feed"))
+
+
+def run_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each ingest run logged against the deliveries that arrived in its time."""
+    return attribution.run_delivery_audit(spark, src.quake_events(spark, root), src.load_runs(spark, root), _lake(spark, "audit"))
+
+
 def stored_table_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows and partitions of each lake table after a load, from what is stored."""
     lake = _lake(spark, "summary")

@@ -1,4 +1,5 @@
-"""Which times the feed's successful requests covered, and which none ever did."""
+"""Which times the feed's successful requests covered, which none ever did, and which events are
+missing from answers that covered them."""
 
 from __future__ import annotations
 
@@ -6,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timekeys import MS_PER_DAY, utc_text
-from ..sources.feed import validate_responses
+from ..sources.feed import feature_rows, validate_responses
 
 _DAY = MS_PER_DAY // 1000
 
@@ -66,3 +67,26 @@ def uncovered_windows(responses: DataFrame) -> DataFrame:
         "entity", text("start").alias("gap_start"), text("end").alias("gap_end"),
         (F.col("end") - F.col("start")).alias("seconds"),
         F.coalesce("failed_requests", F.lit(0)).cast("long").alias("failed_requests"))
+
+
+def vanished_events(responses: DataFrame) -> DataFrame:
+    """Events that the feed once returned and a later usable answer of the same entity lacks,
+    though its window and least magnitude cover them: entity, id, time, mag, last_seen and
+    first_missed (the requests that held the event last and lacked it first).
+
+    Events meet only the windows that reach into their day. An event that comes back counts as
+    present, since only answers after its last sighting matter.
+    """
+    usable = validate_responses(responses).filter(F.col("outcome").isin("ok", "empty"))
+    order = F.struct("requested_at", "request_id")
+    # Of an event listed twice in one answer the first entry counts.
+    seen = (feature_rows(usable).filter("id is not null").groupBy("entity", "id")
+            .agg(F.max(F.struct(order.alias("seen"), (-F.col("position")).alias("first"), "time", "mag")).alias("last"))
+            .select("entity", "id", "last.seen", "last.time", "last.mag").filter("time is not null and mag is not null"))
+    days = lambda start, end: F.explode(F.sequence(F.floor(start / _DAY), F.floor(end / _DAY)))
+    windows = (usable.select("entity", order.alias("asked"), "min_magnitude", _seconds("window_start").alias("start"), _seconds("window_end").alias("end"))
+               .filter("start <= end").withColumn("day", days(F.col("start"), F.col("end"))))
+    due = (F.col("asked") > F.col("seen")) & F.col("time").between(F.col("start") * 1000, F.col("end") * 1000) & (F.col("mag") >= F.col("min_magnitude"))
+    return (seen.withColumn("day", F.floor(F.col("time") / MS_PER_DAY)).join(windows, ["entity", "day"]).filter(due)
+            .groupBy("entity", "id").agg(F.first("time").alias("time"), F.first("mag").alias("mag"), F.first("seen").alias("seen"), F.min("asked").alias("missed"))
+            .select("entity", "id", "time", "mag", F.col("seen.request_id").alias("last_seen"), F.col("missed.request_id").alias("first_missed")))
