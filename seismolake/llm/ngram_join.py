@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components, stored
+from ..operators.components import connected_components, stored
 from .sieve import Sieve, build_sieve
 from .textarrays import gather, lower_ascii, mix, text_chunks, utf8, word_hashes, words
 

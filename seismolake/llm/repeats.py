@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from .components import stored
+from ..operators.components import stored
 from .sieve import Sieve, build_sieve
 from .textarrays import Spans, text_chunks, utf8, word_hashes, words
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components, stored
+from ..operators.components import connected_components, stored
 from .vector_search import usable
 
 #: Vectors that one cell should hold on average, and rows of a cell that one task compares.

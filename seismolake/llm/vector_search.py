@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import stored
+from ..operators.components import stored
 
 #: Vectors in a shard, queries that meet a shard at once, and vectors in a leaf.
 SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 8192, 4096, 128
