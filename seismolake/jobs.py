@@ -452,6 +452,14 @@ def stream_significant_alerts(spark: SparkSession, root: str) -> DataFrame:
                                            glob="quake_events.parquet")
 
 
+def stream_quake_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of earthquakes per network, from the stream of deliveries."""
+    from .streaming import bursts
+
+    found, _late = bursts.stream_quake_bursts(spark, root, _lake(spark, "stream-bursts"), glob="quake_events.parquet")
+    return found
+
+
 def stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     from .streaming import loads
 

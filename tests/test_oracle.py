@@ -21,7 +21,7 @@ def test_job_matches_statement(spark, sf_small, name):
 @pytest.mark.parametrize("name", ["latest_revisions", "flatten_properties", "response_validation",
                                   "incremental_event_load", "quarantine_events", "detect_payload_format",
                                   "explode_features", "property_type_drift", "ingest_run_report",
-                                  "uncovered_windows", "event_version_history", "stream_significant_alerts"])
+                                  "uncovered_windows", "event_version_history", "stream_significant_alerts", "stream_quake_bursts"])
 def test_job_matches_statement_on_odd_rows(spark, odd_dir, name):
     job = getattr(jobs, name)
     assert_same(job(spark, odd_dir), duck(odd_dir), STATEMENTS[name], name)

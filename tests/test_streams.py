@@ -13,7 +13,7 @@ from seismolake.functions.timekeys import epoch_ms
 from seismolake.plans.lake import Lake
 from seismolake.session import fresh_dir
 from seismolake.sources.tables import feed_responses, quake_events
-from seismolake.streaming import loads
+from seismolake.streaming import bursts, loads
 
 from .compare import normalise, spark_rows
 
@@ -54,6 +54,31 @@ def test_alerts_over_many_batches_and_a_restart(spark, lake, sf_tiny):
     _same(loads.stream_significant_alerts(spark, src, lake), want)
 
 
+def test_bursts_over_many_batches_and_a_restart(spark, lake, sf_small):
+    src = lake.table("landing")
+    events = quake_events(spark, sf_small)
+    cuts = events.select(F.percentile_approx(epoch_ms("fetched_at"), [0.25, 0.5, 0.75])).first()[0]
+
+    def land(start: int, end: int) -> None:  # one file after another, as a feed would
+        events.where(epoch_ms("fetched_at").between(start, end - 1)).coalesce(1).write.mode("append").parquet(src)
+
+    land(0, cuts[0])
+    land(cuts[0], cuts[1])
+    bursts.stream_quake_bursts(spark, src, lake)
+    written = spark.read.schema(bursts.BURSTS).parquet(lake.table("quake_bursts"))
+    first = normalise(spark_rows(written.select("net", "start_time", "end_time", "events", "max_mag")))
+    land(cuts[1], cuts[2])
+    land(cuts[2], 2**62)
+    got, late = bursts.stream_quake_bursts(spark, src, lake)
+    want = normalise(spark_rows(jobs.stream_quake_bursts(spark, sf_small)))
+    assert normalise(spark_rows(got)) == want
+    assert first and set(first) <= set(want)
+    assert late.where(epoch_ms("fetched_at") - F.col("time") <= 86_400_000).isEmpty() and not late.isEmpty()
+    # Everything lands once more: no burst is written twice.
+    events.coalesce(1).write.mode("append").parquet(src)
+    assert normalise(spark_rows(bursts.stream_quake_bursts(spark, src, lake)[0])) == want
+
+
 def test_event_stream_restart_and_replay_change_nothing(spark, lake, sf_tiny):
     src = lake.table("landing")
     answers = feed_responses(spark, sf_tiny)
