@@ -8,17 +8,27 @@ Everything is a Spark SQL expression over the row's own text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: How a sentence begins that puts a work under a license by its name, and how it may end.
+_OFFERED = r"((this|the|our|all|its) (\w+ ){1,3}(is|are) )?(also |now )?(released|licensed|distributed|published|provided|offered|(made )?available)"
+_UNDER = _OFFERED + r" under (the |a |an )?(terms (and conditions )?of the )?"
+_DETAILS = r"( see .*| for (more )?details)?"
+
 #: Known license sentences: identifier, and pattern of the whole normalised sentence.
 SENTENCES = {
-    "mit-name": r"(this \w+ is )?(released|licensed|distributed) under the (terms of the )?mit licen[sc]e",
+    "mit-name": _UNDER + "mit licen[sc]e" + _DETAILS,
+    "isc-name": _UNDER + "isc licen[sc]e" + _DETAILS,
+    "bsd-3-name": _UNDER + "(bsd 3 clause|3 clause bsd|(new|modified|revised) bsd)( new| modified| revised)?( licen[sc]e)?" + _DETAILS,
+    "bsd-2-name": _UNDER + "(bsd 2 clause|2 clause bsd|simplified bsd)( simplified)?( licen[sc]e)?" + _DETAILS,
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "as-is": r"(the|this) software is provided (by .* )?as is .*",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted .*",
-    "apache-2": r"(this \w+ is )?licensed under the apache licen[sc]e,? version 2( 0)?( the license)?",
+    "apache-2": _UNDER + "apache (software )?(licen[sc]e )?(version |v ?)?2( 0)?( licen[sc]e)?( the licen[sc]e)?" + _DETAILS,
     "apache-comply": r"you may not use this file except in compliance with the license",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met.*",
     "bsd-source": r"(\d )?redistributions of source code must retain the above copyright notice .*",
@@ -33,7 +43,7 @@ SENTENCES = {
     "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely .*",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "cc0-waiver": r"to the extent possible under law .* (waived|dedicated) all copyright and related (or|and) neighbou?ring rights to .*",
-    "cc0-name": r"(this \w+ is )?(released|licensed|distributed|available) under (the )?(cc0|creative commons (cc0|zero))( 1 0)?( universal)?( licen[sc]e| public domain dedication)?",
+    "cc0-name": _UNDER + "(cc0|creative commons (cc0|zero))( 1 0)?( universal)?( licen[sc]e| public domain dedication)?" + _DETAILS,
 }
 
 #: Versions of the GNU licenses, and how the name of each family begins.
@@ -52,22 +62,22 @@ for _short, (_name, _versions) in _GNU.items():
     for _version in _versions:
         _number = _version.replace(".", " ") + "( 0)?"
         SENTENCES[f"{_short}-{_version}"] = (
-            f"((this \\w+ is )?(released|licensed|distributed)|(.* )?redistribute it and or modify it) {_license}"
-            f"( {_FOUNDATION})? (version |v ?){_number}{_LATER}( {_FOUNDATION})?"
+            f"({_OFFERED}|(.* )?redistribute it and or modify it) {_license}"
+            f"( {_FOUNDATION})? (version |v ?){_number}{_LATER}( {_FOUNDATION})?{_DETAILS}"
         )
 for _version in ("2", "2.1", "3"):
     SENTENCES[f"version-{_version}"] = f"version {_version.replace('.', ' ')}( 0)? of the licen[sc]e{_LATER}( .*)?"
 for _more in ("", "-sa", "-nc", "-nd", "-nc-sa", "-nc-nd"):
     _words = "".join(_CC[f"-{_part}"] for _part in _more.split("-")[1:])
     SENTENCES[f"cc-by{_more}"] = (
-        rf"(this \w+ is )?(released|licensed|distributed) under (a |the )?(cc by{_more.replace('-', ' ')}|creative commons attribution{_words})( \d \d)?( international)?( licen[sc]e)?"
+        rf"{_UNDER}(cc by{_more.replace('-', ' ')}|creative commons attribution{_words})( \d \d)?( international)?( public)?( licen[sc]e)?( \d \d)?( international)?{_DETAILS}"
     )
 
 #: License rules: name, and the identifiers that must follow one another; those in one string
 #: with no other known sentence between them. A version counts for the license named just before.
 RULES = {
     "MIT": [["mit-name"], ["mit-grant", "mit-notice", "as-is"]],
-    "ISC": [["isc-grant", "as-is"]],
+    "ISC": [["isc-name"], ["isc-grant", "as-is"]],
     "Apache-2.0": [["apache-2"]],
     "GPL-2.0": [["gpl-2"], ["gpl-redistribute version-2"]],
     "GPL-3.0": [["gpl-3"], ["gpl-redistribute version-3"]],
@@ -83,8 +93,8 @@ RULES = {
     "Zlib": [["zlib-grant"]],
     "Unlicense": [["unlicense"]],
     "CC0-1.0": [["cc0-name"], ["cc0-waiver"]],
-    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]],
-    "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
+    "BSD-3-Clause": [["bsd-3-name"], ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]],
+    "BSD-2-Clause": [["bsd-2-name"], ["bsd-grant", "bsd-source", "bsd-binary"]],
     "CC-BY": [["cc-by"]],
     "CC-BY-SA": [["cc-by-sa"]],
     "CC-BY-NC": [["cc-by-nc"]],
@@ -93,20 +103,27 @@ RULES = {
     "CC-BY-NC-ND": [["cc-by-nc-nd"]],
 }
 
+# A file may name its license by the identifier that rules are named after.
+for _name, _rules in RULES.items():
+    _words = re.sub(r"\W+", " ", _name.lower())
+    SENTENCES[f"spdx-{_name}"] = rf"(.* )?spdx license identifier {_words}( \d \d)?( only| or later)?( (or|and|with) .*)?"
+    _rules.append([f"spdx-{_name}"])
+
 #: A longer rule that rules out a shorter one.
 STRONGER = {"BSD-2-Clause": "BSD-3-Clause"}
 
 #: Every known sentence holds one of these, so other sentences need no look-up.
-_HINT = r"licen[sc]e|permission|permitted|redistribut|software|endorse|neighbou?ring\s+rights|cc0|creative\s+commons|cc[ -]by"
+_HINT = r"licen[sc]e|permission|permitted|redistribut|software|endorse|neighbou?ring\s+rights|cc0|creative\s+commons|cc[ -]by|\bbsd\b"
 
 #: A line that ends in one of these words goes on in the next, whatever that begins with.
 _GOES_ON = "the|a|of|under|by|version|gnu|general|lesser|library|affero|public|free|mozilla|eclipse|creative|commons|apache|mit"
 
-#: Where sentences end: at a mark and a blank (but not in "v. 2.0"), a blank line, a line end
-#: before a capital or digit, and before the version that a GNU notice names last.
+#: Where sentences end: at a mark and a blank (but not in "v. 2.0" or after "-Identifier:"), a blank line, a line end
+#: before a capital or digit or after an identifier, and before the version that a GNU notice names last.
 _ENDS = (
-    r"(?<=[.!?;:])(?<!\b[vV]\.)\s+|\n\s*\n"
+    r"(?<=[.!?;:])(?<!\b[vV]\.)(?<!(?i:-Identifier):)\s+|\n\s*\n"
     rf"|(?<!\b(?i:{_GOES_ON})\r?)\n(?=[\p{{Lu}}\d])(?!Foundation\b|License\b|Version\b)"
+    r"|\n(?<=(?i:-identifier:)[^\n]{1,80}\n)"
     r"|\s(?=(?i:version\W+\d[\d.]*\W+of\W+the\W+licen[sc]e))"
 )
 

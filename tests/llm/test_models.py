@@ -156,3 +156,28 @@ def test_toxicity_with_texts_of_their_own(spark):
     labels, texts = rows.select("doc_id", "label"), rows.select("doc_id", "text")
     assert np.allclose(toxicity.train(labels, texts=texts).weights, toxicity.train(rows).weights, atol=1e-3)
     assert not toxicity.train(labels, texts=texts.where("false")).weights.any()
+
+
+def test_licenses_by_name(spark):
+    # Sentences made up for the test, after those that README files and source headers hold.
+    texts = {
+        "The code is licensed under the MIT license.": ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later\n# SPDX-License-Identifier: CC-BY-SA-4.0": ["GPL-2.0", "CC-BY-SA"],
+        "/* SPDX-License-Identifier: Apache-2.0 OR MIT */": ["Apache-2.0"],
+        "Distributed under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "All examples are available under the terms of the new BSD license.": ["BSD-3-Clause"],
+        "The text is available under the Creative Commons Attribution-ShareAlike License 4.0.": ["CC-BY-SA"],
+        "Our data sets are published under the CC BY 4.0 license.": ["CC-BY"],
+        "This library is released under the Apache 2.0 License.": ["Apache-2.0"],
+        "The MIT License is shorter than the BSD license.": [],
+        "Nothing here is licensed under the MIT license yet.": [],
+        "They asked whether the code could be released under the Apache License.": [],
+        "An SPDX license identifier names a license.": [],
+        "She got her driving license under the old rules.": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(rows).collect()}
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
+    assert licenses.find_licenses(rows.where("false")).isEmpty()
