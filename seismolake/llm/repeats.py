@@ -1,12 +1,10 @@
-"""Remove passages that stand more than once in a corpus, found by suffix trees.
+"""Remove passages that stand more than once in a corpus.
 
-Every place in a text is a suffix; two places begin the same passage if their suffixes agree
-for ``width`` words. Suffixes are split by prefixes of varying length into groups of a size
-that fits in memory: a suffix's prefix ends with the seven words of smallest hash among its
-first ``width``, so equal passages always meet in one group and frequent phrases alone never
-gather one. Within a group the suffixes are sorted into the tree's leaf order; an inner node
-at a depth of ``width`` words or more is a run of leaves that agree so far, and all its leaves
-are repeats.
+Every place in a text begins a passage of ``width`` words. Passages are split by prefixes of
+varying length into groups that spread evenly: a prefix ends with the seven words of smallest hash
+among the first ``width``, so equal passages always meet in one group and frequent phrases alone
+never gather one. Within a group the passages are sorted by hashes of their prefix and of their
+other words; neighbours that are equal in both are repeats.
 
 Most places are dropped before any of that: if a passage repeats, so do the seven words that
 end its prefix, and these are counted first for a few places in a hundred only.
@@ -107,13 +105,13 @@ def _batch(prefix, rest, text_id, start, length) -> pa.RecordBatch:
 
 
 def _found(text_id: np.ndarray, start: np.ndarray, width: int) -> pa.RecordBatch:
-    """Ranges as rows of the suffix table: they have a length, and are spread by their text."""
+    """Ranges as rows of the table of passages: they have a length, and are spread by their text."""
     text_id, start, length = _ranges(text_id, start, width)
     return _batch(text_id, start, text_id, start, length)
 
 
 def _suffixes(docs: DataFrame, width: int, sieve: Sieve) -> DataFrame:
-    """Suffixes that may repeat, one row for each distinct passage and task. Passages that a
+    """Places whose passage may repeat, one row for each distinct passage and task. Passages that a
     task sees twice are repeats already: their ranges are rows with a length above 0, and one
     row with start -1 stands for them towards other tasks."""
 
@@ -146,15 +144,15 @@ def _suffixes(docs: DataFrame, width: int, sieve: Sieve) -> DataFrame:
     return docs.select("text_id", "text").mapInArrow(scan, _SUFFIX)
 
 
-def _tree_repeats(width: int):
-    """Walks groups of suffixes in leaf order and returns the ranges that deep nodes cover."""
+def _equal_neighbours(width: int):
+    """Walks sorted groups of passages and returns the ranges of those that repeat."""
 
-    def leaves(table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def repeats(table: np.ndarray) -> Iterator[pa.RecordBatch]:
         ready = table[4] > 0
         if ready.any():
             yield _batch(*table[:, ready])
         table = table[:, ~ready]
-        # A leaf that shares prefix and rest with the one before hangs on the same deep node.
+        # A row that shares prefix and rest with the one before begins the same passage.
         node = np.cumsum(np.r_[True, (table[:2, 1:] != table[:2, :-1]).any(0)][: table.shape[1]])
         repeated = (np.bincount(node)[node] > 1) & (table[3] >= 0) if len(node) else np.empty(0, bool)
         if repeated.any():
@@ -167,9 +165,9 @@ def _tree_repeats(width: int):
             # The last passage may go on in the next batch; each task gave it one row.
             changes = np.flatnonzero((table[:2, 1:] != table[:2, :-1]).any(0)) + 1
             cut = changes[-1] if len(changes) else 0
-            yield from leaves(table[:, :cut])
+            yield from repeats(table[:, :cut])
             rest = table[:, cut:]
-        yield from leaves(rest)
+        yield from repeats(rest)
 
     return walk
 
@@ -179,7 +177,7 @@ def repeated_ranges(texts: DataFrame, width: int = 35) -> DataFrame:
     passages of ``width`` words that begin anywhere else too. Ranges may overlap."""
     sieve = build_sieve(stored(_anchors(texts, width), "anchors"))
     groups = _suffixes(texts, width, sieve).repartition("prefix").sortWithinPartitions("prefix", "rest")
-    return groups.mapInArrow(_tree_repeats(width), _SUFFIX).select("text_id", "start", "length")
+    return groups.mapInArrow(_equal_neighbours(width), _SUFFIX).select("text_id", "start", "length")
 
 
 def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
