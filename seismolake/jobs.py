@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .functions.timekeys import MS_PER_HOUR, epoch_ms, parse_utc_text, timestamp_text
 from .operators import contributors as contrib
 from .operators import events as ev
-from .operators import coverage, curated, duplicates, profiles, responses, revisions, sketches, topk
+from .operators import coverage, curated, duplicates, mainshocks, profiles, responses, revisions, sketches, topk
 from .operators.forecast import hourly_volume_forecast as _forecast
 from .plans import activity, attribution, catch_up, change_feed, entry_run, extracts, incremental, open_properties, purge, refresh, runlog, state
 from .plans.lake import Lake
@@ -259,6 +259,12 @@ def duplicate_quakes(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.duplicate_quakes(events)
 
 
+def mainshock_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Main earthquakes, told apart from their foreshocks and aftershocks."""
+    events, _ = curated.curated_events(src.quake_events(spark, root))
+    return mainshocks.mainshock_catalog(events)
+
+
 def event_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Write the history of all event versions, to query the catalog as of any past moment."""
     path = _lake(spark, "history").table("event_version_history")

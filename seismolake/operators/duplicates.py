@@ -25,15 +25,24 @@ def distance_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> C
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
+def space_time() -> dict[str, Column]:
+    """Place and time of an event on four axes: a point in space in km, so that neither the date
+    line nor the poles are special, and epoch ms."""
+    lon, lat = F.radians("longitude"), F.radians("latitude")
+    return {"x": F.cos(lat) * F.cos(lon) * EARTH_KM, "y": F.cos(lat) * F.sin(lon) * EARTH_KM, "z": F.sin(lat) * EARTH_KM, "t": epoch_ms("event_time")}
+
+
+def on_earth() -> Column:
+    return F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
+
+
 def near_pairs(events: DataFrame, near_km: float = NEAR_KM, near_ms: int = NEAR_MS) -> DataFrame:
     """(a, b) for all pairs of events, a before b, that are near in place and time.
 
-    Places are points of a sphere in space, so neither the date line nor the poles are special.
     Space and time are cut into cells. Each event lies in one cell and looks for partners in all
     that its surroundings reach into, two on average, so every pair meets exactly once.
     """
-    lon, lat = F.radians("longitude"), F.radians("latitude")
-    place = {"x": F.cos(lat) * F.cos(lon) * EARTH_KM, "y": F.cos(lat) * F.sin(lon) * EARTH_KM, "z": F.sin(lat) * EARTH_KM, "t": epoch_ms("event_time")}
+    place = space_time()
     near = {axis: near_ms if axis == "t" else near_km * 1.001 for axis in place}
     points = events.select("feature_id", "longitude", "latitude", *[c.alias(axis) for axis, c in place.items()])
     cell = lambda axis, offset: F.floor((F.col(axis) + offset) / (CELL * near[axis]))
@@ -50,7 +59,7 @@ def duplicate_quakes(events: DataFrame) -> DataFrame:
     """Per event that shares its quake with another: feature_id, quake_id (the smallest id of the
     quake), its number of events and of networks. Events that are near each other are one quake,
     however long the chain; those without a place on Earth take no part."""
-    placed = events.where(F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90) & F.col("event_time").isNotNull())
+    placed = events.where(on_earth() & F.col("event_time").isNotNull())
     quakes = connected_components(near_pairs(placed)).withColumnsRenamed({"node": "feature_id", "component_id": "quake_id"})
     members = quakes.join(placed.select("feature_id", "net"), "feature_id")
     sizes = members.groupBy("quake_id").agg(F.count(F.lit(1)).alias("events"), F.countDistinct("net").alias("networks"))

@@ -14,6 +14,7 @@ import pytest
 from seismolake import jobs
 from seismolake.operators.coverage import vanished_events
 from seismolake.operators.duplicates import duplicate_quakes, near_pairs
+from seismolake.operators.mainshocks import mainshock_catalog
 from seismolake.oracle import oracle_statements
 from seismolake.plans.change_feed import CONTENT, TABLE, load_change_feed
 from seismolake.plans.lake import Lake
@@ -69,7 +70,7 @@ def test_vanished_events(spark):
     assert found == {"gone": (1, 4, 3.0), "edge": (1, 2, 3.0), "other": (1, 2, 5.0), "back": (5, 7, 3.1)}
 
 
-@pytest.mark.parametrize("name", ["run_delivery_audit", "duplicate_quakes"])
+@pytest.mark.parametrize("name", ["run_delivery_audit", "duplicate_quakes", "mainshock_catalog"])
 def test_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), oracle_statements()[name], name)
 
@@ -97,3 +98,16 @@ def test_near_quakes_at_the_date_line_and_the_poles(spark):
     assert set(quakes) == {i for pair in pairs for i in pair} and all(quakes[a].quake_id == quakes[b].quake_id <= a for a, b in pairs)
     sizes = Counter(r.quake_id for r in quakes.values())
     assert all(r.events == sizes[r.quake_id] for r in quakes.values())
+
+
+def test_aftershocks_belong_to_the_largest_quake_that_reaches_them(spark):
+    base = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    # Made-up earthquakes: id, day, degrees east of the date line, magnitude, type.
+    quakes = [("main", 10, 0.0, 6.0, "earthquake"), ("before", 4, 0.3, 4.0, "earthquake"), ("after", 300, -0.3, 3.0, "earthquake"),
+              ("of-after", 301, -0.75, 2.6, "earthquake"), ("twin", 10, 0.0, 6.0, "earthquake"), ("far", 11, 2.0, 5.0, "earthquake"), ("late", 600, 0.0, 3.0, "earthquake"),
+              ("blast", 10, 0.0, 9.0, "explosion"), ("small", 10, 0.0, 2.4, "earthquake"), ("odd", 10, 0.0, float("nan"), "earthquake")]
+    rows = [(i, base + timedelta(days=day), (360 + 180 + lon) % 360 if lon < 0 else lon - 180, 0.0, mag, kind) for i, day, lon, mag, kind in quakes]
+    events = spark.createDataFrame(rows, "feature_id string, event_time timestamp, longitude double, latitude double, mag double, type string")
+    assert {r.feature_id: tuple(r)[1:] for r in mainshock_catalog(events).collect()} == {
+        "main": (None, "mainshock", 3), "twin": ("main", "aftershock", 0), "before": ("main", "foreshock", 0), "after": ("main", "aftershock", 0),
+        "of-after": (None, "mainshock", 0), "far": (None, "mainshock", 0), "late": (None, "mainshock", 0)}
