@@ -70,7 +70,7 @@ def test_vanished_events(spark):
     assert found == {"gone": (1, 4, 3.0), "edge": (1, 2, 3.0), "other": (1, 2, 5.0), "back": (5, 7, 3.1)}
 
 
-@pytest.mark.parametrize("name", ["run_delivery_audit", "duplicate_quakes", "mainshock_catalog"])
+@pytest.mark.parametrize("name", ["run_delivery_audit", "duplicate_quakes", "mainshock_catalog", "vanished_events"])
 def test_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), oracle_statements()[name], name)
 
