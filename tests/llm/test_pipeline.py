@@ -32,3 +32,23 @@ def test_documents_that_count_as_toxic_go(spark, tmp_path, monkeypatch):
         model = toxicity.ToxicityModel(np.zeros(1 << toxicity.BUCKET_BITS, np.float32), float(np.log(chance / (1 - chance))))
         monkeypatch.setattr(queries, "toxicity_model", lambda *_, model=model: model)
         assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == left
+
+
+def test_columns_of_any_name_pass_through(spark, tmp_path, monkeypatch):
+    model = toxicity.ToxicityModel(np.zeros(1 << toxicity.BUCKET_BITS, np.float32), -3.0)
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: model)
+    rng = random.Random(8)
+    shared, names = " ".join(words(rng, 60)), ["row_number", "removal_key", "text_id", "n_words", "n_removed", "document", "toxicity", "n_chars"]
+    # Made-up documents: a pair of copies, and two that share a passage.
+    texts = [" ".join(words(rng, 70))] * 2 + [f"{' '.join(words(rng, 50))} {shared}" for _ in range(2)]
+    rows = [(i, text, *[10 * i + n for n in range(7)], len(text)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} long" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", *names]
+    left = {r.doc_id: r for r in docs.collect()}
+    assert set(left) == {0, 2, 3} and left[0].text == texts[0]
+    assert all(tuple(r)[2:9] == rows[i][2:9] and r.n_chars == len(r.text) for i, r in left.items())
+    assert all(len(left[i].text.split()) == 50 for i in (2, 3))
+    empty = corpus_pipeline.cut_repeats(spark, corpus_pipeline.drop_near_duplicates(spark, docs.where("false"), ""), "")
+    assert empty.isEmpty() and corpus_pipeline.pack(spark, empty, "").isEmpty()
