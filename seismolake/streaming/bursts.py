@@ -52,7 +52,7 @@ def _state(spark: SparkSession, path: str, epoch: int) -> DataFrame:
     return rows.where(F.col("epoch") == epoch)
 
 
-def stream_quake_bursts(spark: SparkSession, source: str, lake: Lake, min_mag: float = 2.5, files_per_trigger: int = 1,
+def stream_quake_bursts(spark: SparkSession, source: str, lake: Lake, min_mag: float = 2.5, files_per_trigger: int | None = 1,
                         table: str = "quake_bursts", glob: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(bursts, late deliveries) of the stream so far; runs that could still grow are included as
     they stand.

@@ -34,10 +34,13 @@ FEED_RESPONSES_SCHEMA = ddl(
     "content_type string, body string, error string, elapsed_ms int")
 
 
-def _stream(spark: SparkSession, source: str, schema: StructType, files_per_trigger: int,
+def _stream(spark: SparkSession, source: str, schema: StructType, files_per_trigger: int | None,
             glob: str | None = None):
-    """Parquet files of folder ``source`` (only names matching ``glob`` when given) as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    """Parquet files of folder ``source`` (only names matching ``glob`` when given) as a stream;
+    without ``files_per_trigger`` all that has landed is one micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source)
@@ -57,7 +60,7 @@ STREAM_ORDER = ["src_requested_at", "src_request_id", "src_rank"]
 
 
 def event_stream_load(spark: SparkSession, source: str, lake: Lake, entity: str = "events",
-                      table: str = "stream_events", files_per_trigger: int = 1,
+                      table: str = "stream_events", files_per_trigger: int | None = 1,
                       glob: str | None = None) -> DataFrame:
     """Keep an hour-partitioned table with the newest delivered row of every event id.
 
@@ -99,7 +102,7 @@ REVISION_ORDER = ["o_updated", "o_fetched"]
 
 
 def stream_latest_revision(spark: SparkSession, source: str, lake: Lake, buckets: int = 16,
-                           table: str = "latest_revision", files_per_trigger: int = 1,
+                           table: str = "latest_revision", files_per_trigger: int | None = 1,
                            glob: str | None = None) -> DataFrame:
     """Upsert each delivery into a table keyed by feature_id, hash-bucketed into partitions.
 
@@ -128,7 +131,7 @@ def stream_latest_revision(spark: SparkSession, source: str, lake: Lake, buckets
 # --- alerts -------------------------------------------------------------------------------
 
 def stream_significant_alerts(spark: SparkSession, source: str, lake: Lake, least: float = 4.5,
-                              files_per_trigger: int = 1, table: str = "significant_alerts",
+                              files_per_trigger: int | None = 1, table: str = "significant_alerts",
                               glob: str | None = None) -> DataFrame:
     """One alert per event, at its first delivery of magnitude ``least`` or more that is not
     deleted; of deliveries landed together the greatest magnitude, then time, counts.
@@ -165,7 +168,7 @@ def _overwrite_each_epoch(path: str):
 
 
 def stream_hourly_counts(spark: SparkSession, source: str, lake: Lake,
-                         too_late_ms: int = 48 * MS_PER_HOUR, files_per_trigger: int = 1,
+                         too_late_ms: int = 48 * MS_PER_HOUR, files_per_trigger: int | None = 1,
                          table: str = "hourly_counts",
                          glob: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Deliveries per event hour on the stream; rows landing too late go to a late output.
@@ -192,7 +195,7 @@ def stream_hourly_counts(spark: SparkSession, source: str, lake: Lake,
 
 
 def stream_response_status_counts(spark: SparkSession, source: str, lake: Lake,
-                                  files_per_trigger: int = 1,
+                                  files_per_trigger: int | None = 1,
                                   table: str = "response_status_counts",
                                   glob: str | None = None) -> DataFrame:
     """Running counts of answer outcomes per UTC day and entity."""

@@ -107,3 +107,15 @@ def test_status_counts_add_up(spark, lake, sf_tiny):
     got = loads.stream_response_status_counts(spark, sf_tiny, lake, glob="feed_responses.parquet")
     assert got.agg(F.sum("responses")).first()[0] == feed_responses(spark, sf_tiny).count()
     assert os.path.exists(lake.table("_checkpoints/response_status_counts").replace("file:", ""))
+
+
+@pytest.mark.parametrize("job", ["stream_hourly_counts", 
+                                 "stream_latest_revision", "event_stream_load"])
+def test_a_table_of_several_files_streams_like_one_file(spark, tmp_path, sf_tiny, sf_small, job):
+    root = sf_small if job == "stream_quake_bursts" else sf_tiny  # the smallest tables hold no burst
+    for name, table in (("quake_events", quake_events), ("feed_responses", feed_responses)):
+        rows = table(spark, root)
+        rows.repartition(3, rows.columns[0]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    want = getattr(jobs, job)(spark, root)
+    assert not want.isEmpty()
+    _same(getattr(jobs, job)(spark, str(tmp_path)), want)
