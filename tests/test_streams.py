@@ -109,7 +109,7 @@ def test_status_counts_add_up(spark, lake, sf_tiny):
     assert os.path.exists(lake.table("_checkpoints/response_status_counts").replace("file:", ""))
 
 
-@pytest.mark.parametrize("job", ["stream_hourly_counts", "stream_late_events", "stream_quake_bursts", 
+@pytest.mark.parametrize("job", ["stream_hourly_counts", "stream_late_events", "stream_quake_bursts", "stream_response_status_counts",
                                  "stream_latest_revision", "event_stream_load"])
 def test_a_table_of_several_files_streams_like_one_file(spark, tmp_path, sf_tiny, sf_small, job):
     root = sf_small if job == "stream_quake_bursts" else sf_tiny  # the smallest tables hold no burst
