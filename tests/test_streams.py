@@ -110,7 +110,7 @@ def test_status_counts_add_up(spark, lake, sf_tiny):
 
 
 @pytest.mark.parametrize("job", ["stream_hourly_counts", "stream_late_events", "stream_quake_bursts", "stream_response_status_counts",
-                                 "stream_latest_revision", "event_stream_load"])
+                                 "stream_significant_alerts", "stream_latest_revision", "event_stream_load"])
 def test_a_table_of_several_files_streams_like_one_file(spark, tmp_path, sf_tiny, sf_small, job):
     root = sf_small if job == "stream_quake_bursts" else sf_tiny  # the smallest tables hold no burst
     for name, table in (("quake_events", quake_events), ("feed_responses", feed_responses)):
