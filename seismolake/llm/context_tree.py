@@ -161,7 +161,8 @@ def weigh_contexts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         zeros, ones = _bit_counts(seen)
         here = _own_probability(zeros, ones)
         stops.append((1 / (1 + np.exp(np.clip(below - here, -700, 700)))).astype(np.float32))
-        estimates.append(((ones + 0.5) / (zeros + ones + 1)).astype(np.float32))
+        # The chances of both bits are kept: next to a chance near 1 the other is lost in rounding.
+        estimates.append([((bit + 0.5) / (zeros + ones + 1)).astype(np.float32) for bit in (zeros, ones)])
         if len(seen) > 1:
             below = (np.logaddexp(here, below) - np.log(2)).reshape(SYMBOLS, -1, 256).sum(0)
 
@@ -178,15 +179,16 @@ def weigh_contexts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for i in range(0, len(chosen), 1024):
         some = chosen[i : i + 1024]
         zeros, ones = _bit_counts(counts[some])
-        chance = (ones + 0.5) / (zeros + ones + 1)
+        chances = [(bit + 0.5) / (zeros + ones + 1) for bit in (zeros, ones)]
         for stop, estimate in zip(stops, estimates, strict=True):
             node = some % len(stop)
-            chance = stop[node] * estimate[node] + (1 - stop[node]) * chance
+            chances = [stop[node] * own[node] + (1 - stop[node]) * deeper for own, deeper in zip(estimate, chances, strict=True)]
+        zero, one = map(np.log10, chances)
         path = np.zeros((len(some), 512))
         for level in (1, 2, 4, 8, 16, 32, 64, 128):
             node = slice(level, 2 * level)
-            path[:, 2 * level : 4 * level : 2] = path[:, node] + np.log10(1 - chance[:, node])
-            path[:, 2 * level + 1 : 4 * level : 2] = path[:, node] + np.log10(chance[:, node])
+            path[:, 2 * level : 4 * level : 2] = path[:, node] + zero[:, node]
+            path[:, 2 * level + 1 : 4 * level : 2] = path[:, node] + one[:, node]
         out[i : i + 1024] = path[:, 256:]
     return out, row
 

@@ -108,6 +108,13 @@ def test_chances_add_up():
     assert logs[row[busy], 97:123].max() > logs[row[busy], 200]
 
 
+def test_bytes_that_a_large_corpus_lacks_have_a_chance():
+    counts = np.zeros((context_tree.CONTEXTS, 256), np.float32)
+    counts[:, 97:123] = 200
+    logs, _ = context_tree.weigh_contexts(counts)
+    assert np.isfinite(logs).all()
+
+
 def test_licenses(spark):
     mit = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
