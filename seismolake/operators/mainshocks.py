@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timekeys import MS_PER_DAY
+from .components import stored
 from .duplicates import distance_km, on_earth, space_time
 
 LEAST_MAG = 2.5
@@ -28,11 +29,6 @@ def reach_days(mag: Column) -> Column:
     return F.pow(F.lit(10.0), F.when(mag >= 6.5, 0.032 * mag + 2.7389).otherwise(0.5409 * mag - 0.547))
 
 
-def _rank(prefix: str = "") -> Column:
-    """The least is the largest earthquake: greater magnitude, then earlier time, then smaller id."""
-    return F.struct((-F.col(f"{prefix}mag")).alias("weakness"), F.col(f"{prefix}t").alias("t"), F.col(f"{prefix}feature_id").alias("feature_id"))
-
-
 def mainshock_catalog(events: DataFrame) -> DataFrame:
     """Per earthquake of magnitude 2.5 or more with a place on Earth: feature_id, parent_id (the
     largest of the larger ones that reach it), role ('mainshock' without a parent, otherwise
@@ -40,21 +36,28 @@ def mainshock_catalog(events: DataFrame) -> DataFrame:
     mag, axes = F.col("mag"), space_time()
     quakes = events.where((F.col("type") == "earthquake") & (mag >= LEAST_MAG) & (mag < float("inf")) & on_earth() & F.col("event_time").isNotNull())
     quakes = quakes.select("feature_id", "mag", "longitude", "latitude", *[c.alias(axis) for axis, c in axes.items()])
+    # Numbered from the largest on: greater magnitude, then earlier time, then smaller id. Parents
+    # are chosen by number, which needs no sorting of all pairs that meet.
+    quakes = stored(quakes.orderBy(F.desc("mag"), "t", "feature_id").withColumn("number", F.monotonically_increasing_id()), "numbered-quakes")
     size = {axis: CELL_MS if axis == "t" else CELL_KM for axis in axes}
     reach = {axis: reach_days(mag) * MS_PER_DAY if axis == "t" else reach_km(mag) * 1.001 for axis in axes}
-    cells = [f"cell_{axis}" for axis in axes]
+    # Cells that share a number by chance only make more events meet.
+    cell = F.xxhash64(*[f"cell_{axis}" for axis in axes]).alias("cell")
 
-    held = quakes.select("*", *[F.floor(F.col(axis) / size[axis]).alias(f"cell_{axis}") for axis in axes])
-    reaching = quakes
+    places = quakes.drop("feature_id")
+    held = places.select("*", *[F.floor(F.col(axis) / size[axis]).alias(f"cell_{axis}") for axis in axes]).select("*", cell)
+    reaching = places
     for axis in axes:
         ends = [F.floor((F.col(axis) + sign * reach[axis]) / size[axis]) for sign in (-1, 1)]
         reaching = reaching.withColumn(f"cell_{axis}", F.explode(F.sequence(*ends)))
-    reaching = reaching.select(*cells, *[F.col(c).alias(f"p_{c}") for c in quakes.columns])
+    reaching = reaching.select(cell, *[F.col(c).alias(f"p_{c}") for c in ("number", "mag", "longitude", "latitude", "t")])
     far = distance_km(F.col("longitude"), F.col("latitude"), F.col("p_longitude"), F.col("p_latitude"))
-    reached = (_rank("p_") < _rank()) & (F.abs(F.col("t") - F.col("p_t")) / MS_PER_DAY <= reach_days(F.col("p_mag"))) & (far <= reach_km(F.col("p_mag")))
-    parents = held.join(reaching, cells).where(reached).groupBy("feature_id").agg(F.min(_rank("p_")).alias("parent"))
-
-    followers = parents.groupBy(F.col("parent.feature_id").alias("feature_id")).agg(F.count(F.lit(1)).alias("followers"))
-    role = F.when(F.col("parent").isNull(), "mainshock").when(F.col("t") < F.col("parent.t"), "foreshock").otherwise("aftershock")
-    return quakes.join(parents, "feature_id", "left").join(followers, "feature_id", "left").select(
-        "feature_id", F.col("parent.feature_id").alias("parent_id"), role.alias("role"), F.coalesce("followers", F.lit(0)).cast("long").alias("followers"))
+    reached = (F.col("p_number") < F.col("number")) & (F.abs(F.col("t") - F.col("p_t")) / MS_PER_DAY <= reach_days(F.col("p_mag"))) & (far <= reach_km(F.col("p_mag")))
+    # Every event reaches into many cells: far too many rows to send to all tasks.
+    parents = stored(held.join(reaching.hint("merge"), "cell").where(reached).groupBy("number").agg(F.min("p_number").alias("parent")), "parents")
+
+    followers = parents.groupBy(F.col("parent").alias("number")).agg(F.count(F.lit(1)).alias("followers"))
+    named = quakes.select(F.col("number").alias("parent"), F.col("feature_id").alias("parent_id"), F.col("t").alias("parent_t"))
+    role = F.when(F.col("parent").isNull(), "mainshock").when(F.col("t") < F.col("parent_t"), "foreshock").otherwise("aftershock")
+    return quakes.join(parents, "number", "left").join(named, "parent", "left").join(followers, "number", "left").select(
+        "feature_id", "parent_id", role.alias("role"), F.coalesce("followers", F.lit(0)).cast("long").alias("followers"))
