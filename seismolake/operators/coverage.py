@@ -69,13 +69,43 @@ def uncovered_windows(responses: DataFrame) -> DataFrame:
         F.coalesce("failed_requests", F.lit(0)).cast("long").alias("failed_requests"))
 
 
+#: Blocks of time have 1, _FAN, _FAN**2, ... half seconds, on so many levels.
+_FAN, _LEVELS = 16, 5
+
+
+def _blocks(level: int, numbers: Column) -> Column:
+    return F.transform(numbers, lambda number: F.struct(F.lit(level).alias("level"), number.alias("number")))
+
+
+def _blocks_of(half_second: Column) -> Column:
+    """The blocks that hold a half second, one of each level."""
+    return F.concat(*[_blocks(level, F.array(F.floor(half_second / _FAN**level))) for level in range(_LEVELS)])
+
+
+def _fewest_blocks(first: Column, last: Column) -> Column:
+    """The blocks that together are all half seconds from ``first`` to ``last``, each once."""
+    between = lambda a, b: F.when(a < b, F.sequence(a, b - 1)).otherwise(F.array().cast("array<bigint>"))
+    inner = lambda level: (F.ceil(first / _FAN**level), F.floor((last + 1) / _FAN**level))
+    parts = []
+    for level in range(_LEVELS):
+        start, end = inner(level)
+        numbers = between(start, end)
+        if level < _LEVELS - 1:  # what larger blocks cover is left to them
+            upper, lower = inner(level + 1)
+            numbers = F.when(upper < lower, F.concat(between(start, upper * _FAN), between(lower * _FAN, end))).otherwise(numbers)
+        parts.append(_blocks(level, numbers))
+    return F.concat(*parts)
+
+
 def vanished_events(responses: DataFrame) -> DataFrame:
     """Events that the feed once returned and a later usable answer of the same entity lacks,
     though its window and least magnitude cover them: entity, id, time, mag, last_seen and
     first_missed (the requests that held the event last and lacked it first).
 
-    Events meet only the windows that reach into their day. An event that comes back counts as
-    present, since only answers after its last sighting matter.
+    A window is cut into few blocks of time, and an event lies in one block of each size. In a
+    block, events and windows are put in the order of asking, where each event finds the next
+    window. So no event meets all windows of its day, however many there are. An event that comes
+    back counts as present, since only answers after its last sighting matter.
     """
     usable = validate_responses(responses).filter(F.col("outcome").isin("ok", "empty"))
     order = F.struct("requested_at", "request_id")
@@ -83,10 +113,20 @@ def vanished_events(responses: DataFrame) -> DataFrame:
     seen = (feature_rows(usable).filter("id is not null").groupBy("entity", "id")
             .agg(F.max(F.struct(order.alias("seen"), (-F.col("position")).alias("first"), "time", "mag")).alias("last"))
             .select("entity", "id", "last.seen", "last.time", "last.mag").filter("time is not null and mag is not null"))
-    days = lambda start, end: F.explode(F.sequence(F.floor(start / _DAY), F.floor(end / _DAY)))
-    windows = (usable.select("entity", order.alias("asked"), "min_magnitude", _seconds("window_start").alias("start"), _seconds("window_end").alias("end"))
-               .filter("start <= end").withColumn("day", days(F.col("start"), F.col("end"))))
-    due = (F.col("asked") > F.col("seen")) & F.col("time").between(F.col("start") * 1000, F.col("end") * 1000) & (F.col("mag") >= F.col("min_magnitude"))
-    return (seen.withColumn("day", F.floor(F.col("time") / MS_PER_DAY)).join(windows, ["entity", "day"]).filter(due)
-            .groupBy("entity", "id").agg(F.first("time").alias("time"), F.first("mag").alias("mag"), F.first("seen").alias("seen"), F.min("asked").alias("missed"))
-            .select("entity", "id", "time", "mag", F.col("seen.request_id").alias("last_seen"), F.col("missed.request_id").alias("first_missed")))
+    # Windows begin and end at full seconds; a time between two lies in the half second after the first.
+    half_second = 2 * F.floor(F.col("time") / 1000) + (F.pmod("time", F.lit(1000)) > 0).cast("int")
+    # Requests use few least magnitudes. An event looks for windows of each that it reaches.
+    least = responses.groupBy("entity").agg(F.collect_set("min_magnitude").alias("least"))
+    looking = (seen.join(F.broadcast(least), "entity")
+               .withColumn("least", F.explode(F.filter("least", lambda m: m <= F.col("mag"))))
+               .withColumn("block", F.explode(_blocks_of(half_second)))
+               .select("entity", "least", "block", F.col("seen").alias("at"), F.struct("id", "time", "mag").alias("event")))
+    windows = (usable.select("entity", F.col("min_magnitude").alias("least"), order.alias("at"), _seconds("window_start").alias("start"), _seconds("window_end").alias("end"))
+               .filter("start <= end").withColumn("block", F.explode(_fewest_blocks(2 * F.col("start"), 2 * F.col("end"))))
+               .select("entity", "least", "block", "at", F.lit(None).cast(looking.schema["event"].dataType).alias("event")))
+    # From the last request back; an event comes before the window of the answer that held it.
+    back = Window.partitionBy("entity", "least", "block").orderBy(F.desc("at"), F.col("event").isNull())
+    missed = F.last(F.when(F.col("event").isNull(), F.col("at")), ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))
+    return (looking.unionByName(windows).withColumn("missed", missed).filter("event is not null and missed is not null")
+            .groupBy("entity", "event.id").agg(F.min(F.struct("missed", "event", "at")).alias("found"))
+            .select("entity", "id", "found.event.time", "found.event.mag", F.col("found.at.request_id").alias("last_seen"), F.col("found.missed.request_id").alias("first_missed")))

@@ -12,6 +12,8 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from seismolake import jobs
+from seismolake.operators import mainshocks
+from seismolake.operators.components import stored
 from seismolake.operators.coverage import vanished_events
 from seismolake.operators.duplicates import duplicate_quakes, near_pairs
 from seismolake.operators.mainshocks import mainshock_catalog
@@ -70,6 +72,31 @@ def test_vanished_events(spark):
     assert found == {"gone": (1, 4, 3.0), "edge": (1, 2, 3.0), "other": (1, 2, 5.0), "back": (5, 7, 3.1)}
 
 
+def test_events_find_the_next_window_without_meeting_all(spark):
+    rng = random.Random(6)
+    start = datetime(2026, 3, 30)
+    answers, asked = [], []
+    for n in range(120):
+        # Made-up answers for the test: windows of a second to ten days, events at full seconds and between.
+        first = rng.randrange(1_000_000)
+        last = first + int(10 ** rng.uniform(0, 6)) - 1
+        edge = lambda: rng.choice([first, last, rng.randrange(first, last + 1)]) * 1000 + rng.choice([0, 0, 1, 999])
+        events = [(f"e{rng.randrange(400)}", edge(), rng.choice([1.0, 2.0, 3.0, float("nan")])) for _ in range(8)]
+        least = rng.choice([0.0, 2.0, 2.5])
+        features = [{"id": i, "geometry": None, "properties": {"time": HOUR + t, "mag": str(m) if math.isnan(m) else m}} for i, t, m in events]
+        text = lambda s: (datetime(1970, 1, 1) + timedelta(seconds=HOUR // 1000 + s)).strftime("%Y-%m-%dT%H:%M:%S")
+        answers.append((n, "events", start + timedelta(minutes=n // 2), text(first), text(last), least, "time", 100, 200, "application/json", json.dumps({"features": features}), None, 1))
+        asked.append((first * 1000, last * 1000, least, events))
+    seen = {i: (n, t, m) for n, (*_, events) in enumerate(asked) for i, t, m in reversed(events)}
+    due = lambda n, t, m: next((k for k, (a, b, least, _) in enumerate(asked) if k > n and a <= t <= b and (m >= least or math.isnan(m))), None)
+    expected = {i: (n, due(n, t, m)) for i, (n, t, m) in seen.items() if due(n, t, m) is not None}
+    found = vanished_events(spark.createDataFrame(answers, ANSWER))
+    assert {r.id: (r.last_seen, r.first_missed) for r in found.collect()} == expected and len(expected) > 50
+    # The only join adds the few least magnitudes to the events; windows are met in order.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") == 1 and "Window [last(" in plan
+
+
 @pytest.mark.parametrize("name", ["run_delivery_audit", "duplicate_quakes", "mainshock_catalog", "vanished_events"])
 def test_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), oracle_statements()[name], name)
@@ -100,7 +127,14 @@ def test_near_quakes_at_the_date_line_and_the_poles(spark):
     assert all(r.events == sizes[r.quake_id] for r in quakes.values())
 
 
-def test_aftershocks_belong_to_the_largest_quake_that_reaches_them(spark):
+def test_aftershocks_belong_to_the_largest_quake_that_reaches_them(spark, monkeypatch):
+    plans = {}
+
+    def noted(table, name):
+        plans[name] = table._jdf.queryExecution().executedPlan().toString()
+        return stored(table, name)
+
+    monkeypatch.setattr(mainshocks, "stored", noted, raising=False)
     base = datetime(2026, 1, 1, tzinfo=timezone.utc)
     # Made-up earthquakes: id, day, degrees east of the date line, magnitude, type.
     quakes = [("main", 10, 0.0, 6.0, "earthquake"), ("before", 4, 0.3, 4.0, "earthquake"), ("after", 300, -0.3, 3.0, "earthquake"),
@@ -111,3 +145,5 @@ def test_aftershocks_belong_to_the_largest_quake_that_reaches_them(spark):
     assert {r.feature_id: tuple(r)[1:] for r in mainshock_catalog(events).collect()} == {
         "main": (None, "mainshock", 3), "twin": ("main", "aftershock", 0), "before": ("main", "foreshock", 0), "after": ("main", "aftershock", 0),
         "of-after": (None, "mainshock", 0), "far": (None, "mainshock", 0), "late": (None, "mainshock", 0)}
+    # No task holds all cells that events reach into, nor sorts all pairs that meet in them.
+    assert "SortMergeJoin" in plans["parents"] and "SortAggregate" not in plans["parents"]
