@@ -1,10 +1,14 @@
 """Jaccard similarity join of word-shingle sets by partition signatures.
 
+Similar sets have most shingles in common, so a set with too many shingles of its own is
+similar to none; most texts go by this rule before anything else is made of them.
+
 Two sets that are similar enough differ in at most k shingles, where k follows from their
-sizes. Sets are put into bands of like size; a band splits the domain of shingles into a few
-more than k partitions, so two similar sets agree in whole partitions, and the hash of a partition's
-content is a signature they share. The smallest sets can differ by one shingle only; their
-signatures are all subsets that leave one out.
+sizes. Sets are put into bands of like size; a band splits the domain of shingles into twice
+k partitions, so two similar sets agree in half of them at least, and the hash of a partition's
+content is a signature they share. A set therefore needs only its rarest signatures, a few more
+than k; what many texts quote connects nothing. The smallest sets can differ by one shingle
+only; their signatures are all subsets that leave one out.
 
 Only sets that shared signatures connect are compared, and no two that are linked already
 over others. Copies count as one set.
@@ -18,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components, stored
@@ -28,6 +32,9 @@ from .textarrays import gather, lower_ascii, mix, text_chunks, utf8, word_hashes
 #: Shingles of the sets that one task compares with one another.
 BLOCK_SHINGLES = 1_000_000
 
+#: Shingles, of all sets together, that one task searches for repeated ones.
+SEARCHED_SHINGLES = 2_000_000
+
 #: Parts of the shingle domain that a set's outline counts its shingles in.
 OUTLINE = 256
 
@@ -57,10 +64,16 @@ class Threshold:
 
 
 class ShingleSets:
-    """The distinct shingles of each text of a chunk: hashes, and each text's first (one more
-    entry than texts). A text with fewer words than a shingle is one shingle."""
+    """Sets of shingles, as hashes: all shingles in a row, the number of each one's set, and the
+    size of each set."""
+
+    def __init__(self, shingles: np.ndarray, sizes: np.ndarray):
+        self.shingles, self.sizes = shingles, sizes
+        self.owner = np.repeat(np.arange(len(sizes)), sizes)
 
-    def __init__(self, texts: pa.Array, width: int):
+    @classmethod
+    def of_texts(cls, texts: pa.Array, width: int) -> ShingleSets:
+        """The distinct shingles of each text. One with fewer words than a shingle is one shingle."""
         data, offsets = utf8(texts)
         data = lower_ascii(data)
         starts, ends, first = words(data, offsets)
@@ -75,41 +88,43 @@ class ShingleSets:
             inside = k < size
             shingles[inside] = mix(shingles[inside] + hashes[at[inside] + k])
         fresh = ~pd.Series(mix(shingles + text.astype(np.uint64))).duplicated().to_numpy()
-        self.shingles, self.text = shingles[fresh], text[fresh]
-        self.sizes = np.bincount(self.text, minlength=len(count))
-        self.first = np.r_[0, np.cumsum(self.sizes)]
-        # One number names a set: equal sets have equal sums in any order.
+        return cls(shingles[fresh], np.bincount(text[fresh], minlength=len(count)))
+
+    def ids(self) -> np.ndarray:
+        """One number names a set: equal sets have equal sums in any order."""
         sums = np.r_[np.uint64(0), np.cumsum(mix(self.shingles + np.uint64(1)), dtype=np.uint64)]
-        self.ids = mix(np.diff(sums[self.first]) + self.sizes.astype(np.uint64)).view(np.int64)
+        return mix(np.diff(sums[np.r_[0, np.cumsum(self.sizes)]]) + self.sizes.astype(np.uint64)).view(np.int64)
 
-    def signatures(self, chosen: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
-        """Signatures of the chosen texts, and the text of each."""
+    def signatures(self, threshold: Threshold) -> list[np.ndarray]:
+        """Signatures, the set and the band of each, and how many of the set's signatures in that
+        band can be left out, if all sets leave out those that come last in one common order."""
         starts = threshold.band_starts(int(self.sizes.max(initial=0)))
         band = np.searchsorted(starts, self.sizes, "right")
         # The largest sets of a band may be similar to the smallest of the next.
         above = 100 * self.sizes >= threshold.percent * starts[np.minimum(band, len(starts) - 1)]
         differ = threshold.differ(2 * (starts * threshold.growth).astype(np.int64))
-        found = [self._leave_one_out(chosen & (band == 0) & (threshold.differ(2 * self.sizes + 1) > 0))]
-        found += [self._partitions(np.flatnonzero(chosen & (band > 0)), band, differ)]
-        found += [self._partitions(np.flatnonzero(chosen & above), band + 1, differ)]
-        return np.concatenate([s for s, _ in found]), np.concatenate([t for _, t in found])
+        found = [self._leave_one_out((band == 0) & (threshold.differ(2 * self.sizes + 1) > 0))]
+        found += [self._partitions(np.flatnonzero(band > 0), band, differ)]
+        found += [self._partitions(np.flatnonzero(above), band + 1, differ)]
+        return [np.concatenate(column) for column in zip(*found, strict=True)]
 
     def _elements(self, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keep = of[self.text]
-        return self.shingles[keep], self.text[keep]
+        keep = of[self.owner]
+        return self.shingles[keep], self.owner[keep]
 
-    def _leave_one_out(self, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shingles, text = self._elements(of)
+    def _leave_one_out(self, of: np.ndarray) -> tuple[np.ndarray, ...]:
+        shingles, owner = self._elements(of)
         values = mix(shingles + np.uint64(2))
         total = np.zeros(len(self.sizes), np.uint64)
-        np.add.at(total, text, values)
+        np.add.at(total, owner, values)
         whole = np.flatnonzero(of)
-        return np.r_[mix(total[text] - values), mix(total[whole])], np.r_[text, whole]
+        keys, owner = np.r_[mix(total[owner] - values), mix(total[whole])], np.r_[owner, whole]
+        return keys, owner, np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
 
-    def _partitions(self, of: np.ndarray, band: np.ndarray, differ: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = np.zeros(len(self.sizes), np.int64)
-        spare = 3 + differ // 10
-        cells[of] = (differ + spare)[band[of] - 1]
+    def _partitions(self, of: np.ndarray, band: np.ndarray, differ: np.ndarray) -> tuple[np.ndarray, ...]:
+        most = np.zeros(len(self.sizes), np.int64)
+        most[of] = differ[band[of] - 1]
+        cells = 2 * most
         begin = np.cumsum(cells) - cells
         shingles, text = self._elements(cells > 0)
         spread = mix(shingles + np.uint64(3))
@@ -118,45 +133,91 @@ class ShingleSets:
         np.add.at(total, cell, mix(spread))
         filled = np.bincount(cell, minlength=len(total)) > 0
         owner = np.repeat(np.arange(len(cells)), cells)
-        # All but ``differ`` partitions agree, so empty ones matter only where as many are empty.
-        many_empty = np.bincount(owner, ~filled, len(cells)) >= spare[np.maximum(band, 1) - 1]
+        # All partitions but ``most`` agree. Empty ones matter only to sets that have no more
+        # filled ones than that; those sets leave nothing out.
+        spare = np.bincount(owner, filled, len(cells)).astype(np.int64) - most
         name = (band[owner].astype(np.uint64) << np.uint64(32)) + (np.arange(len(owner)) - begin[owner]).astype(np.uint64)
-        keep = filled | many_empty[owner]
-        return mix(total + mix(name + np.uint64(4)))[keep], owner[keep]
+        keep = filled | (spare[owner] <= 0)
+        owner = owner[keep]
+        return mix(total[keep] + mix(name[keep] + np.uint64(4))), owner, band[owner], np.maximum(spare - 1, 0)[owner]
+
+
+def _copy_ids(set_ids: np.ndarray, doc_ids: pa.Array) -> np.ndarray:
+    """A number for each document that tells copies of one text apart, as far as their ids do."""
+    return mix(set_ids.view(np.uint64) + mix(doc_ids.fill_null(0).to_numpy(False).astype(np.uint64))).view(np.int64)
+
+
+def _first_copies(batches: Iterable[pa.RecordBatch], width: int, firsts: Sieve) -> Iterator[tuple[ShingleSets, np.ndarray, np.ndarray]]:
+    """For each chunk its sets, their ids, and which of them to use: one copy of each set, or a few."""
+    seen = np.empty(0, np.int64)
+    for chunk in text_chunks(batches):
+        sets = ShingleSets.of_texts(chunk.column("text"), width)
+        ids = sets.ids()
+        usable = np.flatnonzero((sets.sizes > 0) & firsts.passes(_copy_ids(ids, chunk.column("doc_id"))) & ~np.isin(ids, seen))
+        new = np.zeros(len(ids), bool)
+        new[usable[np.unique(ids[usable], return_index=True)[1]]] = True
+        seen = np.r_[seen[-100_000:], ids[new]]
+        yield sets, ids, new
+
+
+def _slots(shingles: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of the domain that each shingle lies in, and its place there in 32 bits."""
+    return (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), shingles.astype(np.uint32)
+
 
+def _slot_keys(part: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return mix((part.astype(np.uint64) << np.uint64(32)) + slot).view(np.int64)
 
-def _scan(docs: DataFrame, width: int, threshold: Threshold, sieve: Sieve | None) -> DataFrame:
-    """(key, set_id) for the signatures of every distinct set, those that pass the sieve only."""
+
+def _repeated(docs: DataFrame, width: int, firsts: Sieve, parts: int) -> DataFrame:
+    """(key) of the slots that shingles of several sets fall in. Four bytes of each shingle are
+    shuffled, in sorted blocks."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets, _, new in _first_copies(batches, width, firsts):
+            part, slot = _slots(np.sort(sets.shingles[new[sets.owner]]), parts)
+            begin = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+            bounds = pa.array(np.r_[begin, len(part)].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(part[begin].astype(np.int64)), pa.ListArray.from_arrays(bounds, pa.array(slot.view(np.int32)))], ["part", "slots"])
+
+    def search(blocks: pa.Table) -> pa.Table:
+        slots = np.sort(np.concatenate([x.flatten().to_numpy() for x in blocks.column("slots").chunks]).view(np.uint32))
+        again = np.unique(slots[1:][slots[1:] == slots[:-1]])
+        return pa.table({"key": _slot_keys(np.full(len(again), blocks.column("part")[0].as_py()), again)})
+
+    return docs.mapInArrow(deal, "part long, slots array<int>").groupBy("part").applyInArrow(search, "key long")
+
+
+def _comparable(docs: DataFrame, width: int, threshold: Threshold, firsts: Sieve, repeated: Sieve, parts: int) -> DataFrame:
+    """(set_id, shingles) of the sets that have enough shingles in common with others."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, np.int64)
-        for chunk in text_chunks(batches):
-            sets = ShingleSets(chunk.column("text"), width)
-            new = ~np.isin(sets.ids, seen) & ~pd.Series(sets.ids).duplicated().to_numpy()
-            seen = np.r_[seen[-100_000:], sets.ids[new]]  # copies far apart meet later
-            keys, text = sets.signatures(new, threshold)
-            if sieve is not None:
-                passing = sieve.passes(keys)
-                keys, text = keys[passing], text[passing]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sets.ids[text])], ["key", "set_id"])
+        for sets, ids, new in _first_copies(batches, width, firsts):
+            alone = np.bincount(sets.owner, ~repeated.passes(_slot_keys(*_slots(sets.shingles, parts))), len(ids))
+            new &= 100 * alone <= (100 - threshold.percent) * sets.sizes
+            bounds = pa.array(np.r_[0, np.cumsum(sets.sizes[new])].astype(np.int32))
+            kept = pa.array(sets.shingles[new[sets.owner]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.ListArray.from_arrays(bounds, kept)], ["set_id", "shingles"])
 
-    return docs.select("text").mapInArrow(scan, "key long, set_id long")
+    return docs.mapInArrow(scan, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
-def _sets(docs: DataFrame, width: int, sieve: Sieve) -> DataFrame:
-    """(set_id, shingles) of the sets that pass the sieve, each once or a few times."""
+def _buckets(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """(key, set_id) for the rarest signatures of each set, as far as other sets have them too."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, np.int64)
-        for chunk in text_chunks(batches):
-            sets = ShingleSets(chunk.column("text"), width)
-            new = sieve.passes(sets.ids) & ~np.isin(sets.ids, seen) & ~pd.Series(sets.ids).duplicated().to_numpy()
-            seen = np.r_[seen[-100_000:], sets.ids[new]]
-            kept = sets.shingles[new[sets.text]].view(np.int64)
-            bounds = np.r_[0, np.cumsum(sets.sizes[new])].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(sets.ids[new]), pa.ListArray.from_arrays(pa.array(bounds), pa.array(kept))], ["set_id", "shingles"])
+        for chunk in text_chunks(batches, "shingles"):
+            lists = chunk.column("shingles")
+            shingle_sets = ShingleSets(lists.flatten().to_numpy().view(np.uint64), np.diff(lists.offsets.to_numpy()))
+            keys, owner, band, surplus = shingle_sets.signatures(threshold)
+            set_ids = chunk.column("set_id").to_numpy()[owner]
+            columns = [keys.view(np.int64), set_ids, band.astype(np.int32), surplus.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "set_id", "band", "surplus"])
 
-    return docs.select("text").mapInArrow(scan, "set_id long, shingles array<long>")
+    signatures = sets.mapInArrow(scan, "key long, set_id long, band int, surplus int")
+    shared = signatures.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    place = F.row_number().over(Window.partitionBy("set_id", "band").orderBy(F.desc("holders"), "key"))
+    return signatures.join(shared, "key").withColumn("place", place).where("place > surplus").select("key", "set_id")
 
 
 def _outlines(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -252,17 +313,22 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            sets = ShingleSets(chunk.column("text"), width)
-            ids = pa.array(sets.ids, mask=sets.sizes == 0)
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(sets.sizes), ids], ["doc_id", "n_shingles", "set_id"])
-
-    texts = stored(docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id long"), "shingle-sets")
-
-    shared = _scan(docs, width, threshold, None).groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    shared = stored(shared.select("key"), "shared-signatures")
-    buckets = stored(_scan(docs, width, threshold, build_sieve(shared)).distinct().join(shared, "key", "left_semi"), "buckets")
-    sets = _sets(docs, width, build_sieve(buckets.select(F.col("set_id").alias("key")).distinct()))
-    sets = stored(sets.dropDuplicates(["set_id"]), "compared-sets")
+            sets = ShingleSets.of_texts(chunk.column("text"), width)
+            ids, empty = sets.ids(), sets.sizes == 0
+            copies = _copy_ids(ids, chunk.column("doc_id"))
+            columns = [chunk.column("doc_id"), pa.array(sets.sizes), pa.array(ids, mask=empty), pa.array(copies, mask=empty)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "copy_id"])
+
+    docs = docs.select("doc_id", "text")
+    texts = stored(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, copy_id long"), "shingle-sets")
+    firsts = texts.where("set_id is not null").groupBy("set_id").agg(F.min("copy_id").alias("key"), F.max("n_shingles").alias("size"))
+    firsts = stored(firsts.select("key", "size"), "first-copies")
+    parts = (firsts.agg(F.sum("size")).first()[0] or 0) // SEARCHED_SHINGLES + 1
+    first = build_sieve(firsts.select("key"))
+
+    repeated = build_sieve(stored(_repeated(docs, width, first, parts), "repeated-shingles"))
+    sets = stored(_comparable(docs, width, threshold, first, repeated, parts), "compared-sets")
+    buckets = stored(_buckets(sets, threshold), "buckets")
 
     groups = connected_components(_similar(buckets, sets, threshold))
 

@@ -29,9 +29,11 @@ _powers = {_STEP: np.ones(1, np.uint64), _BACK: np.ones(1, np.uint64)}
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about CHUNK_BYTES of text and CHUNK_TEXTS texts at most; a
-    longer text is a slice alone."""
+    longer text is a slice alone. The column may also hold lists of 64-bit numbers."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(False), dtype=np.int64)
+        values = batch.column(column)
+        lengths = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(lengths.fill_null(0).to_numpy(False), dtype=np.int64)
         start = 0
         while start < len(ends):
             base = ends[start - 1] if start else 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -12,8 +13,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from seismolake.llm import bpe_roundtrip, ngram_join, packing, repeats, token_cache
+from seismolake.operators.components import stored
 
-from .rows import DOCS, WORD, components, documents, lower
+from .rows import DOCS, WORD, components, documents, lower, words
 
 ODD_TEXTS = ["'s", "x's y'll don't 're", "aaaa" * 50, "a  b \n\n c ", "<|endoftext|> x", "中文 ǅ İ × é", "tab\tand\x85next", "12 345.6", "_under_score_", "!!'s"]
 
@@ -137,6 +139,19 @@ def test_similar_groups(docs, texts, width, percent, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_common_passages_connect_no_texts(spark, monkeypatch):
+    rng = random.Random(4)
+    preface, tables = words(rng, 20), {}
+    monkeypatch.setattr(ngram_join, "stored", lambda table, name: tables.setdefault(name, stored(table, name)))
+    texts = [[*preface, *words(rng, 100)] for _ in range(30)]
+    texts += [[*text, "end"] for text in texts[:10]]  # near copies of ten texts
+    docs = spark.createDataFrame([(i, " ".join(text), "en") for i, text in enumerate(texts)], DOCS)
+    rows = ngram_join.similar_groups(docs).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 30 for i in range(40)}
+    assert tables["compared-sets"].count() == 20
+    assert tables["clustered-sets"].select("cluster").distinct().count() == 10
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.where("false")
     path = vocabulary("word_bpe_49k.json")
