@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components, stored
 from .sieve import Sieve, build_sieve
-from .textarrays import gather, lower_ascii, mix, text_chunks, utf8, word_hashes, words
+from .textarrays import SMALL_CHUNK_BYTES, gather, lower_ascii, mix, text_chunks, utf8, word_hashes, words
 
 #: Shingles of the sets that one task compares with one another.
 BLOCK_SHINGLES = 1_000_000
@@ -150,7 +150,7 @@ def _copy_ids(set_ids: np.ndarray, doc_ids: pa.Array) -> np.ndarray:
 def _first_copies(batches: Iterable[pa.RecordBatch], width: int, firsts: Sieve) -> Iterator[tuple[ShingleSets, np.ndarray, np.ndarray]]:
     """For each chunk its sets, their ids, and which of them to use: one copy of each set, or a few."""
     seen = np.empty(0, np.int64)
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
         sets = ShingleSets.of_texts(chunk.column("text"), width)
         ids = sets.ids()
         usable = np.flatnonzero((sets.sizes > 0) & firsts.passes(_copy_ids(ids, chunk.column("doc_id"))) & ~np.isin(ids, seen))
@@ -206,7 +206,7 @@ def _buckets(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """(key, set_id) for the rarest signatures of each set, as far as other sets have them too."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, "shingles"):
+        for chunk in text_chunks(batches, "shingles", SMALL_CHUNK_BYTES):
             lists = chunk.column("shingles")
             shingle_sets = ShingleSets(lists.flatten().to_numpy().view(np.uint64), np.diff(lists.offsets.to_numpy()))
             keys, owner, band, surplus = shingle_sets.signatures(threshold)
@@ -312,7 +312,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     threshold = Threshold(percent)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             sets = ShingleSets.of_texts(chunk.column("text"), width)
             ids, empty = sets.ids(), sets.sizes == 0
             copies = _copy_ids(ids, chunk.column("doc_id"))

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.components import stored
 from .sieve import Sieve, build_sieve
-from .textarrays import Spans, text_chunks, utf8, word_hashes, words
+from .textarrays import SMALL_CHUNK_BYTES, Spans, text_chunks, utf8, word_hashes, words
 
 ANCHOR = 7
 
@@ -75,7 +75,7 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
     """Keys of anchors that stand at two or more places."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             found = _Windows(chunk.column("text"), width)
             changed = np.ones(len(found.anchor), bool)
             changed[1:] = (found.anchor[1:] != found.anchor[:-1]) | (found.text[1:] != found.text[:-1])
@@ -127,7 +127,7 @@ def _suffixes(docs: DataFrame, width: int, sieve: Sieve) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             found = _Windows(chunk.column("text"), width)
             keep = sieve.passes(found.anchor)
             start, text = found.start[keep], found.text[keep]
@@ -197,7 +197,7 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def untouched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             chunk = chunk.filter(pa.array(~touched.passes(chunk.column("text_id").to_numpy(False))))
             _, _, first = words(*utf8(chunk.column("text")))
             columns = [chunk.column(c) for c in names]
@@ -208,7 +208,7 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
             yield batch.filter(pa.array(touched.passes(batch.column("text_id").to_numpy(False))))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             data, offsets = utf8(chunk.column("text"))
             starts, _, first = words(data, offsets)
             ranges = chunk.column("ranges")

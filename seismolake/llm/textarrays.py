@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once; arrays of eight bytes per text byte follow from it.
 CHUNK_BYTES = 2_000_000
 
+#: The same for scans that hold dozens of such arrays at a time.
+SMALL_CHUNK_BYTES = 500_000
+
 #: Most texts handled at once, so that two bytes can number them.
 CHUNK_TEXTS = 1 << 15
 
@@ -27,8 +30,8 @@ _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = {_STEP: np.ones(1, np.uint64), _BACK: np.ones(1, np.uint64)}
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about CHUNK_BYTES of text and CHUNK_TEXTS texts at most; a
+def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes of text and CHUNK_TEXTS texts at most; a
     longer text is a slice alone. The column may also hold lists of 64-bit numbers."""
     for batch in batches:
         values = batch.column(column)
@@ -37,7 +40,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         start = 0
         while start < len(ends):
             base = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, base + CHUNK_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, base + size, "right")))
             stop = min(stop, start + CHUNK_TEXTS)
             yield batch.slice(start, stop - start)
             start = stop
@@ -75,7 +78,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _power(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
-        steps = np.full(max(n, CHUNK_BYTES), base, np.uint64)
+        steps = np.full(1 << n.bit_length(), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return _powers[base][:n]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from .textarrays import SPACE, lower_ascii, text_chunks, utf8
+from .textarrays import SMALL_CHUNK_BYTES, SPACE, lower_ascii, text_chunks, utf8
 
 SIZES = (3, 4, 5)
 BUCKET_BITS = 18
@@ -77,7 +77,7 @@ class ToxicityModel:
 
 def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as its distinct n-gram buckets with their shares of all its n-grams."""
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
         grams = _ngrams(chunk.column("text"))
         bounds, _ = next(grams)
         found = [(np.searchsorted(at, bounds), buckets) for at, buckets in grams]
@@ -167,7 +167,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     names = docs.columns
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             scores = pa.array(shared.value.scores(chunk.column("text")))
             yield pa.RecordBatch.from_arrays([*chunk.columns, scores], [*names, "toxicity"])
 
