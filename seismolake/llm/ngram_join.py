@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components, stored
 from .sieve import Sieve, build_sieve
-from .textarrays import SMALL_CHUNK_BYTES, gather, lower_ascii, mix, text_chunks, utf8, word_hashes, words
+from .textarrays import SMALL_CHUNK_BYTES, frees_memory, gather, lower_ascii, mix, text_chunks, utf8, word_hashes, words
 
 #: Shingles of the sets that one task compares with one another.
 BLOCK_SHINGLES = 1_000_000
@@ -173,6 +173,7 @@ def _repeated(docs: DataFrame, width: int, firsts: Sieve, parts: int) -> DataFra
     """(key) of the slots that shingles of several sets fall in. Four bytes of each shingle are
     shuffled, in sorted blocks."""
 
+    @frees_memory
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets, _, new in _first_copies(batches, width, firsts):
             part, slot = _slots(np.sort(sets.shingles[new[sets.owner]]), parts)
@@ -191,6 +192,7 @@ def _repeated(docs: DataFrame, width: int, firsts: Sieve, parts: int) -> DataFra
 def _comparable(docs: DataFrame, width: int, threshold: Threshold, firsts: Sieve, repeated: Sieve, parts: int) -> DataFrame:
     """(set_id, shingles) of the sets that have enough shingles in common with others."""
 
+    @frees_memory
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets, ids, new in _first_copies(batches, width, firsts):
             alone = np.bincount(sets.owner, ~repeated.passes(_slot_keys(*_slots(sets.shingles, parts))), len(ids))
@@ -205,6 +207,7 @@ def _comparable(docs: DataFrame, width: int, threshold: Threshold, firsts: Sieve
 def _buckets(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """(key, set_id) for the rarest signatures of each set, as far as other sets have them too."""
 
+    @frees_memory
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "shingles", SMALL_CHUNK_BYTES):
             lists = chunk.column("shingles")
@@ -311,6 +314,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     threshold = Threshold(percent)
 
+    @frees_memory
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             sets = ShingleSets.of_texts(chunk.column("text"), width)

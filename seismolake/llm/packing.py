@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .bpe import PairEncoder, pair_encoder
-from .textarrays import text_chunks
+from .textarrays import SMALL_CHUNK_BYTES, frees_memory, text_chunks
 
 #: Charges in tokens of padding: for a sequence as such, for a cut between two sentences of
 #: a document, and for a cut inside a sentence. The last are allowed in long sentences only,
@@ -169,13 +169,15 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = 4096, end_id:
     consecutive.
     """
 
+    @frees_memory
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pair_encoder(vocabulary)
         line = _Line(window, _sentence_ends(encoder), TaskContext.get().partitionId() << 32)
         for chunk in text_chunks(batches):
-            ids, at = encoder.encode(chunk.column("text"))
-            with_end = np.insert(ids, at[1:], end_id)
-            line.add(chunk.column("doc_id").to_pylist(), with_end, at[1:] + np.arange(1, len(at)))
+            for part in text_chunks([chunk], size=SMALL_CHUNK_BYTES):
+                ids, at = encoder.encode(part.column("text"))
+                with_end = np.insert(ids, at[1:], end_id)
+                line.add(part.column("doc_id").to_pylist(), with_end, at[1:] + np.arange(1, len(at)))
             if len(line.ids) >= PLANNED_SEQUENCES * window and (packed := line.pack(last=False)) is not None:
                 yield packed
         if (packed := line.pack(last=True)) is not None:

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.components import stored
 from .sieve import Sieve, build_sieve
-from .textarrays import SMALL_CHUNK_BYTES, Spans, text_chunks, utf8, word_hashes, words
+from .textarrays import SMALL_CHUNK_BYTES, Spans, frees_memory, text_chunks, utf8, word_hashes, words
 
 ANCHOR = 7
 
@@ -74,6 +74,7 @@ class _Windows:
 def _anchors(docs: DataFrame, width: int) -> DataFrame:
     """Keys of anchors that stand at two or more places."""
 
+    @frees_memory
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             found = _Windows(chunk.column("text"), width)
@@ -125,6 +126,7 @@ def _suffixes(docs: DataFrame, width: int, sieve: Sieve) -> DataFrame:
         start = np.where(many, -1, start)
         yield _batch(prefix[chosen], rest[chosen], text_id[chosen], start[chosen], np.zeros(int(chosen.sum())))
 
+    @frees_memory
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
@@ -158,6 +160,7 @@ def _equal_neighbours(width: int):
         if repeated.any():
             yield _found(table[2][repeated], table[3][repeated], width)
 
+    @frees_memory
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.empty((5, 0), np.int64)
         for batch in batches:
@@ -196,6 +199,7 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     names = docs.columns
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
+    @frees_memory
     def untouched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             chunk = chunk.filter(pa.array(~touched.passes(chunk.column("text_id").to_numpy(False))))
@@ -203,10 +207,12 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
             columns = [chunk.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(first)), pa.array(np.zeros(len(chunk), np.int64))], [*names, "n_words", "n_removed"])
 
+    @frees_memory
     def maybe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(touched.passes(batch.column("text_id").to_numpy(False))))
 
+    @frees_memory
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             data, offsets = utf8(chunk.column("text"))

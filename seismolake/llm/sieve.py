@@ -14,6 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .textarrays import frees_memory
+
 #: Bits of the largest sieve: 128 MB for each task's process.
 MOST_BITS = 30
 
@@ -55,6 +57,7 @@ def without_ids(docs: DataFrame, removed: DataFrame) -> DataFrame:
     keyed = docs.withColumn("removal_key", key)
 
     def part(passing: bool) -> DataFrame:
+        @frees_memory
         def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array(sieve.passes(batch.column("removal_key").to_numpy(False)) == passing))

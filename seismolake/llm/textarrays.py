@@ -6,7 +6,9 @@ cost a few array passes per chunk and no Python step per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,26 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
             start = stop
 
 
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
+def frees_memory(scan: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``scan`` with the memory that is kept for reuse, by Arrow and by numpy's allocator, given back
+    at its end. Spark's Python processes stay for later tasks, and what idle ones keep is missing
+    to those that work."""
+
+    @wraps(scan)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from scan(batches)
+        _release_memory()
+
+    return run
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each begins (one more entry than texts).
     A null text is empty."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from .textarrays import SMALL_CHUNK_BYTES, SPACE, lower_ascii, text_chunks, utf8
+from .textarrays import SMALL_CHUNK_BYTES, SPACE, frees_memory, lower_ascii, text_chunks, utf8
 
 SIZES = (3, 4, 5)
 BUCKET_BITS = 18
@@ -75,6 +75,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
+@frees_memory
 def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as its distinct n-gram buckets with their shares of all its n-grams."""
     for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
@@ -166,6 +167,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = docs.columns
 
+    @frees_memory
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, size=SMALL_CHUNK_BYTES):
             scores = pa.array(shared.value.scores(chunk.column("text")))

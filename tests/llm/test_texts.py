@@ -5,14 +5,17 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from seismolake.llm import bpe_roundtrip, ngram_join, packing, repeats, token_cache
+from seismolake.llm import bpe_roundtrip, ngram_join, packing, repeats, textarrays, token_cache
 from seismolake.operators.components import stored
 
 from .rows import DOCS, WORD, components, documents, lower, words
@@ -152,6 +155,24 @@ def test_common_passages_connect_no_texts(spark, monkeypatch):
     assert tables["clustered-sets"].select("cluster").distinct().count() == 10
 
 
+def test_a_scan_keeps_no_memory(tmp_path):
+    """Each batch takes 16 MB; a process that is done with them is as small as before."""
+    def resident() -> int:
+        return int(re.search(r"RssAnon:\s+(\d+) kB", Path("/proc/self/status").read_text())[1])
+
+    names = ["prefix", "rest", "text_id", "start", "length"]
+    batches = [pa.RecordBatch.from_arrays([pa.array(np.arange(i, i + 400_000))] * 4 + [pa.array(np.zeros(400_000, np.int64))], names) for i in (0, 400_000, 800_000)]
+    with pa.OSFile(str(tmp_path / "passages"), "wb") as file, pa.ipc.new_stream(file, batches[0].schema) as stream:
+        for batch in batches:
+            stream.write_batch(batch)
+    del batch, batches
+    textarrays._release_memory()
+    before = resident()
+    with pa.OSFile(str(tmp_path / "passages")) as file:
+        assert sum(b.num_rows for b in repeats._equal_neighbours(5)(pa.ipc.open_stream(file))) == 0
+    assert resident() < before + 12_000
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.where("false")
     path = vocabulary("word_bpe_49k.json")
